@@ -4,3 +4,22 @@ They wire the operators and jobs to the tables in ``data_dir`` with default sett
 in a fresh folder under ``spark.checkpoint.dir``; call ``slatewright.plans`` or ``slatewright.streaming`` to
 choose the folder and the settings.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slatewright.queries import history, ingest, lineups, players, requests, streams
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of this package's modules."""
+    return {
+        name: function
+        for module in (players, requests, lineups, ingest, history, streams)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
