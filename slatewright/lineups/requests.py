@@ -7,6 +7,7 @@ agree in slate, objective and excluded players form one *scenario*, which is sea
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +17,13 @@ from slatewright.lineups.shortlist import best_labels_per_price, depths_for, dro
 from slatewright.models.salary import EXACT_MODELS, MODEL_TYPES, fit_slates
 from slatewright.operators.cleaning import is_available, usable_players, with_match_key
 from slatewright.operators.exclusions import NAME_KEY, excluded_names, of_requested_slates
-from slatewright.operators.skew import join_lookup, spread
+from slatewright.operators.skew import MAX_PIECES, join_lookup, spread
 from slatewright.rules import CLASSIC, RosterRules
-from slatewright.session import materialize
+from slatewright.session import materialize, side_by_side
 
 _SCENARIO = ["slate_id", "objective", "excluded"]
+_SHORTLIST = ["slate_id", "basis"]
+_SCENARIOS_PER_COPY = 8
 
 
 @dataclass(frozen=True)
@@ -40,28 +43,27 @@ class RequestPools:
     @classmethod
     def build(cls, resolved: DataFrame, slate_players: DataFrame, rules: RosterRules = CLASSIC) -> RequestPools:
         """Match requests from ``exclusions.resolve`` against raw player lists."""
-        listed = of_requested_slates(slate_players, resolved)
         names = excluded_names(resolved).withColumn("label", F.col("normalized_name"))
         columns = ["slate_id", "row_ord", "position", "salary", "avg_points"]
-        named = with_match_key(usable_players(listed).select(*columns, "name"))
+        named = with_match_key(of_requested_slates(usable_players(slate_players), resolved).select(*columns, "name"))
         contested = names.select(*NAME_KEY, "label").distinct()
         players = materialize(join_lookup(named, contested, NAME_KEY, "left").select(*columns, "label"))
 
         codes = range(len(rules.slots))
-        tallies = {"n": F.count("*")}
-        for code, position in enumerate(rules.positions):
-            points = F.when(F.col("position") == position, F.col("avg_points"))
-            tallies |= {f"n_{code}": F.count(points), f"points_{code}": F.sum(points)}
-        per_label = players.groupBy("slate_id", "label").agg(*(tally.alias(name) for name, tally in tallies.items()))
-        summed = F.expr(f"struct({', '.join(f'sum({name}) AS {name}' for name in tallies)})")
-        whole = per_label.groupBy("slate_id").agg(summed.alias("whole"))
+        tallies = {"n": "count(*)"}
+        for code in codes:
+            tallies |= {f"n_{code}": f"count_if(slot = {code})", f"points_{code}": f"sum(if(slot = {code}, avg_points, 0))"}
+        tallied = F.expr(f"struct({', '.join(f'{tally} AS {name}' for name, tally in tallies.items())})")
+        summed = F.expr(f"struct({', '.join(f'sum(tallied.{name}) AS {name}' for name in tallies)})")
+        slotted = players.withColumn("slot", rules.slot_code(F.col("position")))
+        per_label = slotted.groupBy("slate_id", "label").agg(tallied.alias("tallied"))
         removed = (
             join_lookup(names, per_label, ["slate_id", "label"])
             .groupBy("request_id")
             .agg(summed.alias("removed"), F.sort_array(F.collect_list("label")).alias("excluded"))
         )
-        open_slates = listed.where(is_available()).select("slate_id", F.lit(True).alias("open")).distinct()
-        slates = open_slates.join(whole, "slate_id", "left")
+        open_slates = slate_players.where(is_available()).select("slate_id", F.lit(True).alias("open")).distinct()
+        slates = open_slates.join(slotted.groupBy("slate_id").agg(tallied.alias("whole")), "slate_id", "left")
 
         def left(tally: str) -> str:
             return f"coalesce(whole.{tally}, 0) - coalesce(removed.{tally}, 0)"
@@ -91,9 +93,6 @@ class RequestPools:
         """
         depths = depths_for(self.rules, count)
         scenarios = self.requests.groupBy(_SCENARIO).agg(F.min("replacement_levels").alias("replacement_levels"))
-        # Subtracting a position's mean reorders nobody within it, so 'vorp' shares the standard shortlist.
-        is_vorp = F.col("objective") == "vorp"
-        scenarios = scenarios.withColumn("basis", F.when(is_vorp, "standard").otherwise(F.col("objective")))
 
         def is_needed(candidate: Column) -> Column:
             is_excluded = F.array_contains("excluded", candidate["label"]).eqNullSafe(True)
@@ -101,13 +100,14 @@ class RequestPools:
             return (candidate["label_rank"] <= reach) & ~is_excluded
 
         def rescored(candidate: Column) -> Column:
-            level = F.when(is_vorp, F.col("replacement_levels")[candidate["slot"]]).otherwise(0.0)
-            return candidate.withField("score", candidate["score"] - level).dropFields("label", "label_rank")
+            level = F.col("replacement_levels")[candidate["slot"]]
+            score = candidate["score"] - F.when(F.col("objective") == "vorp", level).otherwise(0.0)
+            return candidate.withField("score", score).dropFields("label", "label_rank")
 
-        pools = join_lookup(scenarios, self._shortlists(scenarios, depths), ["slate_id", "basis"]).select(
+        pools = _deal_out(scenarios, self._shortlists(depths)).select(
             *_SCENARIO, F.transform(F.filter("candidates", is_needed), rescored).alias("candidates")
         )
-        found = search_pools(spread(pools, _SCENARIO), self.rules, count, gap)
+        found = search_pools(pools, self.rules, count, gap)
         return join_lookup(
             self.requests.drop("replacement_levels"),
             found.withColumn("total_avg_points", member_total("avg_points")),
@@ -141,24 +141,49 @@ class RequestPools:
         costs = removing.select("request_id", "slate_id", "n_removed").join(totals, "request_id", "left")
         return costs.withColumn("points_lost", F.abs(F.round(F.col("full_points") - F.col("pool_points"), 6)))
 
-    def _shortlists(self, scenarios: DataFrame, depths: list[int]) -> DataFrame:
-        keys = ["slate_id", "basis"]
-        bases = scenarios.select(keys).distinct()
+    def _shortlists(self, depths: list[int]) -> DataFrame:
+        """The gathered shortlist of every slate and ``basis`` that some request needs."""
         longest_list, in_use = self.requests.agg(F.max(F.array_size("excluded")), F.collect_set("objective")).first()
-        candidates = as_candidates(self.players, keep=["slate_id", "label", "avg_points"], rules=self.rules)
-        # A model scores equal salaries equally, so the cut by average points holds for every objective.
-        per_price = best_labels_per_price(candidates, ["slate_id"], depths, spare=longest_list or 0)
-        for family in (EXACT_MODELS, ["random_forest"]):
-            if models := [model for model in family if model in in_use]:
-                modelled = of_requested_slates(self.players, self.requests.where(F.col("objective").isin(models)))
-                fitted = fit_slates(modelled, models).select("slate_id", "salary", *models)
-                per_price = join_lookup(per_price, fitted, ["slate_id", "salary"], "left")
+
+        def cut() -> DataFrame:
+            # A model scores equal salaries equally, so the cut by average points holds for every objective.
+            candidates = as_candidates(self.players, keep=["slate_id", "label", "avg_points"], rules=self.rules)
+            return best_labels_per_price(candidates, ["slate_id"], depths, spare=longest_list or 0)
+
+        def fit(models: list[str]) -> DataFrame:
+            asking = self.requests.where(F.col("objective").isin(models))
+            return materialize(fit_slates(of_requested_slates(self.players, asking), models))
+
+        families = [[model for model in family if model in in_use] for family in (EXACT_MODELS, ["random_forest"])]
+        if fits := [partial(fit, models) for models in families if models]:
+            per_price, *fitted = side_by_side(self.players.sparkSession, lambda: materialize(cut()), *fits)
+        else:
+            per_price, fitted = cut(), []
+        for predicted in fitted:
+            per_price = join_lookup(per_price, predicted, ["slate_id", "salary"], "left")
+
+        bases = self.requests.select("slate_id", _basis()).distinct()
         predictions = [F.when(F.col("basis") == model, F.col(model)) for model in MODEL_TYPES if model in in_use]
         scored = join_lookup(per_price, bases, ["slate_id"]).withColumn("score", F.coalesce(*predictions, "score"))
         never_excluded = F.when(F.col("label").isNull(), F.col("member_id"))
-        return gather(drop_outclassed(scored.drop(*MODEL_TYPES), keys, depths, never_excluded), keys)
+        return gather(drop_outclassed(scored.drop(*MODEL_TYPES), _SHORTLIST, depths, never_excluded), _SHORTLIST)
 
 
 def request_status(n_lineups: Column) -> Column:
     """Tells a slate without available players from a pool that cannot field a lineup."""
     return F.when(~F.col("has_players"), "no_data").when(n_lineups > 0, "ok").otherwise("infeasible")
+
+
+def _basis() -> Column:
+    """The score that a shortlist is cut by. Subtracting a position's mean reorders nobody, so 'vorp' is 'standard'."""
+    return F.when(F.col("objective") == "vorp", "standard").otherwise(F.col("objective")).alias("basis")
+
+
+def _deal_out(scenarios: DataFrame, shortlists: DataFrame) -> DataFrame:
+    """Give every scenario its shortlist. A popular one is copied to many tasks, which share its scenarios."""
+    scenarios, keys = scenarios.select("*", _basis()), [*_SHORTLIST, "copy"]
+    n_copies = F.least(F.ceil(F.count("*") / _SCENARIOS_PER_COPY), F.lit(MAX_PIECES))
+    copies = scenarios.groupBy(_SHORTLIST).agg(n_copies.alias("copies"))
+    salted = join_lookup(scenarios, copies, _SHORTLIST).withColumn("copy", F.pmod(F.xxhash64(*_SCENARIO), "copies"))
+    copied = shortlists.join(copies, _SHORTLIST).withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+    return spread(salted, keys).join(spread(copied.drop("copies"), keys).hint("merge"), keys)

@@ -82,10 +82,11 @@ def standings(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC)
     legal = materialize(legal.select("lineup_id", "slate_id", F.round("total_points", 6).alias("total_points")))
     contested = join_lookup(usable, legal.select("slate_id").distinct(), ["slate_id"], "left_semi")
     best = best_lineups(as_candidates(contested, rules=rules), rules=rules, count=1)
-    ranked = with_rank(legal, ["slate_id"], "total_points", band_width=1.0)
-    return join_lookup(ranked, best.select("slate_id", F.col("total_points").alias("best_points")), ["slate_id"]).select(
-        *legal.columns,
-        F.col("rank").alias("slate_rank"),
+    slates = legal.groupBy("slate_id").agg(F.count("*").alias("n_ranked"))
+    slates = slates.join(best.select("slate_id", F.col("total_points").alias("best_points")), "slate_id")
+    ranked = with_rank(legal, ["slate_id"], "total_points", "slate_rank", fineness=128)
+    return join_lookup(ranked, slates, ["slate_id"]).select(
+        *ranked.columns,
         "n_ranked",
         "best_points",
         F.greatest(F.round(F.col("best_points") - F.col("total_points"), 6), F.lit(0.0)).alias("shortfall"),

@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # The slot code of every member of a lineup, equal codes side by side.
 Shape = tuple[int, ...]
@@ -56,7 +55,7 @@ class Pool:
         affordable = self.extra[self.extra <= min(self.span, 2.0**62)].astype(np.int64)
         self.price_step = float(max(np.gcd.reduce(affordable), 1))
         self.no_quotas = Quotas(np.zeros((len(score), 0)), 0)
-        unit = self._grid_unit(FIRST_GRID_CELLS)
+        unit = self._grid_unit(min(FIRST_GRID_CELLS, 1 + MAX_TABLE_CELLS / len(score)))
         rates = {0.0} if self.exact or unit == self.price_step else {0.0, self._worth_of_budget(cap)}
         self.bounds = [_Bound(self, rate, unit, self.no_quotas) for rate in rates]
 
@@ -134,28 +133,33 @@ class _Bound:
         self.size = len(pool.score) * len(uses) * self.cells
         self.next_use = np.where(blocked, 0, strides[:, None] + np.arange(len(uses)))
         steps = np.minimum(pool.extra // unit, self.cells).astype(np.intp)
-        self.steps = np.where(blocked, self.cells, steps[:, None])
-        self.tables = {(): np.zeros((1, len(uses), self.cells), self.score.dtype)}
+        # Column 0 of a table stands for "overdrawn", and column c for a budget of c - 1 units.
+        columns = np.maximum(np.arange(self.cells + 1) - np.where(blocked, self.cells, steps[:, None])[:, :, None], 0)
+        leads_to = columns + (self.cells + 1) * self.next_use[:, :, None]
+        self.leads_to = {code: leads_to[members] for code, members in pool.members.items()}
+        finished = np.zeros((1, len(uses), self.cells + 1), self.score.dtype)
         if rate:
             floored_away = np.sort(pool.extra % unit)[-max(map(len, pool.base_cost)) :].sum()
-            self.tables[()] -= rate * np.maximum(np.arange(self.cells) * unit - floored_away, 0)
+            finished -= rate * np.maximum(np.arange(-1, self.cells) * unit - floored_away, 0)
+        finished[:, :, 0] = self.worst
+        self.tables = {(): finished}
 
     def lookup(self, slots: Shape, row, use, budget):
-        value = self._table(slots)[row, use, (budget / self.unit).astype(np.intp)]
+        value = self._table(slots)[row, use, (budget / self.unit + 1).astype(np.intp)]
         return value + self.rate * budget if self.rate else value
 
     def _table(self, slots: Shape) -> np.ndarray:
         """Row r allows the first slot only its first r candidates, so the last row allows all."""
         if slots not in self.tables:
-            members, rest = self.members[slots[0]], self._table(slots[1:])
-            rest, rows = (rest, np.arange(len(members))[:, None]) if slots[1:2] == slots[:1] else (rest[-1:], 0)
-            steps = self.steps[members]
-            margin = steps.max()
-            padded = np.concatenate([np.full((*rest.shape[:2], margin), self.worst, rest.dtype), rest], axis=2)
-            taken = sliding_window_view(padded, self.cells, axis=2)[rows, self.next_use[members], margin - steps]
-            table = np.full((len(members) + 1, *rest.shape[1:]), self.worst, rest.dtype)
-            np.maximum.accumulate(taken + self.score[members, None, None], out=table[1:])
-            self.tables[slots] = table
+            rest, leads_to = self._table(slots[1:]), self.leads_to[slots[0]]
+            if slots[1:2] == slots[:1]:
+                taken = rest.take(leads_to + rest[0].size * np.arange(len(leads_to))[:, None, None])
+            else:
+                taken = rest[-1].take(leads_to)
+            taken += self.score[self.members[slots[0]], None, None]
+            table = self.tables[slots] = np.empty((len(taken) + 1, *taken.shape[1:]), taken.dtype)
+            table[0] = self.worst
+            np.maximum.accumulate(taken, out=table[1:])
         return self.tables[slots]
 
 

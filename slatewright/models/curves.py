@@ -4,48 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slatewright.models.levels import Groups
 
-def with_curves(levels: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each group's ``slope`` and ``intercept``, and the ``linear`` and ``polynomial`` fit of each price level.
 
-    Both fits are projections on orthogonal polynomials of the centred salary, so no ill-conditioned
+def fit_lines(rows: DataFrame, keys: Sequence[str], label: str = "avg_points") -> DataFrame:
+    """Each group's ``slope`` and ``intercept`` in one aggregation; with a single salary the line is flat."""
+    slope = F.when(F.min("salary") < F.max("salary"), F.regr_slope(label, "salary")).otherwise(0.0)
+    return rows.groupBy(*keys).agg(slope.alias("slope"), (F.avg(label) - slope * F.avg("salary")).alias("intercept"))
+
+
+def with_curves(levels: DataFrame, groups: Groups) -> DataFrame:
+    """Add the ``linear`` and the ``polynomial`` (quadratic) fit of each price level.
+
+    Both are projections on orthogonal polynomials of the centred salary, ``z`` and ``q``, so no ill-conditioned
     system is solved. A term that the group has too few salaries for is left out.
     """
-    group = Window.partitionBy(*keys)
-
-    def over_group(**aggregates: str) -> dict:
-        return {name: F.expr(aggregate).over(group) for name, aggregate in aggregates.items()}
-
-    centred = levels.withColumns(
-        over_group(
-            rows="sum(n)",
-            salaries="count_if(n > 0)",
-            sum_salary="sum(n * salary)",
-            sum_points="sum(points)",
-            lowest="min(salary)",
-            highest="max(salary)",
-        )
+    centred = groups.with_totals(
+        levels,
+        rows="sum(n)",
+        salaries="count_if(n > 0)",
+        sum_salary="sum(n * salary)",
+        sum_points="sum(points)",
+        scale="max(abs(salary))",
     ).selectExpr(
         "*",
-        "try_divide(sum_salary, rows) AS mean_salary",
-        "try_divide(sum_points, rows) AS mean_points",
-        "if(salaries > 1, (salary - sum_salary / rows) / (highest - lowest), 0) AS z",
+        "try_divide(sum_points, rows) AS mean",
+        "if(salaries > 1, (salary - sum_salary / rows) / scale, 0) AS z",
     )
-    line = centred.withColumns(
-        over_group(zz="sum(n * z * z)", zzz="sum(n * z * z * z)", zy="sum(z * (points - n * mean_points))")
+    line = groups.with_totals(
+        centred, zz="sum(n * z * z)", zzz="sum(n * z * z * z)", zy="sum(z * (points - n * mean))"
     ).selectExpr(
         "*",
-        "coalesce(try_divide(zy, zz * (highest - lowest)), 0) AS slope",
-        "mean_points + coalesce(try_divide(zy, zz), 0) * z AS linear",
+        "mean + coalesce(try_divide(zy, zz) * z, 0) AS linear",
         "if(salaries > 2, z * z - try_divide(zzz, zz) * z - zz / rows, 0) AS q",
     )
-    return line.withColumns(over_group(qq="sum(n * q * q)", qy="sum(q * (points - n * linear))")).selectExpr(
-        *levels.columns,
-        "slope",
-        "mean_points - slope * mean_salary AS intercept",
-        "linear",
-        "linear + coalesce(try_divide(qy, qq) * q, 0) AS polynomial",
+    return groups.with_totals(line, qq="sum(n * q * q)", qy="sum(q * (points - n * linear))").selectExpr(
+        *levels.columns, "linear", "linear + coalesce(try_divide(qy, qq) * q, 0) AS polynomial"
     )

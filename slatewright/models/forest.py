@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.operators.skew import LARGE_GROUP_ROWS, join_lookup, spread
+from slatewright.session import materialize, side_by_side
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,15 @@ class Forest:
     def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One forest per group, as its prediction ``random_forest`` at each of the group's salaries."""
         rows = rows.select(*keys, "salary", "avg_points")
-        large = rows.groupBy(*keys).count().where(F.col("count") > self.block_rows).select(*keys)
-        whole = self._fit_whole(join_lookup(rows, large, keys, "left_anti"), keys)
-        return whole.unionByName(self.fit_in_blocks(join_lookup(rows, large, keys, "left_semi"), keys))
+        large = rows.groupBy(*keys).count().where(F.col("count") > self.block_rows)
+        if large.isEmpty():
+            return self._fit_whole(rows, keys)
+        whole, in_blocks = side_by_side(
+            rows.sparkSession,
+            lambda: materialize(self._fit_whole(join_lookup(rows, large, keys, "left_anti"), keys)),
+            lambda: materialize(self.fit_in_blocks(join_lookup(rows, large, keys, "left_semi"), keys)),
+        )
+        return whole.unionByName(in_blocks)
 
     def _fit_whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         trees, seed = self.trees, self.seed
@@ -60,7 +67,7 @@ class Forest:
             predictions = _tree_predictions(salary[order], n[None, order], points[None, order])
             return {"salary": salary[order], "prediction": predictions[0]}
 
-        cells = rows.groupBy(*keys, "salary", "avg_points").agg(F.count("*").alias("n"))
+        cells = materialize(rows.groupBy(*keys, "salary", "avg_points").agg(F.count("*").alias("n")))
         groups = cells.groupBy(*keys).agg(
             F.ceil(F.count("*") / self.block_rows).alias("blocks"),
             F.min("avg_points").alias("lowest"),

@@ -1,57 +1,73 @@
-"""The four models of average points on salary, for every slate at once.
-
-Salary is the only feature, so rows with equal salaries are first summed into *price levels*
-(``salary``, ``n`` rows, summed ``points``). That aggregation is partial on the map side, and what is
-left of a slate grows with its price list, not with its rows.
-"""
+"""The four models of average points on salary, for every slate at once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.models.curves import with_curves
+from slatewright.models.curves import fit_lines, with_curves
 from slatewright.models.forest import Forest
+from slatewright.models.levels import Groups, LongGroups, price_levels
 from slatewright.models.tree import with_tree
 from slatewright.operators.skew import join_lookup, spread
-from slatewright.session import materialize
+from slatewright.session import materialize, side_by_side
 
 # The models whose predictions involve no random draws, and all models.
 EXACT_MODELS = ("linear", "polynomial", "decision_tree")
 MODEL_TYPES = (*EXACT_MODELS, "random_forest")
 
 SLATE = ["slate_id"]
+TASK_LEVELS = 50_000
+
 
+def fit_levels(
+    levels: DataFrame, keys: Sequence[str], models: Sequence[str] = EXACT_MODELS, task_levels: int = TASK_LEVELS
+) -> DataFrame:
+    """Add the predictions of the exact ones of ``models`` to price levels.
 
-def price_levels(usable: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return usable.groupBy(*keys, "salary").agg(F.count("*").alias("n"), F.sum("avg_points").alias("points"))
+    A group with more than ``task_levels`` distinct salaries is fitted by the whole cluster instead of one task.
+    """
 
+    def fit(rows: DataFrame, groups: Groups) -> DataFrame:
+        rows = with_curves(rows, groups) if {"linear", "polynomial"} & set(models) else rows
+        return with_tree(rows, groups) if "decision_tree" in models else rows
 
-def fit_levels(levels: DataFrame, keys: Sequence[str], models: Sequence[str] = EXACT_MODELS) -> DataFrame:
-    """Add the predictions of the exact ones of ``models``. A level with ``n`` = 0 is predicted but not learned from."""
-    levels = spread(levels, keys)
-    if {"linear", "polynomial"} & set(models):
-        levels = with_curves(levels, keys)
-    return with_tree(levels, keys) if "decision_tree" in models else levels
+    levels = materialize(levels)
+    long = levels.groupBy(*keys).count().where(F.col("count") > task_levels)
+    if long.isEmpty():
+        return fit(spread(levels, keys), Groups(tuple(keys)))
+    short = fit(spread(join_lookup(levels, long, keys, "left_anti"), keys), Groups(tuple(keys)))
+    return short.unionByName(fit(join_lookup(levels, long, keys, "left_semi"), LongGroups(tuple(keys))))
 
 
 def fit_slates(usable: DataFrame, models: Sequence[str] = MODEL_TYPES, forest: Forest = Forest()) -> DataFrame:
     """One row per slate and salary, with a column of predictions named after each of ``models``."""
     if unknown := set(models) - set(MODEL_TYPES):
         raise ValueError(f"Unknown models {sorted(unknown)}; choose from {MODEL_TYPES}")
-    if set(models) == {"random_forest"}:
-        return forest.fit(usable, SLATE)
-    fitted = fit_levels(price_levels(usable, SLATE), SLATE, models).drop("n", "points")
-    return fitted.join(forest.fit(usable, SLATE), [*SLATE, "salary"]) if "random_forest" in models else fitted
+    fits = []
+    if set(models) & set(EXACT_MODELS):
+        fits.append(lambda: fit_levels(price_levels(usable, SLATE), SLATE, models))
+    if "random_forest" in models:
+        fits.append(lambda: forest.fit(usable, SLATE))
+    level = [*SLATE, "salary"]
+    fitted = reduce(lambda one, other: one.join(other, level), side_by_side(usable.sparkSession, *fits))
+    return fitted.select(*level, *models)
 
 
 def with_predictions(usable: DataFrame, models: Sequence[str] = MODEL_TYPES, forest: Forest = Forest()) -> DataFrame:
-    """Score every row with the ``models`` of its own slate; the line also brings ``slope`` and ``intercept``."""
+    """Score every row with the ``models`` of its own slate."""
     return join_lookup(usable, fit_slates(usable, models, forest), [*SLATE, "salary"])
 
 
+def with_line(usable: DataFrame) -> DataFrame:
+    """Add the ``slope`` and ``intercept`` of the slate's line and its prediction ``linear``, without price levels."""
+    lines = join_lookup(usable, fit_lines(usable, SLATE), SLATE)
+    return lines.withColumn("linear", F.col("intercept") + F.col("slope") * F.col("salary"))
+
+
 def fit_errors(usable: DataFrame) -> DataFrame:
     """Per slate, the root mean squared error of its mean and of each model on the rows it was fitted to."""
     usable = materialize(usable.select(*SLATE, "salary", "avg_points"))
@@ -112,7 +128,7 @@ def market_curves(usable: DataFrame) -> DataFrame:
 
 def market_forest(usable: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """One forest over the rows of all slates, next to the mean and spread of points at every distinct salary."""
-    rows = materialize(usable.select(F.lit(0).alias("market"), "salary", "avg_points"))
+    rows = usable.select(F.lit(0).alias("market"), "salary", "avg_points")
     observed = rows.groupBy("salary").agg(
         F.count("*").alias("n_players"),
         F.avg("avg_points").alias("mean_points"),

@@ -2,46 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from slatewright.models.levels import Groups
+
 DEPTH = 4
 
 # Splits whose strengths differ by less than this share of the node's summed magnitude are tied:
 # that is the most by which binary rounding can part two splits that are equal in decimals.
 _ROUNDING_NOISE = 4e-15
 
+# The square root of the drop in squared error when a node is split just below a level.
+_STRENGTH = """
+    abs(left_points / left_n - (node_points - left_points) / (node_n - left_n))
+    * sqrt(left_n / node_n * (node_n - left_n))"""
+
 
-def with_tree(levels: DataFrame, keys: Sequence[str], depth: int = DEPTH) -> DataFrame:
+def with_tree(levels: DataFrame, groups: Groups, depth: int = DEPTH) -> DataFrame:
     """Add ``decision_tree``: the mean points of the leaf that holds each price level.
 
     Every midpoint between neighbouring salaries is tried, without binning. The split that removes the
-    most squared error wins, the lowest of tied ones. A salary on the midpoint goes left. All windows
-    share the partitioning by ``keys``, so the whole tree costs one shuffle.
+    most squared error wins, the lowest of tied ones. A salary on the midpoint goes left.
     """
-    group = f"PARTITION BY {', '.join(keys)}"
-    node = f"OVER ({group}, node ORDER BY salary ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    left = f"OVER ({group}, node ORDER BY salary ROWS UNBOUNDED PRECEDING)"
-    next_salary = f"lead(if(n > 0, salary, NULL)) IGNORE NULLS OVER ({group} ORDER BY salary)"
-    # The square root of the drop in squared error.
-    strength = """
-        abs(left_points / left_n - (node_points - left_points) / (node_n - left_n))
-        * sqrt(left_n / node_n * (node_n - left_n))"""
-
-    tree = levels.selectExpr("*", "0L AS node", f"if(n > 0, salary / 2 + {next_salary} / 2, NULL) AS midpoint")
+    nodes, tree = groups.split_by("node"), levels.selectExpr("*", "0L AS node")
     for _ in range(depth):
-        tree = (
-            tree.selectExpr(
-                "*",
-                f"sum(n) {left} AS left_n",
-                f"sum(points) {left} AS left_points",
-                f"sum(n) {node} AS node_n",
-                f"sum(points) {node} AS node_points",
-                f"sum(abs(points)) {node} * {_ROUNDING_NOISE} AS noise",
-            )
-            .selectExpr("*", f"if(n > 0 AND left_n < node_n, {strength}, NULL) AS strength")
-            .selectExpr("*", f"if(strength >= max(strength) {node} - noise, midpoint, NULL) AS winner")
-            .selectExpr(*levels.columns, "midpoint", f"2 * node + if(salary > min(winner) {node}, 1, 0) AS node")
+        tree = nodes.with_cheaper(
+            tree, left_n=("sum", "n"), left_points=("sum", "points"), neighbour=("max", "if(n > 0, salary, NULL)")
         )
-    return tree.selectExpr(*levels.columns, f"try_divide(sum(points) {node}, sum(n) {node}) AS decision_tree")
+        tree = nodes.with_totals(tree, node_n="sum(n)", node_points="sum(points)", magnitude="sum(abs(points))")
+        tree = tree.selectExpr("*", f"if(n > 0 AND left_n > 0, {_STRENGTH}, NULL) AS strength")
+        tree = nodes.with_totals(tree, winning=f"max(strength - magnitude * {_ROUNDING_NOISE})")
+        tree = nodes.with_totals(tree, midpoint="min(if(strength >= winning, neighbour / 2 + salary / 2, NULL))")
+        tree = tree.selectExpr(*levels.columns, "2 * node + if(salary > midpoint, 1, 0) AS node")
+    leaves = nodes.with_totals(tree, node_n="sum(n)", node_points="sum(points)")
+    return leaves.selectExpr(*levels.columns, "try_divide(node_points, node_n) AS decision_tree")

@@ -110,5 +110,4 @@ def eligible_slots(usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame
     candidates = usable.where(position.isin(rules.positions)).select(
         "slate_id", "row_ord", F.explode(slots).alias("slot"), "position", "salary", "avg_points"
     )
-    ranked = with_rank(candidates, ["slate_id", "slot"], "avg_points", band_width=1.0)
-    return ranked.select(*candidates.columns, F.col("rank").alias("slot_rank"))
+    return with_rank(candidates, ["slate_id", "slot"], "avg_points", "slot_rank", fineness=8)

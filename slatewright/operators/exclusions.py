@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.names import normalize_name, typed_names
-from slatewright.models.salary import MODEL_TYPES
+from slatewright.models.salary import MODEL_TYPES, fit_slates
 from slatewright.operators.cleaning import is_available, with_match_key
 from slatewright.operators.skew import join_lookup, top_rows
 from slatewright.session import materialize
@@ -60,7 +60,7 @@ def of_requested_slates(players: DataFrame, resolved: DataFrame) -> DataFrame:
 def request_pools(resolved: DataFrame, usable: DataFrame) -> DataFrame:
     """One row per request and usable player of its slate whom it does not name. Namesakes go together."""
     named = with_match_key(of_requested_slates(usable, resolved))
-    pools = join_lookup(named, resolved.select("request_id", "slate_id"), ["slate_id"])
+    pools = join_lookup(named, resolved.select("request_id", "slate_id", "objective"), ["slate_id"])
     return join_lookup(pools, excluded_names(resolved), ["request_id", *NAME_KEY], "left_anti")
 
 
@@ -87,6 +87,26 @@ def position_levels(resolved: DataFrame, usable: DataFrame) -> DataFrame:
     )
 
 
+def scored_pools(resolved: DataFrame, usable: DataFrame) -> DataFrame:
+    """The ``request_pools`` with each request's ``objective`` and every player's ``objective_points`` under it.
+
+    Models are fitted before exclusions, and value over replacement is taken after them; without a position it is null.
+    """
+    objective = F.col("objective")
+    usable = materialize(of_requested_slates(usable, resolved))
+    fitted = fit_slates(of_requested_slates(usable, resolved.where(objective.isin(*MODEL_TYPES))))
+    levels = position_levels(resolved.where(objective == "vorp"), usable).drop("n_players", "count_rank")
+    pools = request_pools(resolved, join_lookup(usable, fitted, ["slate_id", "salary"], "left"))
+    points = F.when(objective == "vorp", F.col("avg_points") - F.col("replacement_level"))
+    for model in MODEL_TYPES:
+        points = points.when(objective == model, F.col(model))
+    return (
+        join_lookup(pools, levels, ["request_id", "position"], "left")
+        .withColumn("objective_points", points.otherwise(F.col("avg_points")))
+        .drop("replacement_level", *MODEL_TYPES)
+    )
+
+
 def listed_names(resolved: DataFrame, players: DataFrame) -> DataFrame:
     """The distinct match keys of available players, in the slates where some request types a name."""
     asking = resolved.where(F.array_size("typed_names") > 0)

@@ -1,9 +1,7 @@
-"""Play-by-play records: loading them, condensing them per player, and checking them against box scores."""
+"""Play-by-play records: condensing them per player and checking them against box scores."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ PLAY_KEY = ["game_id", "play_no"]
 COMPARED_STATISTICS = ["carries", "targets", "receptions", "rushing_yards", "receiving_yards"]
 
 
-def season_plays(plays: DataFrame, seasons: Sequence[int]) -> DataFrame:
-    """Each play of the chosen seasons once."""
-    return plays.where(F.col("season").isin(list(seasons))).dropDuplicates(PLAY_KEY)
-
-
 def workloads(plays: DataFrame) -> DataFrame:
     """Per game and player who carried or was thrown the ball: their looks, catches, yards and touchdowns."""
     is_carry, is_target = F.col("play_type") == "run", F.col("play_type") == "pass"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,26 +47,47 @@ def top_rows(
     return ranked.where(F.col(rank) <= count).drop("_place")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, band_width: float) -> DataFrame:
-    """Add ``rank``, 1 plus the key's rows with a greater value, and ``n_ranked``, all the key's rows.
+def with_running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    aggregates: Mapping[str, tuple[str, str]],
+    band: str | None = None,
+) -> DataFrame:
+    """Add aggregates over the key's rows before this one in ``order``; they are null in the first row.
 
-    Equal values are counted first. The counts are accumulated within bands of ``band_width``, then
-    across band totals, so that no task sorts a whole key.
+    ``aggregates`` maps new columns to ('sum', 'min' or 'max', SQL expression). With a ``band``, an expression
+    that never falls along the order, no task sorts a whole key: every band is accumulated on its own,
+    starting from one opening row that stands for all the bands before it.
     """
 
-    def ahead(partition: Sequence[str], order: str) -> Column:
-        return F.sum("_n").over(Window.partitionBy(*partition).orderBy(F.desc(order))) - F.col("_n")
+    def accumulate(table: DataFrame, partition: Sequence[str], ordering: str) -> DataFrame:
+        frame = f"PARTITION BY {', '.join(partition)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return table.withColumns({name: F.expr(f"{how}({name}) OVER ({frame})") for name, (how, _) in aggregates.items()})
 
-    band = [*keys, "_band"]
-    values = rows.groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    values = values.withColumn("_band", F.rint(F.col(value) / band_width))
-    bands = values.groupBy(band).agg(F.sum("_n").alias("_n"))
-    bands = bands.select(
-        *band, ahead(keys, "_band").alias("_above"), F.sum("_n").over(Window.partitionBy(*keys)).alias("n_ranked")
-    )
-    ranks = values.withColumn("_within", ahead(band, value)).join(bands, band)
-    ranks = ranks.select(*keys, value, (1 + F.col("_above") + F.col("_within")).alias("rank"), "n_ranked")
-    return join_lookup(rows, ranks, [*keys, value])
+    rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in aggregates.items()))
+    if band is None:
+        return accumulate(rows, keys, order)
+    rows = rows.selectExpr("*", f"{band} AS _band", "false AS _opening")
+    totals = rows.groupBy(*keys, "_band").agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in aggregates.items()))
+    openings = accumulate(totals, keys, "_band").withColumn("_opening", F.lit(True))
+    banded = accumulate(rows.unionByName(openings, allowMissingColumns=True), [*keys, "_band"], f"_opening DESC, {order}")
+    return banded.where("NOT _opening").drop("_band", "_opening")
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], value: str, rank_as: str, fineness: int) -> DataFrame:
+    """Add ``rank_as``: 1 plus the key's rows with a greater value.
+
+    Equal values are counted first, and the counts are accumulated in a ``magnitude_band`` of the given fineness.
+    """
+    counts, band = rows.groupBy(*keys, value).count(), f"-{magnitude_band(value, fineness)}"
+    above = with_running(counts, keys, f"{value} DESC", {"above": ("sum", "count")}, band)
+    return join_lookup(rows, above.selectExpr(*keys, value, f"1 + coalesce(above, 0) AS {rank_as}"), [*keys, value])
+
+
+def magnitude_band(value: str, fineness: int) -> str:
+    """SQL for a band that suits numbers of any size: its width is about 1/``fineness`` of the value."""
+    return f"floor(signum({value}) * log1p(abs({value})) * {fineness})"
 
 
 def with_previous(

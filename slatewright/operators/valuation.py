@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.numbers import finite, ratio
-from slatewright.models.salary import with_predictions
+from slatewright.models.salary import with_line
 from slatewright.operators.cleaning import is_available, with_match_key
 from slatewright.operators.skew import join_lookup, top_rows
 from slatewright.rules import CLASSIC, RosterRules
@@ -21,6 +21,17 @@ def replacement_levels(usable: DataFrame) -> DataFrame:
     return usable.groupBy("slate_id", "position").agg(F.avg("avg_points").alias("replacement_level"))
 
 
+def position_summary(usable: DataFrame) -> DataFrame:
+    """Per slate and position, its players and replacement level, with the position's rank by size."""
+    summary = (
+        usable.where(F.col("position").isNotNull())
+        .groupBy("slate_id", "position")
+        .agg(F.count("*").alias("n_players"), F.avg("avg_points").alias("replacement_level"))
+    )
+    by_size = Window.partitionBy("slate_id").orderBy(F.desc("n_players"), "position")
+    return summary.withColumn("count_rank", F.row_number().over(by_size))
+
+
 def with_vorp(usable: DataFrame) -> DataFrame:
     """Add ``replacement_level`` and ``vorp``, the points above it; both are null without a position."""
     with_level = join_lookup(usable, replacement_levels(usable), ["slate_id", "position"], "left")
@@ -38,7 +49,7 @@ def with_value_ratios(usable: DataFrame) -> DataFrame:
 def undervalued(usable: DataFrame, count: int = 5, rules: RosterRules = CLASSIC) -> DataFrame:
     """Per slate and roster position, the ``count`` players furthest above the slate's line of points on salary."""
     surplus = (
-        with_predictions(usable, ["linear"])
+        with_line(usable)
         .where(F.col("position").isin(rules.positions))
         .withColumn("surplus", F.col("avg_points") - F.col("linear"))
     )

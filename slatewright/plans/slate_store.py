@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatewright.models.curves import fit_lines
 from slatewright.models.salary import fit_slates
 from slatewright.models.series import SERIES_SCHEMA, series_documents
 from slatewright.operators.cleaning import is_available, is_usable, usable_players
@@ -79,9 +80,8 @@ class SlateStore:
         def write_series() -> DataFrame:
             complete = changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0).select("file_id")
             usable = materialize(usable_players(join_lookup(records, complete, ["file_id"], "left_semi")))
-            fitted = materialize(fit_slates(usable))
-            self._series.append(series_documents(usable, fitted).withColumn("edition", edition))
-            return entries.join(fitted.select("slate_id", "slope", "intercept").distinct(), "slate_id", "left")
+            self._series.append(series_documents(usable, fit_slates(usable)).withColumn("edition", edition))
+            return entries.join(fit_lines(usable, ["slate_id"]), "slate_id", "left")
 
         described, _, _ = side_by_side(
             self.spark,

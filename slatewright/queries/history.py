@@ -13,7 +13,7 @@ from slatewright.operators.missing import treat_missing
 from slatewright.plans import history as jobs
 from slatewright.queries.players import clean_players
 from slatewright.session import scratch_dir
-from slatewright.sources.tables import read_table
+from slatewright.sources.tables import read_seasons, read_table
 
 
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,19 @@ def archive_history_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_season_plays(spark: SparkSession, data_dir: str, seasons: Sequence[int] = (2020,)) -> DataFrame:
     """Each play of ``seasons`` once, without the game clock and down."""
-    loaded = read_table(spark, data_dir, "plays").drop("played_at", "qtr", "down", "yards_to_go")
-    return plays.season_plays(loaded, seasons)
+    situation = ["season", "week", "offense", "defense", "play_type", "yards_to_goal"]
+    outcome = ["passer_id", "rusher_id", "receiver_id", "complete", "yards", "touchdown", "note"]
+    return read_seasons(spark, data_dir, "plays", seasons, [*plays.PLAY_KEY, *situation, *outcome])
+
+
+def load_season_stats(spark: SparkSession, data_dir: str, seasons: Sequence[int] = (2020,)) -> DataFrame:
+    """Each box score of ``seasons`` once."""
+    return read_seasons(spark, data_dir, "player_stats", seasons)
+
+
+def load_season_rosters(spark: SparkSession, data_dir: str, seasons: Sequence[int] = (2020,)) -> DataFrame:
+    """Each roster spell of ``seasons`` once."""
+    return read_seasons(spark, data_dir, "rosters", seasons)
 
 
 def merge_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return named.select("slate_id", "row_ord", "name", "normalized_name", "n_namesakes")
 
 
+def slate_position_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many usable players each slate has at each position, and that position's replacement level."""
+    return valuation.position_summary(clean_players(spark, data_dir))
+
+
 def player_vorp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's points above the mean of their position in the slate."""
     valued = valuation.with_vorp(clean_players(spark, data_dir))
@@ -65,7 +70,7 @@ def approx_distinct_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every player scored by their slate's least-squares line of points on salary."""
-    fitted = salary.with_predictions(clean_players(spark, data_dir), ["linear"])
+    fitted = salary.with_line(clean_players(spark, data_dir))
     return fitted.select(*_FITTED, "slope", "intercept", F.col("linear").alias("predicted_points"))
 
 

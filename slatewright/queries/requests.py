@@ -43,6 +43,14 @@ def exclude_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return pools.select("request_id", "row_ord", "slate_id", "name", "position", "salary", "avg_points")
 
 
+def score_request_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's pool with the score that its objective gives each player, to explain its lineups."""
+    pools = exclusions.scored_pools(_requests(spark, data_dir), clean_players(spark, data_dir).drop("team"))
+    return pools.select(
+        "request_id", "row_ord", "slate_id", "objective", "position", "salary", "avg_points", "objective_points"
+    )
+
+
 def unmatched_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed names that match no available player of their slate."""
     return exclusions.unmatched(_requests(spark, data_dir), read_table(spark, data_dir, "slate_players"))

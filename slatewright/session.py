@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewright.sources.folders import temporary_folder
+
 T = TypeVar("T")
 
 SETTINGS = {
@@ -21,6 +25,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(app_name: str = "slatewright", settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizing come from ``spark-submit`` or ``settings``."""
@@ -43,7 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder in the shared folder."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the scratch folders made inside the block in one new folder, and remove that on leaving.
+
+    For work that ends in stored tables, such as a streaming batch; materialized rows do not outlive the block.
+    """
+    with temporary_folder(spark, shared_dir(spark)) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -66,5 +86,5 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [outcome.result() for outcome in running]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -20,3 +24,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     files, location = _locate(spark, path)
     files.create(location, False).close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name in ``parent``, and remove that folder, and nothing else, afterwards."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    files, location = _locate(spark, path)
+    files.mkdirs(location)
+    try:
+        yield path
+    finally:
+        files.delete(location, True)

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Elements stay variants, so that one of the wrong type spoils nothing but its own value.
-LISTING_SCHEMA = "draftGroups array<variant>"
+# Elements are kept as text and read member by member, so that a value of the wrong type spoils only itself.
+LISTING_SCHEMA = "draftGroups array<string>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The opening quote of a JSON string that, once unquoted, would pass for an object.
+_QUOTED_OBJECT = r'"(?=(?:\s|\\[nrt])*+\{)'
 
 
 def draft_groups(listings: DataFrame) -> DataFrame:
@@ -18,7 +20,7 @@ def draft_groups(listings: DataFrame) -> DataFrame:
     """
     # from_json tolerates text after a document and salvages parts of a broken one. A payload is whole
     # exactly if a marker placed behind it is read as the next array element.
-    wrapped = F.concat(F.lit("["), "payload", F.lit(', {"_whole": true}]'))
+    wrapped = F.concat(F.lit("["), F.regexp_replace("payload", _QUOTED_OBJECT, '"_'), F.lit(', {"_whole": true}]'))
     documents = F.from_json(wrapped, f"array<struct<{LISTING_SCHEMA}, _whole boolean>>", _STRICT_JSON)
     whole = (F.array_size("documents") == 2) & F.get("documents", 1)["_whole"]
     groups = F.when(whole, F.get("documents", 0)["draftGroups"])
@@ -41,5 +43,4 @@ def chosen_groups(listings: DataFrame, place: int = 0) -> DataFrame:
 
 
 def _integer_member(name: str) -> Column:
-    member = F.try_variant_get("element", f"$.{name}", "variant")
-    return F.when(F.schema_of_variant(member) == "BIGINT", member.cast("bigint"))
+    return F.from_json("element", f"{name} bigint")[name]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     path = f"{data_dir}/{table}.parquet"
     require_columns(spark.read.parquet(path), column_names(table), path)
     return spark.read.schema(SCHEMAS[table]).parquet(path)
+
+
+def read_seasons(
+    spark: SparkSession, data_dir: str, table: str, seasons: Iterable[int], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of some ``seasons`` of a history table, each once. ``columns`` must include the table's key."""
+    rows = read_table(spark, data_dir, table)
+    return rows.where(rows["season"].isin(list(seasons))).select(*(columns or rows.columns)).distinct()

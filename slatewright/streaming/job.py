@@ -8,7 +8,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slatewright.session import scratch_dir
+from slatewright.session import scratch_dir, scratch_scope
+from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS, read_table
 
 
@@ -40,36 +41,44 @@ class StreamingJob(ABC):
 
     def start(self, landing_dir: str, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Start or resume. With ``every`` (such as '1 minute') the job keeps running, else it ends once caught up."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        streams = [self._follow(table, f"{landing_dir}/{table}", files_per_batch) for table in self.tables]
+        return self._run(streams, {"processingTime": every} if every else {"availableNow": True})
+
+    def replay(self, input_dir: str, batches: int = 3) -> DataFrame:
+        """Backfill from the tables in ``input_dir`` in ``batches`` batches, and return the ``result``.
+
+        The tables are dealt into files once, so a backfill that stopped goes on where it was.
+        """
+        streams = []
+        for table in self.tables:
+            rows = read_table(self.spark, input_dir, table)
+            files_per_batch = math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
+            dealt = StoredTable(self.spark, f"{self.output_dir}/backfill/{table}", SCHEMAS[table])
+            if not dealt.exists():
+                dealt.replace(rows.repartition(batches * files_per_batch))
+            streams.append(self._follow(table, dealt.folders()[0], files_per_batch))
+        self._run(streams, {"availableNow": True}).awaitTermination()
+        return self.result()
+
+    def _follow(self, table: str, folder: str, files_per_batch: int | None) -> DataFrame:
         # By default Spark ignores a file that is a week older than the newest one it has seen.
-        options["maxFileAge"] = "36500d"
-        streams = [
-            self.spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(f"{landing_dir}/{table}")
-            for table in self.tables
-        ]
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
+        return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
+
+    def _run(self, streams: list[DataFrame], trigger: dict) -> StreamingQuery:
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .trigger(**trigger)
             .foreachBatch(self._take)
             .start()
         )
 
-    def replay(self, input_dir: str, batches: int = 3) -> DataFrame:
-        """Backfill from the tables in ``input_dir``, in about ``batches`` batches, and return the ``result``."""
-        landing_dir, most_files = scratch_dir(self.spark, "landing"), batches
-        for table in self.tables:
-            rows = read_table(self.spark, input_dir, table)
-            files = batches * math.ceil(max(rows.rdd.getNumPartitions(), 1) / batches)
-            rows.repartition(files).write.parquet(f"{landing_dir}/{table}")
-            most_files = max(most_files, files)
-        self.start(landing_dir, files_per_batch=most_files // batches).awaitTermination()
-        return self.result()
-
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session has adaptive execution off, and each action on a batch reruns its stateful steps.
         # So the batch is written once and read back in the job's session.
-        path = scratch_dir(self.spark, "batch")
-        batch.write.parquet(path)
-        self.write_batch(self.spark.read.schema(batch.schema).parquet(path), batch_id)
+        with scratch_scope(self.spark):
+            path = scratch_dir(self.spark, "batch")
+            batch.write.parquet(path)
+            self.write_batch(self.spark.read.schema(batch.schema).parquet(path), batch_id)

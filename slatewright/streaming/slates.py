@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewright.functions.times import DAY, HOUR, SECOND, floor_to
-from slatewright.operators.skew import join_lookup
+from slatewright.functions.times import DAY, HOUR, SECOND
+from slatewright.operators.skew import join_lookup, with_running
 from slatewright.plans.slate_store import SlateStore
 from slatewright.session import materialize
 from slatewright.sources.downloads import distinct_files, parse_files, succeeded
@@ -68,23 +68,16 @@ class ContestLinks(StreamingJob):
 def pair_links(events: DataFrame) -> DataFrame:
     """The forward as-of join of links (events with a ``page_id``) to downloads (those with a ``file_id``).
 
-    A link looks ahead within its clock hour, and failing that takes the first download of the slate's later
-    hours. So links are never paired with all downloads of a slate, and a busy slate is sorted hour by hour.
+    Going back in time, each link takes the earliest download seen so far. So links are never paired with all
+    downloads of a slate, and a busy slate is sorted hour by hour.
     """
-    keys = ["slate_id", "hour"]
-    download = F.when(F.col("file_id").isNotNull(), F.struct("micros", "file_id"))
-    events = events.withColumns({"hour": floor_to(F.col("micros"), HOUR), "download": download})
-    rest_of_hour = Window.partitionBy(keys).orderBy(F.desc("micros"))
-    later_hours = Window.partitionBy("slate_id").orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
-    hours = events.groupBy(keys).agg(F.min("download").alias("download"))
-    hours = hours.select(*keys, F.min("download").over(later_hours).alias("later"))
-    links = events.withColumn("soon", F.min("download").over(rest_of_hour)).where(F.col("page_id").isNotNull())
-
-    following = F.coalesce("soon", "later")
-    wait = following["micros"] - F.col("micros")
-    return join_lookup(links, hours, keys).select(
+    download = "if(file_id IS NULL, NULL, struct(micros, file_id))"
+    backwards, hour = "micros DESC, page_id NULLS FIRST", f"-(micros DIV {HOUR})"
+    timeline = with_running(events, ["slate_id"], backwards, {"following": ("min", download)}, band=hour)
+    wait = F.col("following.micros") - F.col("micros")
+    return timeline.where(F.col("page_id").isNotNull()).select(
         "page_id",
         "slate_id",
-        F.when(wait <= ANSWER_WINDOW, following["file_id"]).alias("file_id"),
+        F.when(wait <= ANSWER_WINDOW, F.col("following.file_id")).alias("file_id"),
         F.when(wait <= ANSWER_WINDOW, F.floor(wait / SECOND)).alias("wait_seconds"),
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from slatewright.session import build_session, shared_dir
+from slatewright.sources import folders, stored
 
 
 def pytest_addoption(parser):
@@ -35,3 +37,21 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch):
+    """A block that has to fail as if its process died just before a write to the named table counted."""
+
+    @contextmanager
+    def stopped(table: str):
+        def create_marker(spark, path: str) -> None:
+            if f"/{table}/_commits/" in path:
+                raise RuntimeError("stopped on purpose")
+            folders.create_marker(spark, path)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
+            patch.setattr(stored, "create_marker", create_marker)
+            yield
+
+    return stopped

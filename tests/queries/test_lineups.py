@@ -84,6 +84,15 @@ def test_requests_get_their_best_lineups(name, objectives, result, requests, sco
         assert all((row["slate_id"], row.get("objective", pool[1])) == pool[:2] for row in found[request_id])
 
 
+def test_score_request_pools(result, requests, scored):
+    found = grouped(result("score_request_pools"), "request_id")
+    for request_id, request in requests.items():
+        pool = scored(request["slate_id"], request["objective"], request["removed"])
+        unscored = {row["row_ord"] for row in pool if row["position"] is None and request["objective"] == "vorp"}
+        expected = {row["row_ord"]: None if row["row_ord"] in unscored else row["score"] for row in pool}
+        assert {row["row_ord"]: row["objective_points"] for row in found[request_id]} == pytest.approx(expected, abs=1e-9)
+
+
 def test_near_optimal_lineups(result, requests, scored, optimum):
     found = grouped(result("near_optimal_lineups"), "request_id")
     for request_id, request in requests.items():
