@@ -58,7 +58,7 @@ OPTIONS = {
     "per_team": ("--per-team", {"type": int, "help": "most members of one team"}),
     "place": ("--place", {"type": int, "help": "the draft group's place in a listing, from 0"}),
     "rules": ("--salary-cap", {"type": lambda cap: RosterRules(float(cap)), "metavar": "CAP", "help": "salary cap"}),
-    "runs": ("--runs", {"type": int, "help": "runs to deal the loads into"}),
+    "runs": ("--runs", {"type": int, "help": "runs to cut the loads into"}),
     "seasons": ("--seasons", {"type": int, "nargs": "+", "help": "seasons to write"}),
     "slate_players": ("--players", {"metavar": "DIR", "help": "folder that holds slate_players.parquet"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "ISO time to run up to, UTC unless stated"}),
@@ -77,8 +77,8 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(target).parameters.values():
             if parameter.name in OPTIONS:
                 flag, settings = OPTIONS[parameter.name]
-                required = parameter.default is parameter.empty
-                command.add_argument(flag, dest=parameter.name, default=argparse.SUPPRESS, required=required, **settings)
+                presence = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
+                command.add_argument(flag, dest=parameter.name, **presence, **settings)
         return command
 
     add("query", _write_query).add_argument("name", choices=catalog(), metavar="name", help="one of: %(choices)s")

@@ -48,38 +48,10 @@ class RequestPools:
         named = with_match_key(of_requested_slates(usable_players(slate_players), resolved).select(*columns, "name"))
         contested = names.select(*NAME_KEY, "label").distinct()
         players = materialize(join_lookup(named, contested, NAME_KEY, "left").select(*columns, "label"))
-
-        codes = range(len(rules.slots))
-        tallies = {"n": "count(*)"}
-        for code in codes:
-            tallies |= {f"n_{code}": f"count_if(slot = {code})", f"points_{code}": f"sum(if(slot = {code}, avg_points, 0))"}
-        tallied = F.expr(f"struct({', '.join(f'{tally} AS {name}' for name, tally in tallies.items())})")
-        summed = F.expr(f"struct({', '.join(f'sum(tallied.{name}) AS {name}' for name in tallies)})")
-        slotted = players.withColumn("slot", rules.slot_code(F.col("position")))
-        per_label = slotted.groupBy("slate_id", "label").agg(tallied.alias("tallied"))
-        removed = (
-            join_lookup(names, per_label, ["slate_id", "label"])
-            .groupBy("request_id")
-            .agg(summed.alias("removed"), F.sort_array(F.collect_list("label")).alias("excluded"))
-        )
-        open_slates = slate_players.where(is_available()).select("slate_id", F.lit(True).alias("open")).distinct()
-        slates = open_slates.join(slotted.groupBy("slate_id").agg(tallied.alias("whole")), "slate_id", "left")
-
-        def left(tally: str) -> str:
-            return f"coalesce(whole.{tally}, 0) - coalesce(removed.{tally}, 0)"
-
-        levels = ", ".join(f"try_divide({left(f'points_{code}')}, {left(f'n_{code}')})" for code in codes)
-        requests = join_lookup(resolved.join(removed, "request_id", "left"), slates, ["slate_id"], "left").selectExpr(
-            "request_id",
-            "slate_id",
-            "objective",
-            "coalesce(excluded, array()) AS excluded",
-            f"{left('n')} AS n_pool",
-            "coalesce(removed.n, 0) AS n_removed",
-            "open IS NOT NULL AS has_players",
-            f"array({levels}) AS replacement_levels",
-        )
-        return cls(materialize(requests), players, rules)
+        open_slates = slate_players.where(is_available()).select("slate_id", F.lit(True).alias("has_players"))
+        requests = _pool_figures(resolved, names, players, rules)
+        requests = join_lookup(requests, open_slates.distinct(), ["slate_id"], "left")
+        return cls(materialize(requests.fillna({"has_players": False})), players, rules)
 
     def by_average_points(self) -> RequestPools:
         """The same pools, all scored by average points whatever their requests asked for."""
@@ -174,6 +146,37 @@ def request_status(n_lineups: Column) -> Column:
     return F.when(~F.col("has_players"), "no_data").when(n_lineups > 0, "ok").otherwise("infeasible")
 
 
+def _pool_figures(resolved: DataFrame, names: DataFrame, players: DataFrame, rules: RosterRules) -> DataFrame:
+    """Each request's pool in figures: the tallies of its slate minus those of the labels in its ``names``."""
+    codes, tallies = range(len(rules.slots)), {"n": "count(*)"}
+    tallies |= {f"n_{code}": f"count_if(slot = {code})" for code in codes}
+    tallies |= {f"points_{code}": f"sum(if(slot = {code}, avg_points, 0))" for code in codes}
+    tallied = F.expr(f"struct({', '.join(f'{tally} AS {name}' for name, tally in tallies.items())})")
+    summed = F.expr(f"struct({', '.join(f'sum(tallied.{name}) AS {name}' for name in tallies)})")
+
+    players = players.withColumn("slot", rules.slot_code(F.col("position")))
+    whole = players.groupBy("slate_id").agg(tallied.alias("whole"))
+    removed = (
+        join_lookup(names, players.groupBy("slate_id", "label").agg(tallied.alias("tallied")), ["slate_id", "label"])
+        .groupBy("request_id")
+        .agg(summed.alias("removed"), F.sort_array(F.collect_list("label")).alias("excluded"))
+    )
+
+    def left(tally: str) -> str:
+        return f"coalesce(whole.{tally}, 0) - coalesce(removed.{tally}, 0)"
+
+    levels = ", ".join(f"try_divide({left(f'points_{code}')}, {left(f'n_{code}')})" for code in codes)
+    return join_lookup(resolved.join(removed, "request_id", "left"), whole, ["slate_id"], "left").selectExpr(
+        "request_id",
+        "slate_id",
+        "objective",
+        "coalesce(excluded, array()) AS excluded",
+        f"{left('n')} AS n_pool",
+        "coalesce(removed.n, 0) AS n_removed",
+        f"array({levels}) AS replacement_levels",
+    )
+
+
 def _basis() -> Column:
     """The score that a shortlist is cut by. Subtracting a position's mean reorders nobody, so 'vorp' is 'standard'."""
     return F.when(F.col("objective") == "vorp", "standard").otherwise(F.col("objective")).alias("basis")

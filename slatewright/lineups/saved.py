@@ -32,21 +32,23 @@ def members(saved: DataFrame, usable: DataFrame) -> DataFrame:
 
 def validate(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame:
     """Every lineup with its totals and the flags ``size_ok``, ``cap_ok``, ``positions_ok`` and ``legal``."""
-    named = saved.withColumn("row_ord", F.explode_outer(_named_rows()))
-    players = usable.select(*ROW_KEY, "position", "salary", "avg_points")
-    position = F.col("position")
+    position, n_members = F.col("position"), F.count("*")
     filled = [F.count_if(position == slot.position).between(slot.least, slot.most) for slot in rules.slots]
-    nothing_else = (F.count("salary") == rules.size) & (F.count_if(position.isin(rules.positions)) == rules.size)
-    n_listed = F.coalesce(F.array_size("member_rows"), F.lit(0))
-    return (
-        join_lookup(named, players, ROW_KEY, "left")
-        .groupBy(saved.columns)
+    nothing_else = (n_members == rules.size) & (F.count_if(position.isin(rules.positions)) == n_members)
+    totals = (
+        members(saved, usable)
+        .groupBy("lineup_id")
         .agg(
-            F.count("salary").cast("int").alias("n_members"),
-            F.coalesce(F.sum("salary"), F.lit(0.0)).alias("total_salary"),
-            F.coalesce(F.sum("avg_points"), F.lit(0.0)).alias("total_points"),
+            n_members.cast("int").alias("n_members"),
+            F.sum("salary").alias("total_salary"),
+            F.sum("avg_points").alias("total_points"),
             reduce(and_, filled, nothing_else).alias("positions_ok"),
         )
+    )
+    n_listed = F.coalesce(F.array_size("member_rows"), F.lit(0))
+    return (
+        saved.join(totals, "lineup_id", "left")
+        .fillna({"n_members": 0, "total_salary": 0.0, "total_points": 0.0, "positions_ok": False})
         .withColumns(
             {
                 "n_listed": n_listed,

@@ -35,14 +35,17 @@ class Pool:
 
     Scores are floats, or Python integers in an object array where comparisons must be exact.
     Salaries are compared in millionths, as the extra over the cheapest candidate of the same slot.
+    To keep those sums exact, a salary of over a thousand caps is never offset by negative ones.
     """
 
     def __init__(self, slot, salary, score, shapes: Sequence[Shape], cap: float):
         self.score = score
         self.exact = score.dtype == object
         self.worst = -4 * len(shapes[0]) * (abs(score).max() + 1) if self.exact else -np.inf
+        reach = 1_000 * max(abs(cap), 1)
+        slot = np.where(salary > reach, -1, slot)
         self.members = {code: np.flatnonzero(slot == code) for code in set(slot.tolist())}
-        self.extra = np.rint(np.clip(salary, -1e300, 1e300) * 1e6)
+        self.extra = np.rint(salary.clip(-len(shapes[0]) * reach, reach) * 1e6)
         cheapest = {code: self.extra[members].min() for code, members in self.members.items()}
         for code, members in self.members.items():
             self.extra[members] -= cheapest[code]
@@ -55,7 +58,7 @@ class Pool:
         affordable = self.extra[self.extra <= min(self.span, 2.0**62)].astype(np.int64)
         self.price_step = float(max(np.gcd.reduce(affordable), 1))
         self.no_quotas = Quotas(np.zeros((len(score), 0)), 0)
-        unit = self._grid_unit(min(FIRST_GRID_CELLS, 1 + MAX_TABLE_CELLS / len(score)))
+        unit = self._grid_unit(min(FIRST_GRID_CELLS, MAX_TABLE_CELLS / (len(score) + 1)))
         rates = {0.0} if self.exact or unit == self.price_step else {0.0, self._worth_of_budget(cap)}
         self.bounds = [_Bound(self, rate, unit, self.no_quotas) for rate in rates]
 

@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewright.operators.skew import spread, top_rows
+from slatewright.operators.skew import EARLIER_ROWS, spread, top_rows
 from slatewright.rules import RosterRules, by_slot
 
 _MAX_LANES = 64
@@ -65,9 +65,7 @@ def drop_outclassed(
     """
     rival = F.col("member_id") if rival is None else rival
     lanes = min(2 * max(depths) - 1, _MAX_LANES)
-    earlier = f"""OVER (
-        PARTITION BY {", ".join(keys)}, slot ORDER BY salary, score DESC, member_id
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
+    earlier = f"OVER (PARTITION BY {', '.join(keys)}, slot ORDER BY salary, score DESC, member_id {EARLIER_ROWS})"
     rivals = " + ".join(f"if(max(if(_lane = {lane}, score, NULL)) {earlier} >= score, 1, 0)" for lane in range(lanes))
     return (
         spread(candidates, keys)

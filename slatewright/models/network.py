@@ -52,7 +52,7 @@ class NetworkRegressor(Estimator):
         # Single precision hides the last bits, which depend on the order in which tasks finished.
         means, scales = np.float32(means), np.float32([deviation or 1.0 for deviation in deviations])
         standardized = [f"({name} - {_sql(mean)}) / {_sql(scale)}" for name, mean, scale in zip(names, means, scales)]
-        weights = self._train(dataset.selectExpr(*(f"{value} AS {name}" for value, name in zip(standardized, names))), n_rows)
+        weights = self._train(dataset.selectExpr(*standardized).toDF(*names), n_rows)
 
         inner, outer = _layers(weights, self.hidden)
         units = [f"tanh({_weighted_sum(standardized[:-1], unit)})" for unit in inner]

@@ -63,5 +63,6 @@ def discrepancies(stats: DataFrame, plays: DataFrame) -> DataFrame:
         box.join(counted, keys, "full")
         .select("*", F.posexplode(F.lit(COMPARED_STATISTICS)).alias("place", "statistic"))
         .where(F.coalesce(box_value, F.lit(0)) != play_value)
-        .select(*keys, "statistic", box_value.alias("box_value"), play_value.alias("play_value"), reason.alias("reason"))
+        .withColumns({"box_value": box_value, "play_value": play_value, "reason": reason})
+        .drop("box", "counted", "place")
     )

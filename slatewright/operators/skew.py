@@ -13,6 +13,8 @@ MAX_PIECES = 4_096
 # Only the largest keys are cut, which bounds the broadcast; any other holds under 1/MAX_CUT_KEYS of the rows.
 MAX_CUT_KEYS = 50_000
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", also: Column | None = None
@@ -60,19 +62,20 @@ def with_running(
     that never falls along the order, no task sorts a whole key: every band is accumulated on its own,
     starting from one opening row that stands for all the bands before it.
     """
+    combined = {name: f"{function}({name})" for name, (function, _) in aggregates.items()}
 
     def accumulate(table: DataFrame, partition: Sequence[str], ordering: str) -> DataFrame:
-        frame = f"PARTITION BY {', '.join(partition)} ORDER BY {ordering} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return table.withColumns({name: F.expr(f"{how}({name}) OVER ({frame})") for name, (how, _) in aggregates.items()})
+        earlier = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {ordering} {EARLIER_ROWS})"
+        return table.withColumns({name: F.expr(f"{value} {earlier}") for name, value in combined.items()})
 
     rows = rows.selectExpr("*", *(f"{value} AS {name}" for name, (_, value) in aggregates.items()))
     if band is None:
         return accumulate(rows, keys, order)
     rows = rows.selectExpr("*", f"{band} AS _band", "false AS _opening")
-    totals = rows.groupBy(*keys, "_band").agg(*(F.expr(f"{how}({name}) AS {name}") for name, (how, _) in aggregates.items()))
+    totals = rows.groupBy(*keys, "_band").agg(*(F.expr(value).alias(name) for name, value in combined.items()))
     openings = accumulate(totals, keys, "_band").withColumn("_opening", F.lit(True))
-    banded = accumulate(rows.unionByName(openings, allowMissingColumns=True), [*keys, "_band"], f"_opening DESC, {order}")
-    return banded.where("NOT _opening").drop("_band", "_opening")
+    rows = rows.unionByName(openings, allowMissingColumns=True)
+    return accumulate(rows, [*keys, "_band"], f"_opening DESC, {order}").where("NOT _opening").drop("_band", "_opening")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str, rank_as: str, fineness: int) -> DataFrame:

@@ -13,10 +13,13 @@ from slatewright.models.series import SERIES_SCHEMA, series_documents
 from slatewright.operators.cleaning import is_available, is_usable, usable_players
 from slatewright.operators.skew import join_lookup
 from slatewright.session import materialize, side_by_side
-from slatewright.sources.downloads import FIT_HEADERS, current_files, missing_headers, player_records
+from slatewright.sources.downloads import FIT_HEADERS, current_files, missing_headers, whole_records
 from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS
 
+# After this many updates, the current rows are rewritten on their own, so that reads skip the replaced ones.
+MAX_EDITIONS = 32
+
 _INDEX_SCHEMA = (
     "slate_id bigint, edition string, file_id bigint, fetched_at timestamp, status string, "
     "n_available bigint, n_usable bigint, slope double, intercept double"
@@ -32,7 +35,7 @@ class SlateStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, list_format: str = "parquet"):
-        list_schema = f"edition string, file_id bigint, {SCHEMAS['slate_players']}"
+        list_schema = f"edition string, file_id bigint, {SCHEMAS['slate_players']}, other_fields string"
         self.spark = spark
         self.index = StoredTable(spark, f"{path}/slates", _INDEX_SCHEMA, key=("slate_id",))
         self.rejected = StoredTable(
@@ -45,18 +48,18 @@ class SlateStore:
 
     def players(self) -> DataFrame:
         """Every slate's current rows, with the ``file_id`` that they came from."""
-        return self._current(self._lists)
+        return self._current(self._lists).drop("edition")
 
     def series(self) -> DataFrame:
         """The series documents of the slates whose current list has been fitted."""
-        return self._current(self._series)
+        return self._current(self._series).drop("edition")
 
     def seed(self, slate_players: DataFrame) -> None:
         """Start an empty store as a copy of existing lists, which any download will replace."""
         if self.index.exists():
             return
-        copy = slate_players.withColumns({"edition": F.lit(_new_edition()), "file_id": F.lit(None).cast("bigint")})
-        self._lists.append(copy)
+        copy = slate_players.withColumn("edition", F.lit(_new_edition()))
+        self._lists.append(copy.to(self._lists.fields))
         self._point_to(copy.select("slate_id", "edition").distinct())
 
     def apply(self, parsed: DataFrame, fit: bool = False) -> None:
@@ -70,7 +73,7 @@ class SlateStore:
         held = self.index.read().where(F.col("file_id").isNotNull()).select("slate_id", age.alias("held"))
         newest = current_files(parsed.drop("records")).join(held, "slate_id", "left")
         changed = materialize(newest.where(F.col("held").isNull() | (age > F.col("held"))))
-        records = materialize(player_records(parsed.join(changed.select("file_id"), "file_id", "left_semi")))
+        records = materialize(whole_records(parsed.join(changed.select("file_id"), "file_id", "left_semi")))
 
         counts = records.groupBy("file_id").agg(
             F.count_if(is_available()).alias("n_available"), F.count_if(is_usable()).alias("n_usable")
@@ -93,11 +96,14 @@ class SlateStore:
 
     def _point_to(self, entries: DataFrame) -> None:
         self.index.append(entries.to(self.index.fields))
+        for table in (self._lists, self._series):
+            if len(table.folders()) >= MAX_EDITIONS:
+                table.replace(self._current(table))
 
     def _current(self, table: StoredTable) -> DataFrame:
         keys = ["slate_id", "edition"]
         editions = self.index.read().select(keys)
-        return join_lookup(table.read(), editions, keys, "left_semi").drop("edition")
+        return join_lookup(table.read(), editions, keys, "left_semi")
 
 
 def _new_edition() -> str:

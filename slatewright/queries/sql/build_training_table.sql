@@ -15,7 +15,8 @@ JOIN encode_positions USING (player_id, game_id)
 JOIN recent_form USING (player_id, game_id)
 JOIN attach_weather USING (player_id, game_id)
 JOIN merge_history AS merged USING (player_id, game_id)
-LEFT JOIN (SELECT DISTINCT * FROM player_stats) AS box ON box.player_id = result.player_id AND box.game_id = last_game_id
+LEFT JOIN (SELECT DISTINCT * FROM player_stats) AS box
+    ON box.player_id = result.player_id AND box.game_id = last_game_id
 LEFT JOIN opponent_ranks AS ranks
     ON ranks.season = result.season - 1 AND ranks.league_id = merged.league_id
     AND ranks.position = result.position AND ranks.opponent = result.opponent

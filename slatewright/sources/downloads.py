@@ -142,6 +142,12 @@ def player_records(parsed: DataFrame, with_record: bool = False) -> DataFrame:
     )
 
 
+def whole_records(parsed: DataFrame) -> DataFrame:
+    """The ``player_records`` with ``other_fields``: a JSON object of the file's columns that have none of ours."""
+    others = F.map_filter("record", lambda header, _: ~header.isin(*HEADERS.values()))
+    return player_records(parsed, with_record=True).withColumn("other_fields", F.to_json(others)).drop("record")
+
+
 def audit_files(files: DataFrame) -> DataFrame:
     """Per download: its status, size and missing headers, and whether it is its slate's current file."""
     current = current_files(files).select("file_id", F.lit(True).alias("is_current"))

@@ -41,7 +41,8 @@ def test_available_players(result, downloads):
         for record in records
         if record["available"]
     ]
-    found = [row | {"record_json": sorted(json.loads(row["record_json"]).items())} for row in result("available_players")]
+    rows = result("available_players")
+    found = [row | {"record_json": sorted(json.loads(row["record_json"]).items())} for row in rows]
     assert_same_rows(found, expected)
 
 

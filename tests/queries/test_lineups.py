@@ -90,7 +90,8 @@ def test_score_request_pools(result, requests, scored):
         pool = scored(request["slate_id"], request["objective"], request["removed"])
         unscored = {row["row_ord"] for row in pool if row["position"] is None and request["objective"] == "vorp"}
         expected = {row["row_ord"]: None if row["row_ord"] in unscored else row["score"] for row in pool}
-        assert {row["row_ord"]: row["objective_points"] for row in found[request_id]} == pytest.approx(expected, abs=1e-9)
+        scores = {row["row_ord"]: row["objective_points"] for row in found[request_id]}
+        assert scores == pytest.approx(expected, abs=1e-9)
 
 
 def test_near_optimal_lineups(result, requests, scored, optimum):
@@ -109,7 +110,8 @@ def test_lineup_outcomes(result, stated, requests, slates, optimum):
         n_lineups = len(optimum(slate_id, "standard", removed))
         status = "no_data" if slate_id not in open_slates else "ok" if n_lineups else "infeasible"
         counts = {"n_pool": len(slates.get(slate_id, [])) - len(removed), "n_removed": len(removed)}
-        expected.append({"request_id": request_id, "slate_id": slate_id, "n_lineups": n_lineups, "status": status} | counts)
+        outcome = {"n_lineups": n_lineups, "status": status}
+        expected.append({"request_id": request_id, "slate_id": slate_id} | counts | outcome)
     assert_same_rows(result("lineup_outcomes"), expected)
 
 
@@ -141,13 +143,15 @@ def test_salary_cap_frontier(result, slates, scored):
         for cap in range(40_000, 50_001, 1_000):
             best = max((points for salary, points in options if salary <= cap), default=None)
             rosters.check_lineups(found[slate_id, cap], pool, cap=cap)
-            expected = [] if best is None else [pytest.approx([best, None if lower is None else best - lower], abs=1e-6)]
+            gained = None if lower is None else best - lower
+            expected = [] if best is None else [pytest.approx([best, gained], abs=1e-6)]
             assert [[row["total_points"], row["points_gained"]] for row in found[slate_id, cap]] == expected
             lower = best
 
 
 @pytest.mark.parametrize(
-    ("name", "is_allowed"), [("team_limited_lineups", rosters.within_team_limit), ("stacked_lineups", rosters.is_stacked)]
+    ("name", "is_allowed"),
+    [("team_limited_lineups", rosters.within_team_limit), ("stacked_lineups", rosters.is_stacked)],
 )
 def test_constraints_hold_and_cost_nothing_unless_they_bind(name, is_allowed, result, slates, scored):
     found, free = grouped(result(name), "slate_id"), grouped(result("top_lineups"), "slate_id")
@@ -174,7 +178,8 @@ def test_diverse_lineups(result, slates, scored, optimum):
 def test_projected_lineups(result, slates):
     projected = {(row["slate_id"], row["row_ord"]): row["projected_points"] for row in result("project_slate_points")}
     found = grouped(result("projected_lineups"), "slate_id")
-    assert {key: len(rows) for key, rows in found.items()} == Counter(r["slate_id"] for r in result("team_limited_lineups"))
+    possible = Counter(row["slate_id"] for row in result("team_limited_lineups"))
+    assert {slate_id: len(rows) for slate_id, rows in found.items()} == possible
     for slate_id, lineups in found.items():
         pool = [row | {"score": projected[slate_id, row["row_ord"]]} for row in slates[slate_id]]
         assert all(map(rosters.within_team_limit, rosters.check_lineups(lineups, pool)))

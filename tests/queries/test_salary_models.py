@@ -93,7 +93,8 @@ def test_pooled_salary_forest(result, slates):
     assert sorted(row["salary"] for row in rows) == sorted(levels)
     for row in rows:
         own = np.array([player["avg_points"] for player in levels[row["salary"]]])
-        assert [row["n_players"], row["mean_points"], row["sd_points"]] == pytest.approx([len(own), own.mean(), own.std()])
+        assert row["n_players"] == len(own)
+        assert [row["mean_points"], row["sd_points"]] == pytest.approx([own.mean(), own.std()])
         assert len(own) < 30 or abs(row["forest_points"] - own.mean()) <= 0.2 * own.std() + 1e-6
     assert any(abs(row["forest_points"] - row["mean_points"]) > 0.1 for row in rows if row["n_players"] == 1)
 
@@ -141,7 +142,8 @@ def test_approx_distinct_players(result, stated):
         for row in stated("listed_players")
         if row["available"] and row["position"] is not None and keys.get(row["name"])
     ]
-    assert_close_counts(result("approx_distinct_players"), "position", "n_rows", "n_players", grouped(listed, "position"))
+    by_position = grouped(listed, "position")
+    assert_close_counts(result("approx_distinct_players"), "position", "n_rows", "n_players", by_position)
 
 
 def test_approx_distinct_lineups(result, stated):

@@ -57,8 +57,11 @@ def frontier(pool: list[dict], count: int, score: str = "score") -> list[list[fl
 
     Players are added one at a time to lists of partial lineups, which are thinned by the same rule.
     """
-    pickable = [[(p["salary"], p[score]) for p in pool if p["position"] == position] for position in LIMITS]
-    return _frontier(tuple(_unbeaten(players, most + count) for players, (_, most) in zip(pickable, LIMITS.values())), count)
+    positions = [
+        _unbeaten([(p["salary"], p[score]) for p in pool if p["position"] == position], most + count)
+        for position, (_, most) in LIMITS.items()
+    ]
+    return _frontier(tuple(positions), count)
 
 
 @cache

@@ -53,7 +53,8 @@ def test_a_held_out_salary_on_a_midpoint_goes_left(spark):
 @pytest.mark.parametrize("block_rows", [1_000, 15])
 def test_the_forest_is_the_mean_of_full_trees_on_resampled_rows(spark, block_rows):
     draw = np.random.default_rng(0)
-    rows = [{"slate_id": 1, "salary": float(draw.integers(30)), "avg_points": float(draw.integers(9))} for _ in range(40)]
+    pairs = [(float(draw.integers(30)), float(draw.integers(9))) for _ in range(40)]
+    rows = [{"slate_id": 1, "salary": salary, "avg_points": value} for salary, value in pairs]
     trees = [fits.tree([rows[pick] for pick in draw.integers(40, size=40)], depth=40) for _ in range(300)]
     expected = {row["salary"]: np.mean([tree(row["salary"]) for tree in trees]) for row in rows}
     fitted = Forest(trees=1_000, block_rows=block_rows).fit(spark.createDataFrame(rows), SLATE)
@@ -70,7 +71,8 @@ def test_a_forest_ignores_other_slates_and_the_order_of_rows(spark):
 @pytest.fixture(scope="module")
 def table(spark):
     """Points depend on the distance of the salary from a midpoint, which no straight line can follow."""
-    noise = [f"double(pmod(hash(id, '{name}'), 5)) AS {name}" for name in FEATURES if name not in ("salary", "wind_mph")]
+    others = [name for name in FEATURES if name not in ("salary", "wind_mph")]
+    noise = [f"double(pmod(hash(id, '{name}'), 5)) AS {name}" for name in others]
     keys = ["id AS player_id", "id AS game_id", "int(2018 + id % 3) AS season"]
     rows = spark.range(1_500).selectExpr(*keys, "pmod(hash(id), 6000) AS salary", "0 AS wind_mph", *noise)
     return rows.withColumn("points", F.abs(F.col("salary") - 3000) / 100)
@@ -79,8 +81,8 @@ def table(spark):
 @pytest.mark.parametrize("learner", [points.random_forest, points.boosted_trees, points.neural_network])
 def test_learners_find_a_bend_and_never_see_the_test_season(table, learner):
     predicted = rows_of(points.predict_latest_season(table, learner))
-    error, baseline = (fits.rmse(row["points"] - row[name] for row in predicted) for name in ("predicted_points", "baseline_points"))
-    assert error < 0.5 * baseline
+    error = fits.rmse(row["points"] - row["predicted_points"] for row in predicted)
+    assert error < 0.5 * fits.rmse(row["points"] - row["baseline_points"] for row in predicted)
 
     blinded = table.withColumn("points", F.when(F.col("season") < 2020, F.col("points")).otherwise(0.0)).repartition(5)
     again = rows_of(points.predict_latest_season(blinded, learner))

@@ -105,25 +105,31 @@ def test_weather_is_the_last_whole_report_up_to_kickoff(spark):
         for hour, degrees, wind in readings
     ]
     found = history.with_weather(results, games, frame(spark, "weather_reports", reports)).orderBy("game_id").collect()
-    assert [(r.has_reading, r.temperature_f, r.wind_mph) for r in found] == [(True, 55, None), *[(False, None, None)] * 2]
+    weather = [(row.has_reading, row.temperature_f, row.wind_mph) for row in found]
+    assert weather == [(True, 55, None), (False, None, None), (False, None, None)]
 
 
 def test_defenses_that_differ_by_rounding_share_a_rank(spark):
     allowed = [("A", 0.1), ("A", 0.2), ("B", 0.15), ("C", 0.16)]
     results = [weekly_result(key, 1, value, opponent=team, position="QB") for key, (team, value) in enumerate(allowed)]
-    ranks = defense_ranks(frame(spark, "weekly_results", results), frame(spark, "games", [{"game_id": 1, "league_id": 1}]))
+    games = frame(spark, "games", [{"game_id": 1, "league_id": 1}])
+    ranks = defense_ranks(frame(spark, "weekly_results", results), games)
     assert {row.opponent: row.defense_rank for row in ranks.collect()} == {"A": 1, "B": 1, "C": 2}
 
 
 def test_treatments_apply_in_order(spark):
-    rows = spark.createDataFrame([(1, None, 2), (2, "x", None), (None, "x", 100), (4, "y", None)], "a int, b string, c int")
+    values = [(1, None, 2), (2, "x", None), (None, "x", 100), (4, "y", None)]
+    rows = spark.createDataFrame(values, "a int, b string, c int")
     treated = treat_missing(rows, {"a": DropRow(), "b": Constant("x"), "c": GroupMean(("b",), otherwise=-1.0)})
     found = sorted(map(tuple, treated.collect()))
     assert found == [(1, "x", 2.0, True, False), (2, "x", 2.0, False, True), (4, "y", -1.0, False, True)]
 
 
 def test_new_rows_are_encoded_by_the_old_categories(spark):
-    known = categories(spark.createDataFrame([("wr",), ("WR",), (None,), ("É",), ("WR",)], "position string"), "position")
-    encoded = with_one_hot(spark.createDataFrame([("wr",), ("QB",), (None,)], "position string"), "position", known)
+    def positions(*values):
+        return spark.createDataFrame([(value,) for value in values], "position string")
+
+    known = categories(positions("wr", "WR", None, "É", "WR"), "position")
+    encoded = with_one_hot(positions("wr", "QB", None), "position", known)
     found = {row.position: (row.position_code, row.one_hot) for row in encoded.collect()}
     assert found == {"wr": (1, [0, 1, 0]), "QB": (None, [0, 0, 0]), None: (None, [0, 0, 0])}

@@ -130,8 +130,10 @@ def test_the_worked_example(spark):
         request(4, method="regression"),
         request(5, method="regression", model="spline"),
         request(6, exclude="Abe Archer,José Núñez"),
+        request(7, exclude=",".join(player["name"] for player in slate())),
     ]
-    pools = RequestPools.build(resolve(frame(spark, "lineup_requests", requests)), frame(spark, "slate_players", slate()))
+    players = frame(spark, "slate_players", slate())
+    pools = RequestPools.build(resolve(frame(spark, "lineup_requests", requests)), players)
     found = grouped(rows_of(pools.lineups().orderBy("lineup_rank")), "request_id")
     assert {key: [round(row["total_points"], 4) for row in rows] for key, rows in found.items()} == {
         1: [131.8, 131.2, 130.4],

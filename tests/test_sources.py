@@ -60,10 +60,12 @@ def test_listings_are_strict_about_json_and_lenient_about_elements(spark):
         f'{{"draftGroups": [{{"draftGroupId": {2**63}, "gameCount": {2**63 - 1}}}]}}': [(None, 2**63 - 1)],
         '{"draftGroups": [{"draftGroupId": 1, "x": 1, "x": 2}, "{\\"draftGroupId\\": 2}"]}': [(1, None), (None, None)],
     }
-    broken = [None, "", whole[:-1], f"{whole} x", f"{whole}]", f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'")]
+    broken = [None, "", whole[:-1], f"{whole} x", f"{whole}]", f"{whole},{whole}", f"[{whole}]"]
+    broken.append(whole.replace('"', "'"))
     unlisted = ['{"draftGroups": []}', '{"draftGroups": {"draftGroupId": 1}}', '{"DraftGroups": [{}]}', "null"]
     cases |= dict.fromkeys(broken + unlisted, [])
-    listings = frame(spark, "contest_listings", [{"listing_id": key, "payload": text} for key, text in enumerate(cases)])
+    rows = [{"listing_id": key, "payload": text} for key, text in enumerate(cases)]
+    listings = frame(spark, "contest_listings", rows)
     expected = [(key, place, *group) for key, groups in enumerate(cases.values()) for place, group in enumerate(groups)]
     assert tuples(draft_groups(listings)) == expected
 
@@ -91,7 +93,8 @@ def test_the_audit_names_the_first_problem_and_the_current_file(spark):
 
 def test_records_follow_their_own_header(spark):
     body = f'Name,ID,Name,,Game Info\r\n\r\n"A, ""B""\nC",007,second,x\r\n NaN ,{2**63}'
-    records = rows_of(player_records(parse_files(frame(spark, "player_files", [download(1, 1, body)])), with_record=True))
+    parsed = parse_files(frame(spark, "player_files", [download(1, 1, body)]))
+    records = rows_of(player_records(parsed, with_record=True))
     assert [(row["row_ord"], row["name"], row["source_id"], row["salary_raw"]) for row in records] == [
         (0, 'A, "B"\nC', 7, None),
         (1, " NaN ", None, None),
@@ -113,7 +116,8 @@ def test_a_folder_of_csv_files_reads_like_the_table(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_text_formats_lose_nothing(file_format, spark, tmp_path):
-    texts = [None, "", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"', "#", "null", "Ñ\U0001f3c8"]
+    texts = [None, "", " a ", '"', '""', 'a"b,c', "a\nb", "a\r\nb", "a\rb", "\r", "\\", '\\"']
+    texts += ["#", "null", "Ñ\U0001f3c8"]
     numbers = [None, 0.1 + 0.2, -1e-320, 1e22]
     rows = [(key, text, numbers[key % 4], text) for key, text in enumerate(texts)]
     table = spark.createDataFrame(rows, "key int, text string, number double, last string").coalesce(1)
