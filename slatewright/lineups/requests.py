@@ -17,13 +17,13 @@ from slatewright.lineups.shortlist import best_labels_per_price, depths_for, dro
 from slatewright.models.salary import EXACT_MODELS, MODEL_TYPES, fit_slates
 from slatewright.operators.cleaning import is_available, usable_players, with_match_key
 from slatewright.operators.exclusions import NAME_KEY, excluded_names, of_requested_slates
-from slatewright.operators.skew import MAX_PIECES, join_lookup, spread
+from slatewright.operators.skew import join_lookup, join_salted
 from slatewright.rules import CLASSIC, RosterRules
 from slatewright.session import materialize, side_by_side
 
 _SCENARIO = ["slate_id", "objective", "excluded"]
 _SHORTLIST = ["slate_id", "basis"]
-_SCENARIOS_PER_COPY = 8
+_SCENARIOS_PER_PIECE = 8
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,8 @@ class RequestPools:
             score = candidate["score"] - F.when(F.col("objective") == "vorp", level).otherwise(0.0)
             return candidate.withField("score", score).dropFields("label", "label_rank")
 
-        pools = _deal_out(scenarios, self._shortlists(depths)).select(
+        scenarios = scenarios.select("*", _basis())
+        pools = join_salted(scenarios, self._shortlists(depths), _SHORTLIST, _SCENARIO, _SCENARIOS_PER_PIECE).select(
             *_SCENARIO, F.transform(F.filter("candidates", is_needed), rescored).alias("candidates")
         )
         found = search_pools(pools, self.rules, count, gap)
@@ -180,13 +181,3 @@ def _pool_figures(resolved: DataFrame, names: DataFrame, players: DataFrame, rul
 def _basis() -> Column:
     """The score that a shortlist is cut by. Subtracting a position's mean reorders nobody, so 'vorp' is 'standard'."""
     return F.when(F.col("objective") == "vorp", "standard").otherwise(F.col("objective")).alias("basis")
-
-
-def _deal_out(scenarios: DataFrame, shortlists: DataFrame) -> DataFrame:
-    """Give every scenario its shortlist. A popular one is copied to many tasks, which share its scenarios."""
-    scenarios, keys = scenarios.select("*", _basis()), [*_SHORTLIST, "copy"]
-    n_copies = F.least(F.ceil(F.count("*") / _SCENARIOS_PER_COPY), F.lit(MAX_PIECES))
-    copies = scenarios.groupBy(_SHORTLIST).agg(n_copies.alias("copies"))
-    salted = join_lookup(scenarios, copies, _SHORTLIST).withColumn("copy", F.pmod(F.xxhash64(*_SCENARIO), "copies"))
-    copied = shortlists.join(copies, _SHORTLIST).withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
-    return spread(salted, keys).join(spread(copied.drop("copies"), keys).hint("merge"), keys)

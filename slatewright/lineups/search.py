@@ -18,7 +18,8 @@ import numpy as np
 # The slot code of every member of a lineup, equal codes side by side.
 Shape = tuple[int, ...]
 
-FIRST_GRID_CELLS = 400
+FIRST_GRID_CELLS = 1_000
+FIRST_EFFORT = 200_000
 MAX_TABLE_CELLS = 10_000_000
 MAX_BRANCH_CELLS = 500_000
 
@@ -39,12 +40,11 @@ class Pool:
     """
 
     def __init__(self, slot, salary, score, shapes: Sequence[Shape], cap: float):
-        self.score = score
+        reach = 1_000 * max(abs(cap), 1)
+        self.slot, self.salary, self.score, self.shapes = np.where(salary > reach, -1, slot), salary, score, shapes
         self.exact = score.dtype == object
         self.worst = -4 * len(shapes[0]) * (abs(score).max() + 1) if self.exact else -np.inf
-        reach = 1_000 * max(abs(cap), 1)
-        slot = np.where(salary > reach, -1, slot)
-        self.members = {code: np.flatnonzero(slot == code) for code in set(slot.tolist())}
+        self.members = {code: np.flatnonzero(self.slot == code) for code in set(self.slot.tolist())}
         self.extra = np.rint(salary.clip(-len(shapes[0]) * reach, reach) * 1e6)
         cheapest = {code: self.extra[members].min() for code, members in self.members.items()}
         for code, members in self.members.items():
@@ -58,9 +58,9 @@ class Pool:
         affordable = self.extra[self.extra <= min(self.span, 2.0**62)].astype(np.int64)
         self.price_step = float(max(np.gcd.reduce(affordable), 1))
         self.no_quotas = Quotas(np.zeros((len(score), 0)), 0)
-        unit = self._grid_unit(min(FIRST_GRID_CELLS, MAX_TABLE_CELLS / (len(score) + 1)))
-        rates = {0.0} if self.exact or unit == self.price_step else {0.0, self._worth_of_budget(cap)}
-        self.bounds = [_Bound(self, rate, unit, self.no_quotas) for rate in rates]
+        unit = self._grid_unit(min(FIRST_GRID_CELLS, MAX_TABLE_CELLS / (len(score) + 1)), digits=(1,))
+        self.rate = 0.0 if self.exact or unit == self.price_step else self._worth_of_budget(cap)
+        self.bounds = [_Bound(self, rate, unit, self.no_quotas) for rate in sorted({0.0, self.rate})]
 
     def budgets(self, cap: float) -> dict[Shape, float]:
         """What each affordable shape may spend on extras."""
@@ -73,50 +73,79 @@ class Pool:
 
         A ``gap`` above zero accepts totals that miss the optimum by up to that share of it.
         """
-        quotas = quotas or self.no_quotas
+        groups, limit = quotas = quotas or self.no_quotas
         search = _Search(self, cap, count, quotas, gap)
         bounds, tracked = self.bounds, []
-        while not search.run(bounds, effort=bounds[0].size + 200_000):
-            unit, room = bounds[0].unit, MAX_TABLE_CELLS / bounds[0].size
+        while not search.run(bounds, effort=bounds[0].size + FIRST_EFFORT):
+            kept = self._contenders(cap, search)
+            if len(kept) < len(self.score) / 2:
+                core = Pool(self.slot[kept], self.salary[kept], self.score[kept], self.shapes, cap)
+                return [kept[lineup].tolist() for lineup in core.best(cap, count, Quotas(groups[kept], limit), gap)]
+            unit, rates, room = bounds[0].unit, [bound.rate for bound in bounds], MAX_TABLE_CELLS / bounds[0].size
             search.refusals[tracked] = 0
-            if search.refusals.any() and room > quotas.limit:
+            if search.refusals.any() and room > limit:
                 tracked.append(search.refusals.argmax())
             elif (unit := self._grid_unit(bounds[0].cells * min(10, room))) >= bounds[0].unit:
                 search.run(bounds, effort=np.inf)
                 break
-            watched = Quotas(quotas.groups[:, tracked], quotas.limit)
-            bounds = [_Bound(self, bound.rate, unit, watched) for bound in bounds]
+            elif self.rate and search.found:
+                rates = [0.0, self._rate_near(next(iter(search.found)), bounds[-1], search.budgets)]
+            bounds = [_Bound(self, rate, unit, Quotas(groups[:, tracked], limit)) for rate in rates]
         return [list(lineup) for lineup in search.found]
 
-    def _grid_unit(self, cells: float) -> float:
+    def _grid_unit(self, cells: float, digits: Sequence[int] = (1, 2, 5)) -> float:
         """The finest unit that needs at most ``cells`` steps; a decimal one keeps most prices on the grid."""
         least = self.span / cells
         if least <= self.price_step:
             return self.price_step
         decade = 10.0 ** np.floor(np.log10(least))
-        return next(decade * factor for factor in (1, 2, 5, 10, 20) if decade * factor >= least)
+        return next((decade * digit for digit in digits if decade * digit >= least), 10 * decade)
+
+    def _favourites(self, values, cap: float) -> list[tuple[float, float]]:
+        """Per shape, the overspend and score of the lineup with the greatest ``values``, affordable or not."""
+        ranked = {code: members[np.argsort(-values[members])] for code, members in self.members.items()}
+        outcomes = []
+        for shape, budget in self.budgets(cap).items():
+            picks = np.concatenate([ranked[code][: shape.count(code)] for code in set(shape)])
+            outcomes.append((self.extra[picks].sum() - budget, self.score[picks].sum()))
+        return outcomes
 
     def _worth_of_budget(self, cap: float) -> float:
         """The Lagrange multiplier of the cap: the score that one more unit of budget would buy."""
-
-        def greedy(values) -> list[tuple[float, float]]:
-            ranked = {code: members[np.argsort(-values[members])] for code, members in self.members.items()}
-            outcomes = []
-            for shape, budget in self.budgets(cap).items():
-                picks = np.concatenate([ranked[code][: shape.count(code)] for code in set(shape)])
-                outcomes.append((self.extra[picks].sum() - budget, self.score[picks].sum()))
-            return outcomes
-
         rate, seen = 0.0, set()
-        under = over = min(greedy(-self.extra))
+        under = over = min(self._favourites(-self.extra, cap))
         while True:
-            overspend, total = max(greedy(self.score - rate * self.extra), key=lambda o: o[1] - rate * o[0])
+            outcomes = self._favourites(self.score - rate * self.extra, cap)
+            overspend, total = max(outcomes, key=lambda outcome: outcome[1] - rate * outcome[0])
             under, over = (under, (overspend, total)) if overspend > 0 else ((overspend, total), over)
             if not under[0] <= 0 < over[0] or overspend in seen:
                 return rate if 0 < rate < np.inf else 0.0
             seen.add(overspend)
             rate = (over[1] - under[1]) / (over[0] - under[0])
 
+    def _contenders(self, cap: float, search: _Search) -> np.ndarray:
+        """The members of the lineups found so far, and whoever the Lagrangian bound allows in a better one."""
+        net = self.score - self.rate * self.extra if self.rate else self.score
+        outcomes = self._favourites(net, cap)
+        ceiling = max(total - self.rate * overspend if self.rate else total for overspend, total in outcomes)
+        contends = np.isin(np.arange(len(net)), list(search.found))
+        for code, members in self.members.items():
+            if places := max(shape.count(code) for shape in self.shapes):
+                contends[members] |= ceiling + net[members] - np.sort(net[members])[-places:][0] > search.to_beat
+        return np.flatnonzero(contends)
+
+    def _rate_near(self, lineup: Sequence[int], bound: _Bound, budgets: dict) -> float:
+        """Of the bound's rate and the slopes of score on salary around a good lineup, the one that bounds best."""
+        rates = {bound.rate}
+        for member in lineup:
+            others = np.flatnonzero((self.slot == self.slot[member]) & (self.extra != self.extra[member]))
+            for nearest in others[abs(self.extra[others] - self.extra[member]).argsort()[:1]]:
+                slope = (self.score[nearest] - self.score[member]) / (self.extra[nearest] - self.extra[member])
+                if 1e-6 < abs(slope / self.rate - 1) < 0.5:
+                    rates.add(slope)
+        trials = (_Bound(self, rate, bound.unit, self.no_quotas) for rate in rates)
+        return min(trials, key=lambda trial: max(trial.of_shapes(budgets).values())).rate
+
 
 class _Bound:
     """The most that open slots can add, by budget floored to ``unit`` and by use of ``tracked`` quotas.
@@ -147,6 +176,9 @@ class _Bound:
         finished[:, :, 0] = self.worst
         self.tables = {(): finished}
 
+    def of_shapes(self, budgets: dict[Shape, np.ndarray]) -> dict[Shape, float]:
+        return {shape: self.lookup(shape, -1, 0, budget)[0] for shape, budget in budgets.items()}
+
     def lookup(self, slots: Shape, row, use, budget):
         value = self._table(slots)[row, use, (budget / self.unit + 1).astype(np.intp)]
         return value + self.rate * budget if self.rate else value
@@ -179,7 +211,7 @@ class _Search:
     def run(self, bounds: list[_Bound], effort: float) -> bool:
         """Search all shapes; False if ``effort`` ran out before the result was proved."""
         self.bounds, self.effort = bounds, effort
-        hopes = {shape: bounds[0].lookup(shape, -1, 0, budget)[0] for shape, budget in self.budgets.items()}
+        hopes = bounds[0].of_shapes(self.budgets)
         for shape in sorted(hopes, key=hopes.get, reverse=True):
             if hopes[shape] > self.to_beat:
                 zero = np.zeros(1, np.intp)
@@ -206,7 +238,10 @@ class _Search:
         self.effort -= hope.size + 2_000
 
         parent, child = viable.nonzero()
-        order = (-hope[viable]).argsort(kind="stable")
+        # Off the grid, equal hopes are tried in scattered order. Always taking the first would lead to the
+        # extreme salaries, where few lineups can spend the budget as fully as the bound supposes.
+        scatter = 1e-11 * np.sin(np.arange(len(parent))) if len(self.bounds) > 1 else 0
+        order = (scatter - hope[viable]).argsort(kind="stable")
         width = max(self.count, len(picks))
         while order.size and self.effort > 0 and hope[parent[order[0]], child[order[0]]] > self.to_beat:
             best = parent[order[:width]], child[order[:width]]

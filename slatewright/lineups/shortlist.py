@@ -39,18 +39,21 @@ def best_per_price(candidates: DataFrame, keys: Sequence[str], depths: Sequence[
 
 
 def best_labels_per_price(candidates: DataFrame, keys: Sequence[str], depths: Sequence[int], spare: int) -> DataFrame:
-    """Like ``best_per_price`` when up to ``spare`` labels may be ruled out.
+    """Like ``best_per_price`` when up to ``spare`` labels may be ruled out; a null label never is.
 
     Adds ``label_rank``, the place of the candidate's label among those at its salary.
     """
-    price = [*keys, "slot", "salary"]
+    at_price, depth = Window.partitionBy(*keys, "slot", "salary"), by_slot(depths)
     within_label = Window.partitionBy(*keys, "label", "slot", "salary").orderBy(F.desc("score"), "member_id")
+    ahead = at_price.orderBy(F.desc("score"), "member_id").rowsBetween(Window.unboundedPreceding, -1)
     return (
         best_per_price(candidates, [*keys, "label"], depths)
         .withColumn("_lead", F.max("score").over(within_label))
-        .withColumn("label_rank", F.dense_rank().over(Window.partitionBy(*price).orderBy(F.desc("_lead"), "label")))
-        .where((F.col("label_rank") <= max(depths) + spare) & (F.col("label_rank") <= by_slot(depths) + spare))
-        .drop("_lead")
+        .withColumn("label_rank", F.dense_rank().over(at_price.orderBy(F.desc("_lead"), "label")))
+        .where((F.col("label_rank") <= max(depths) + spare) & (F.col("label_rank") <= depth + spare))
+        .withColumn("_sure_rivals", F.count_if(F.col("label").isNull()).over(ahead))
+        .where(F.col("_sure_rivals") < depth)
+        .drop("_lead", "_sure_rivals")
     )
 
 

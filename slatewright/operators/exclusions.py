@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slatewright.functions.names import normalize_name, typed_names
 from slatewright.models.salary import MODEL_TYPES, fit_slates
 from slatewright.operators.cleaning import is_available, with_match_key
-from slatewright.operators.skew import join_lookup, top_rows
+from slatewright.operators.skew import join_lookup, join_salted, top_rows
 from slatewright.session import materialize
 
 NAME_KEY = ["slate_id", "normalized_name"]
@@ -60,8 +60,11 @@ def of_requested_slates(players: DataFrame, resolved: DataFrame) -> DataFrame:
 def request_pools(resolved: DataFrame, usable: DataFrame) -> DataFrame:
     """One row per request and usable player of its slate whom it does not name. Namesakes go together."""
     named = with_match_key(of_requested_slates(usable, resolved))
-    pools = join_lookup(named, resolved.select("request_id", "slate_id", "objective"), ["slate_id"])
-    return join_lookup(pools, excluded_names(resolved), ["request_id", *NAME_KEY], "left_anti")
+    # The names ride along with each request, so that the pools, which are far larger, need no shuffle of their own.
+    lists = exclusions(resolved).groupBy("request_id").agg(F.collect_set("normalized_name").alias("excluded"))
+    requests = resolved.select("request_id", "slate_id", "objective").join(lists, "request_id", "left")
+    pools = join_salted(named, requests, ["slate_id"], ["row_ord"], piece_rows=1_000)
+    return pools.where(~F.array_contains("excluded", F.col("normalized_name")).eqNullSafe(True)).drop("excluded")
 
 
 def position_levels(resolved: DataFrame, usable: DataFrame) -> DataFrame:

@@ -36,6 +36,21 @@ def spread(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def join_salted(
+    rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str], piece_rows: int
+) -> DataFrame:
+    """An inner join whose output, or the work on it, is much larger than its input.
+
+    Adaptive execution sees only input sizes and would leave a hot key in one task. So a key's ``rows`` are dealt
+    by their ``identity`` into pieces of about ``piece_rows``, and its ``partners`` are copied to every piece.
+    """
+    n_pieces = F.least(F.ceil(F.count("*") / piece_rows), F.lit(MAX_PIECES))
+    sizes, piece = rows.groupBy(*keys).agg(n_pieces.alias("_pieces")), [*keys, "_piece"]
+    dealt = join_lookup(rows, sizes, keys).withColumn("_piece", F.pmod(F.xxhash64(*identity), "_pieces"))
+    copied = join_lookup(partners, sizes, keys).withColumn("_piece", F.expr("explode(sequence(0L, _pieces - 1))"))
+    return spread(dealt, piece).join(spread(copied, piece).hint("merge"), piece).drop("_piece", "_pieces")
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, rank_as: str | None = None
 ) -> DataFrame:

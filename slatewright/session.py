@@ -21,6 +21,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streams and iterations run the same few hundred generated classes again and again; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line behind every column expression costs several calls to the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

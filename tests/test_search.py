@@ -28,9 +28,11 @@ def totals(lineups) -> list[float]:
     return [rosters.total(lineup, "score") for lineup in lineups]
 
 
-@pytest.mark.parametrize("first_grid", [search.FIRST_GRID_CELLS, 2])
-def test_small_pools_match_enumeration_on_any_grid(first_grid, monkeypatch):
-    monkeypatch.setattr(search, "FIRST_GRID_CELLS", first_grid)
+@pytest.mark.parametrize("impatient", [False, True])
+def test_small_pools_match_enumeration_however_often_the_bound_is_tightened(impatient, monkeypatch):
+    if impatient:
+        for name, value in {"FIRST_GRID_CELLS": 10, "FIRST_EFFORT": 25_000, "MAX_TABLE_CELLS": 20_000}.items():
+            monkeypatch.setattr(search, name, value)
     for seed in range(80):
         pool = random_pool(seed)
         legal = list(rosters.all_lineups(pool))
@@ -66,6 +68,12 @@ def test_a_linear_score_ends_when_the_cap_cannot_be_met_exactly():
     assert [rosters.total(lineup, "salary") for lineup in solve(pool)] == [49_933.5] * 3
 
 
+@pytest.mark.parametrize("bend", [-3e-8, 1e-8])
+def test_a_nearly_linear_score_over_odd_salaries_is_still_optimal(bend):
+    pool = large_pool(lambda draw: draw.integers(2_500, 9_500), lambda paid, _: paid * 0.003 + bend * paid**2)[::4]
+    assert totals(solve(pool)) == pytest.approx(rosters.best_totals(pool), abs=1e-9)
+
+
 @pytest.mark.parametrize(("teamless", "n_lineups"), [({0, 50, 339}, 3), ({0, 1, 339}, 0)])
 def test_two_teams_need_three_outsiders(teamless, n_lineups):
     pool = large_pool(
