@@ -86,9 +86,10 @@ def standings(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC)
     best = best_lineups(as_candidates(contested, rules=rules), rules=rules, count=1)
     slates = legal.groupBy("slate_id").agg(F.count("*").alias("n_ranked"))
     slates = slates.join(best.select("slate_id", F.col("total_points").alias("best_points")), "slate_id")
-    ranked = with_rank(legal, ["slate_id"], "total_points", "slate_rank", fineness=128)
+    ranked = with_rank(legal, ["slate_id"], "total_points", "slate_rank")
     return join_lookup(ranked, slates, ["slate_id"]).select(
-        *ranked.columns,
+        *legal.columns,
+        "slate_rank",
         "n_ranked",
         "best_points",
         F.greatest(F.round(F.col("best_points") - F.col("total_points"), 6), F.lit(0.0)).alias("shortfall"),

@@ -51,4 +51,4 @@ class LongGroups(Groups):
         return join_lookup(levels, totals, self.keys)
 
     def with_cheaper(self, levels: DataFrame, **aggregates: tuple[str, str]) -> DataFrame:
-        return with_running(materialize(levels), self.keys, "salary", aggregates, magnitude_band("salary", 4_096))
+        return with_running(materialize(levels), self.keys, "salary", aggregates, magnitude_band("salary"))

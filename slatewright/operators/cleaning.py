@@ -5,12 +5,12 @@ A row is *available* unless its game is in progress, and *usable* if its salary
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.names import normalize_name
 from slatewright.functions.numbers import array_sum, is_number, without_commas
-from slatewright.operators.skew import join_lookup, top_rows, with_rank
+from slatewright.operators.skew import join_lookup, split_by_size, top_rows, with_rank
 from slatewright.rules import CLASSIC, RosterRules, by_slot
 from slatewright.sources.tables import require_columns
 
@@ -52,9 +52,11 @@ def with_match_key(players: DataFrame) -> DataFrame:
 def with_namesakes(players: DataFrame) -> DataFrame:
     """Add ``normalized_name`` and ``n_namesakes``, the slate's rows that share it (0 without a name)."""
     keys = ["slate_id", "normalized_name"]
-    named = with_match_key(players)
-    counts = named.groupBy(keys).agg(F.count("*").alias("n_namesakes"))
-    return join_lookup(named, counts, keys, "left").fillna({"n_namesakes": 0})
+    ordinary, large = map(with_match_key, split_by_size(players, "slate_id"))
+    counts = large.groupBy(keys).agg(F.count("*").alias("n_namesakes"))
+    return ordinary.withColumn("n_namesakes", F.count("normalized_name").over(Window.partitionBy(keys))).unionByName(
+        join_lookup(large, counts, keys, "left").fillna({"n_namesakes": 0})
+    )
 
 
 def readiness(players: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame:
@@ -110,4 +112,4 @@ def eligible_slots(usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame
     candidates = usable.where(position.isin(rules.positions)).select(
         "slate_id", "row_ord", F.explode(slots).alias("slot"), "position", "salary", "avg_points"
     )
-    return with_rank(candidates, ["slate_id", "slot"], "avg_points", "slot_rank", fineness=8)
+    return with_rank(candidates, ["slate_id", "slot"], "avg_points", "slot_rank")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slatewright.functions.names import normalize_name, typed_names
 from slatewright.models.salary import MODEL_TYPES, fit_slates
 from slatewright.operators.cleaning import is_available, with_match_key
-from slatewright.operators.skew import join_lookup, join_salted, top_rows
+from slatewright.operators.skew import join_lookup, join_salted, spread, top_rows
 from slatewright.session import materialize
 
 NAME_KEY = ["slate_id", "normalized_name"]
@@ -155,7 +155,7 @@ def suggest_names(resolved: DataFrame, players: DataFrame) -> DataFrame:
     listed = listed_names(of_requested_slates(resolved, typed), players).where(F.col("normalized_name") != "")
     pairs = join_lookup(
         _quarter_keys(listed, edits=0).withColumnRenamed("normalized_name", "suggestion"),
-        _quarter_keys(typed, edits=2).distinct(),
+        _quarter_keys(spread(typed, NAME_KEY), edits=2).distinct(),
         ["slate_id", "quarters"],
     )
     nearest = (

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 # A key with more rows than this is cut into pieces instead of being handled by one task.
 LARGE_GROUP_ROWS = 10_000
 MAX_PIECES = 4_096
-# Only the largest keys are cut, which bounds the broadcast; any other holds under 1/MAX_CUT_KEYS of the rows.
-MAX_CUT_KEYS = 50_000
+# Only this many keys are treated as large, which bounds their broadcast. Any further one takes the ordinary path,
+# with the same result, and holds under 1/MAX_LARGE_KEYS of the rows.
+MAX_LARGE_KEYS = 50_000
 
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -36,6 +37,24 @@ def spread(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits to keep the cores busy; a large one is left as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if scanned.rdd.getNumPartitions() < cores / 2 else scanned
+
+
+def large_keys(rows: DataFrame, key: str, *figures: Column, above: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """The keys with over ``above`` rows, with that number ``_n`` and other ``figures``; few enough to broadcast."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_n"), *figures)
+    return sizes.where(F.col("_n") > above).orderBy(F.desc("_n"), key).limit(MAX_LARGE_KEYS)
+
+
+def split_by_size(rows: DataFrame, key: str, above: int = LARGE_GROUP_ROWS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, for which a plain window is cheapest, and those of the ``large_keys``."""
+    large = F.broadcast(large_keys(rows, key, above=above))
+    return rows.join(large, key, "left_anti"), rows.join(large, key, "left_semi")
+
+
 def join_salted(
     rows: DataFrame, partners: DataFrame, keys: Sequence[str], identity: Sequence[str], piece_rows: int
 ) -> DataFrame:
@@ -93,19 +112,25 @@ def with_running(
     return accumulate(rows, [*keys, "_band"], f"_opening DESC, {order}").where("NOT _opening").drop("_band", "_opening")
 
 
-def with_rank(rows: DataFrame, keys: Sequence[str], value: str, rank_as: str, fineness: int) -> DataFrame:
-    """Add ``rank_as``: 1 plus the key's rows with a greater value.
+def with_rank(
+    rows: DataFrame, keys: Sequence[str], value: str, rank_as: str, piece_rows: int = LARGE_GROUP_ROWS
+) -> DataFrame:
+    """Add ``rank_as``: 1 plus the rows with the same ``keys`` and a greater value.
 
-    Equal values are counted first, and the counts are accumulated in a ``magnitude_band`` of the given fineness.
+    Where the first key has more than ``piece_rows`` rows, equal values are counted, the counts are accumulated
+    band by band, and the ranks are joined back.
     """
-    counts, band = rows.groupBy(*keys, value).count(), f"-{magnitude_band(value, fineness)}"
+    ordinary, large = split_by_size(rows, keys[0], piece_rows)
+    rank = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(value))).cast("bigint")
+    counts, band = large.groupBy(*keys, value).count(), f"-{magnitude_band(value)}"
     above = with_running(counts, keys, f"{value} DESC", {"above": ("sum", "count")}, band)
-    return join_lookup(rows, above.selectExpr(*keys, value, f"1 + coalesce(above, 0) AS {rank_as}"), [*keys, value])
+    ranks = above.selectExpr(*keys, value, f"1 + coalesce(above, 0) AS {rank_as}")
+    return ordinary.withColumn(rank_as, rank).unionByName(join_lookup(large, ranks, [*keys, value]))
 
 
-def magnitude_band(value: str, fineness: int) -> str:
-    """SQL for a band that suits numbers of any size: its width is about 1/``fineness`` of the value."""
-    return f"floor(signum({value}) * log1p(abs({value})) * {fineness})"
+def magnitude_band(value: str) -> str:
+    """SQL for a band that suits numbers of any size: its width is about a thousandth of the value."""
+    return f"floor(signum({value}) * log1p(abs({value})) * 1000)"
 
 
 def with_previous(
@@ -131,8 +156,7 @@ def with_previous(
 
     rows = rows.withColumn("_value", value)
     place = F.col(cut_on).cast("double")
-    sizes = rows.groupBy(key).agg(F.count("*").alias("_n"), F.min(place).alias("_low"), F.max(place).alias("_high"))
-    large = sizes.where(F.col("_n") > piece_rows).orderBy(F.desc("_n"), key).limit(MAX_CUT_KEYS)
+    large = large_keys(rows, key, F.min(place).alias("_low"), F.max(place).alias("_high"), above=piece_rows)
     if large.isEmpty():
         return rows.withColumn("previous", look_back([key], order)).drop("_value")
 

@@ -6,7 +6,7 @@ import pytest
 
 from slatewright.lineups.saved import broken_rules, validate
 from slatewright.operators import history
-from slatewright.operators.cleaning import readiness, usable_players
+from slatewright.operators.cleaning import readiness, usable_players, with_namesakes
 from slatewright.operators.defense import defense_ranks
 from slatewright.operators.encoding import categories, with_one_hot
 from slatewright.operators.exclusions import resolve, suggest_names, unmatched
@@ -33,6 +33,14 @@ def test_readiness_counts_each_step_and_respects_the_cap(spark):
         readiness(players.drop("name", "avg_points_raw"))
 
 
+def test_namesakes_are_counted_in_ordinary_and_in_large_slates(spark):
+    names = "array('Zoë', 'ZOE 2', NULL)[id % 3] AS name"
+    players = spark.range(12_006).selectExpr("if(id < 6, 1, 2) AS slate_id", "id AS row_ord", names)
+    counts = with_namesakes(players).groupBy("slate_id", "normalized_name", "n_namesakes").count()
+    expected = {(1, "zoe", 4, 4), (1, None, 0, 2), (2, "zoe", 8_000, 8_000), (2, None, 0, 4_000)}
+    assert set(map(tuple, counts.collect())) == expected
+
+
 def test_only_available_players_can_be_matched(spark):
     requests = [request(1, exclude="Live Larson,bad salary,Archer, Abe,ERS,88,88"), request(2, 9, exclude="Nobody")]
     misses = unmatched(resolve(frame(spark, "lineup_requests", requests)), frame(spark, "slate_players", slate()))
