@@ -8,7 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewright.functions.display import members_text, points_text, salary_text
+from slatewright.functions.display import lineup_texts
 from slatewright.lineups.selection import as_candidates, best_lineups
 from slatewright.operators.skew import join_lookup, with_rank
 from slatewright.operators.valuation import distinct_estimate
@@ -69,12 +69,7 @@ def as_text(saved: DataFrame, usable: DataFrame) -> DataFrame:
     """The players, points and salary of every lineup that has a member, as display text."""
     records = F.sort_array(F.collect_list(F.struct("row_ord", "name", "position", "salary", "avg_points")))
     lineups = members(saved, usable).groupBy("lineup_id").agg(records.alias("members"))
-    return lineups.select(
-        "lineup_id",
-        members_text(F.col("members")).alias("members_text"),
-        points_text(F.col("members.avg_points")).alias("points_text"),
-        salary_text(F.col("members.salary")).alias("salary_text"),
-    )
+    return lineups.select("lineup_id", *lineup_texts(F.col("members"), points="avg_points"))
 
 
 def standings(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame:

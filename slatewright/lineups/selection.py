@@ -199,8 +199,8 @@ def _choose(pools: DataFrame, search: Callable[..., list[list[int]]], *extra_fie
     """Run ``search`` on each pool's ``candidates`` and turn the indexes that it returns into lineups."""
 
     def search_batch(*fields: pa.Array) -> pa.Array:
-        pools = zip(*([pool.values.to_numpy(zero_copy_only=False) for pool in field] for field in fields))
-        return pa.array([search(*pool) for pool in pools], pa.list_(pa.list_(pa.int32())))
+        found = [search(*(field.values.to_numpy(zero_copy_only=False) for field in pool)) for pool in zip(*fields)]
+        return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     fields = [F.col(f"candidates.{name}") for name in ("slot", "salary", "score", *extra_fields)]
     # The marker only stops Catalyst from copying the search into filters on its result.

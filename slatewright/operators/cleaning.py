@@ -15,10 +15,12 @@ from slatewright.rules import CLASSIC, RosterRules, by_slot
 from slatewright.sources.tables import require_columns
 
 REQUIRED_COLUMNS = ["slate_id", "row_ord", "name", "salary_raw", "avg_points_raw", "game_info"]
+# What the site writes into the game text once a game has started.
+STARTED_MARK = "In Progress"
 
 
 def is_available() -> Column:
-    return F.col("game_info").isNull() | ~F.col("game_info").contains("In Progress")
+    return F.col("game_info").isNull() | ~F.col("game_info").contains(STARTED_MARK)
 
 
 def has_salary() -> Column:

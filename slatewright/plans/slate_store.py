@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.models.curves import fit_lines
@@ -17,9 +17,8 @@ from slatewright.sources.downloads import FIT_HEADERS, current_files, missing_he
 from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS
 
-# After this many updates, the current rows are rewritten on their own, so that reads skip the replaced ones.
-MAX_EDITIONS = 32
-
+_LIST_SCHEMA = f"edition string, file_id bigint, {SCHEMAS['slate_players']}, other_fields string"
+_SERIES_SCHEMA = f"edition string, {SERIES_SCHEMA}"
 _INDEX_SCHEMA = (
     "slate_id bigint, edition string, file_id bigint, fetched_at timestamp, status string, "
     "n_available bigint, n_usable bigint, slope double, intercept double"
@@ -35,24 +34,23 @@ class SlateStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, list_format: str = "parquet"):
-        list_schema = f"edition string, file_id bigint, {SCHEMAS['slate_players']}, other_fields string"
         self.spark = spark
         self.index = StoredTable(spark, f"{path}/slates", _INDEX_SCHEMA, key=("slate_id",))
         self.rejected = StoredTable(
             spark, f"{path}/rejected_files", "file_id bigint, slate_id bigint, status string", key=("file_id",)
         )
-        self._lists = StoredTable(spark, f"{path}/player_lists", list_schema, list_format)
+        self._lists = StoredTable(spark, f"{path}/player_lists", _LIST_SCHEMA, list_format, current=self._indexed)
         self._series = StoredTable(
-            spark, f"{path}/series", f"edition string, {SERIES_SCHEMA}", "json", partition_by="model_type"
+            spark, f"{path}/series", _SERIES_SCHEMA, "json", partition_by="model_type", current=self._indexed
         )
 
     def players(self) -> DataFrame:
         """Every slate's current rows, with the ``file_id`` that they came from."""
-        return self._current(self._lists).drop("edition")
+        return self._lists.read().drop("edition")
 
     def series(self) -> DataFrame:
         """The series documents of the slates whose current list has been fitted."""
-        return self._current(self._series).drop("edition")
+        return self._series.read().drop("edition")
 
     def seed(self, slate_players: DataFrame) -> None:
         """Start an empty store as a copy of existing lists, which any download will replace."""
@@ -69,41 +67,39 @@ class SlateStore:
         With ``fit``, the replaced slates get their four series, and their line in the index.
         """
         edition = F.lit(_new_edition())
-        age = F.struct("fetched_at", "file_id")
-        held = self.index.read().where(F.col("file_id").isNotNull()).select("slate_id", age.alias("held"))
-        newest = current_files(parsed.drop("records")).join(held, "slate_id", "left")
-        changed = materialize(newest.where(F.col("held").isNull() | (age > F.col("held"))))
+        changed = materialize(self._newer_files(parsed.drop("records")))
         records = materialize(whole_records(parsed.join(changed.select("file_id"), "file_id", "left_semi")))
-
         counts = records.groupBy("file_id").agg(
             F.count_if(is_available()).alias("n_available"), F.count_if(is_usable()).alias("n_usable")
         )
         entries = changed.join(counts, "file_id", "left").fillna({"n_available": 0, "n_usable": 0})
-
-        def write_series() -> DataFrame:
-            complete = changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0).select("file_id")
-            usable = materialize(usable_players(join_lookup(records, complete, ["file_id"], "left_semi")))
-            self._series.append(series_documents(usable, fit_slates(usable)).withColumn("edition", edition))
-            return entries.join(fit_lines(usable, ["slate_id"]), "slate_id", "left")
-
-        described, _, _ = side_by_side(
-            self.spark,
-            write_series if fit else lambda: entries,
+        writes = [
             lambda: self._lists.append(records.withColumn("edition", edition)),
             lambda: self.rejected.append(parsed.where(F.col("status") != "readable")),
-        )
-        self._point_to(described.withColumn("edition", edition))
+        ]
+        if fit:
+            complete = changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0).select("file_id")
+            rows = materialize(usable_players(join_lookup(records, complete, ["file_id"], "left_semi")))
+            entries = entries.join(fit_lines(rows, ["slate_id"]), "slate_id", "left")
+            writes.append(lambda: self._add_series(rows, edition))
+        side_by_side(self.spark, *writes)
+        self._point_to(entries.withColumn("edition", edition))
+
+    def _newer_files(self, files: DataFrame) -> DataFrame:
+        age = F.struct("fetched_at", "file_id")
+        held = self.index.read(among=files.select("slate_id")).where(F.col("file_id").isNotNull())
+        newest = current_files(files).join(held.select("slate_id", age.alias("held")), "slate_id", "left")
+        return newest.where(F.col("held").isNull() | (age > F.col("held")))
+
+    def _add_series(self, usable: DataFrame, edition: Column) -> None:
+        self._series.append(series_documents(usable, fit_slates(usable)).withColumn("edition", edition))
 
     def _point_to(self, entries: DataFrame) -> None:
         self.index.append(entries.to(self.index.fields))
-        for table in (self._lists, self._series):
-            if len(table.folders()) >= MAX_EDITIONS:
-                table.replace(self._current(table))
 
-    def _current(self, table: StoredTable) -> DataFrame:
+    def _indexed(self, rows: DataFrame) -> DataFrame:
         keys = ["slate_id", "edition"]
-        editions = self.index.read().select(keys)
-        return join_lookup(table.read(), editions, keys, "left_semi")
+        return join_lookup(rows, self.index.read().select(keys), keys, "left_semi")
 
 
 def _new_edition() -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatewright.functions.display import lineup_texts
+from slatewright.lineups.documents import with_records
 from slatewright.lineups.requests import RequestPools
 from slatewright.models.salary import EXACT_MODELS
 from slatewright.operators import exclusions
@@ -105,6 +107,13 @@ def exclusion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return _pools(spark, data_dir).exclusion_costs()
 
 
+def format_request_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's three best lineups as display text: their players, objective total and salary."""
+    usable = clean_players(spark, data_dir)
+    lineups = with_records(_pools(spark, data_dir).lineups(), usable, ["request_id"])
+    return lineups.select("request_id", "lineup_rank", *lineup_texts(F.col("lineup"), points="objective_points"))
+
+
 def optimal_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's three best lineups under its own objective and exclusions, read back from its answer."""
     return answer_requests(spark, data_dir, scratch_dir(spark, "answers"))

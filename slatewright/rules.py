@@ -78,4 +78,4 @@ CLASSIC = RosterRules()
 
 def by_slot(values: Sequence[int]) -> Column:
     """The element of ``values`` that belongs to the code in a row's ``slot`` column."""
-    return F.lit(list(values))[F.col("slot")]
+    return F.expr(f"array({', '.join(map(str, values))})[slot]")

@@ -20,6 +20,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location)) if files.exists(location) else []
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    files, location = _locate(spark, folder)
+    return files.getContentSummary(location).getLength()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
     files, location = _locate(spark, path)

@@ -12,6 +12,7 @@ from slatewright.sources.downloads import succeeded
 CONTEST_TYPE_ID = 21
 PLAYER_LIST_URL = "https://play.lobby.example/players.csv"
 
+# What stands directly before a slate's id in a page's scripts.
 _ID_LEAD = 'draftGroupId":'
 
 

@@ -22,11 +22,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slatewright.operators.skew import top_rows
-from slatewright.sources.folders import create_marker, list_names
+from slatewright.operators.skew import join_lookup, top_rows
+from slatewright.sources.folders import create_marker, list_names, size_in_bytes
 
-# A table that has grown to this many folders is rewritten as one, to keep reads cheap.
-MAX_LIVE_FOLDERS = 64
+# Every so many appends, a table is rewritten as one folder if they have added this share to it. That keeps
+# reads cheap, and the cost of rewriting in proportion to what was appended.
+COMPACT_EVERY = 32
+COMPACT_GROWTH = 0.25
 
 _CSV = {
     "header": "true",
@@ -42,7 +44,11 @@ _READ_OPTIONS = {"parquet": {}, "json": {}, "csv": _CSV | {"multiLine": "true",
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in ``path``. With a ``key``, an appended row takes the place of the earlier one with that key."""
+    """A table in ``path``.
+
+    With a ``key``, an appended row takes the place of the earlier one with that key. ``current`` picks the rows
+    that still count, where something outside the table decides that.
+    """
 
     spark: SparkSession
     path: str
@@ -50,6 +56,7 @@ class StoredTable:
     file_format: str = "parquet"
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    current: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def fields(self) -> StructType:
@@ -76,9 +83,11 @@ class StoredTable:
         """Add ``rows``. A streaming ``batch_id`` that has been added before is skipped."""
         if batch_id is not None and self.has_batch(batch_id):
             return
+        if (folders := self.folders()) and len(folders) % COMPACT_EVERY == 0:
+            first, *added = (size_in_bytes(self.spark, folder) for folder in folders)
+            if sum(added) >= COMPACT_GROWTH * first:
+                self.replace(self.read())
         self._write(rows, "more" if batch_id is None else f"batch{batch_id}")
-        if len(self.folders()) >= MAX_LIVE_FOLDERS:
-            self.replace(self.read())
 
     def folders(self) -> list[str]:
         """The folders that make up the table now, oldest first."""
@@ -86,15 +95,20 @@ class StoredTable:
         start = max((place for place, name in enumerate(names) if name.endswith("-all")), default=0)
         return [f"{self.path}/{name}" for name in names[start:]]
 
-    def read(self) -> DataFrame:
-        """The table as of this call; empty before the first write."""
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The table as of this call; empty before the first write.
+
+        With ``among``, only rows that match one of its rows are resolved. Its columns must never change within a key.
+        """
         folders = self.folders()
         if not folders:
             return self._empty()
         rows = self._read_partitions(folders) if self.partition_by else self._load(self._reader(), folders)
+        if among is not None:
+            rows = join_lookup(rows, among.distinct(), among.columns, "left_semi")
         if self.key and len(folders) > 1:
             rows = top_rows(rows, self.key, [F.desc("_version")], 1)
-        return rows.drop("_version")
+        return (self.current(rows) if self.current else rows).drop("_version")
 
     def _read_partitions(self, folders: list[str]) -> DataFrame:
         parts, replaced = [], set()
@@ -107,8 +121,8 @@ class StoredTable:
         return reduce(DataFrame.unionByName, parts) if parts else self._empty()
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        version = F.regexp_extract("_metadata.file_path", r".*/v(\d{8})-", 1)
-        return reader.load(paths).select(*self.fields.names, version.alias("_version"))
+        within_table = F.substring_index("_metadata.file_path", "/", -3 if self.partition_by else -2)
+        return reader.load(paths).select(*self.fields.names, F.substring_index(within_table, "-", 1).alias("_version"))
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format(self.file_format).schema(self.fields)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from slatewright.operators.history import current_results, latest_form
 from slatewright.operators.plays import PLAY_KEY
-from slatewright.operators.skew import join_lookup
 from slatewright.sources.stored import StoredTable
 from slatewright.streaming.job import StreamingJob
 
@@ -40,8 +39,7 @@ class PlayerForm(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._ledger.append(batch, batch_id)
-        touched = join_lookup(self._ledger.read(), batch.select("player_id").distinct(), ["player_id"], "left_semi")
-        results = current_results(touched)
+        results = current_results(self._ledger.read(among=batch.select("player_id")))
         counts = results.groupBy("player_id").agg(F.count("points").alias("n_scored"))
         self._form.append(counts.join(latest_form(results), "player_id", "left"), batch_id)
 

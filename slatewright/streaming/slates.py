@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewright.functions.times import DAY, HOUR, SECOND
-from slatewright.operators.skew import join_lookup, with_running
+from slatewright.operators.skew import with_running
 from slatewright.plans.slate_store import SlateStore
 from slatewright.session import materialize
 from slatewright.sources.downloads import distinct_files, parse_files, succeeded
@@ -58,8 +58,9 @@ class ContestLinks(StreamingJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._events.append(batch, batch_id)
-        touched = join_lookup(self._events.read(), batch.select("slate_id").distinct(), ["slate_id"], "left_semi")
-        self._links.append(pair_links(touched.distinct()).subtract(self._links.read()), batch_id)
+        touched = batch.select("slate_id")
+        paired = pair_links(self._events.read(among=touched).distinct())
+        self._links.append(paired.subtract(self._links.read(among=touched)), batch_id)
 
     def result(self) -> DataFrame:
         return self._links.read()

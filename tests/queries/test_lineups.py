@@ -1,5 +1,6 @@
 """Lineups on whole tables: every one is legal, truly totalled and as good as an independent method finds."""
 
+import re
 from collections import Counter
 from functools import cache
 from statistics import fmean
@@ -94,6 +95,15 @@ def test_score_request_pools(result, requests, scored):
         assert scores == pytest.approx(expected, abs=1e-9)
 
 
+def test_format_request_lineups(result):
+    shown = {(row["request_id"], row["lineup_rank"]): row for row in result("format_request_lineups")}
+    totals = {(row["request_id"], row["lineup_rank"]): row["total_points"] for row in result("optimal_lineups")}
+    assert {key: float(row["points_text"]) for key, row in shown.items()} == pytest.approx(totals, abs=0.00501)
+    for row in shown.values():
+        assert dict(Counter(re.findall(r" \((QB|RB|WR|TE|DST)\)(?:, |$)", row["members_text"]))) in rosters.MIXES
+        assert float(row["salary_text"].removeprefix("$")) <= rosters.CAP
+
+
 def test_near_optimal_lineups(result, requests, scored, optimum):
     found = grouped(result("near_optimal_lineups"), "request_id")
     for request_id, request in requests.items():

@@ -133,7 +133,7 @@ def pairs(spark):
 
 
 def test_a_keyed_table_keeps_the_latest_row_and_skips_a_repeated_batch(spark, tmp_path, pairs, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_LIVE_FOLDERS", 3)
+    monkeypatch.setattr(stored, "COMPACT_EVERY", 3)
     table = StoredTable(spark, str(tmp_path), "key int, value string", key=("key",))
     assert tuples(table.read()) == []
     for batch_id, rows in enumerate([[(1, "a"), (2, "b")], [(2, None)], [(3, "c")], [(1, "d")]]):
