@@ -64,10 +64,16 @@ def join_salted(
     by their ``identity`` into pieces of about ``piece_rows``, and its ``partners`` are copied to every piece.
     """
     n_pieces = F.least(F.ceil(F.count("*") / piece_rows), F.lit(MAX_PIECES))
-    sizes, piece = rows.groupBy(*keys).agg(n_pieces.alias("_pieces")), [*keys, "_piece"]
-    dealt = join_lookup(rows, sizes, keys).withColumn("_piece", F.pmod(F.xxhash64(*identity), "_pieces"))
-    copied = join_lookup(partners, sizes, keys).withColumn("_piece", F.expr("explode(sequence(0L, _pieces - 1))"))
-    return spread(dealt, piece).join(spread(copied, piece).hint("merge"), piece).drop("_piece", "_pieces")
+    sizes = rows.groupBy(*keys).agg(n_pieces.alias("_pieces"))
+
+    def in_pieces(side: DataFrame, number: Column) -> DataFrame:
+        # One column for key and number: if Catalyst folded a constant key out of the join, it would shuffle again.
+        numbered = join_lookup(side, sizes, keys).withColumn("_piece", number).drop("_pieces")
+        return spread(numbered.withColumn("_piece", F.struct(*keys, "_piece")), ["_piece"])
+
+    dealt = in_pieces(rows, F.pmod(F.xxhash64(*identity), "_pieces"))
+    copied = in_pieces(partners, F.expr("explode(sequence(0L, _pieces - 1))"))
+    return dealt.join(copied.drop(*keys).hint("merge"), "_piece").drop("_piece")
 
 
 def top_rows(
