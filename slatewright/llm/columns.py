@@ -44,6 +44,12 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def document_key(id_column: str, text_column: str) -> Column:
+    """Identifies and orders documents: by ``id``, null last, and different texts under one id by a hash."""
+    doc_id = F.col(id_column)
+    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text_column).alias("version"))
+
+
 def text_or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

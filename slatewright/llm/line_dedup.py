@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.llm.columns import bind, with_looked_up
+from slatewright.llm.columns import bind, document_key, with_looked_up
 from slatewright.llm.spans import covered_length, gaps_between, merge_spans, span
 from slatewright.operators.skew import join_lookup
 from slatewright.session import materialize
@@ -26,8 +26,7 @@ def remove_repeated_lines(
     """
     if window < 1:
         raise ValueError("A window has at least one line.")
-    doc_id, text = F.col(id_column), F.col(text_column)
-    document = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), F.xxhash64(text).alias("version"))
+    document, text = document_key(id_column, text_column), F.col(text_column)
     windows = materialize(documents.select(document.alias("key"), F.inline(_windows(text, window))))
 
     # Counting and joining back, unlike ranking, aggregates before the shuffle and lets Spark split a common window.

@@ -1,10 +1,17 @@
-"""Bounded, repeatable samples on which classifiers are fitted."""
+"""What the classifiers share: bounded, repeatable samples to be fitted on, and the columns that they add."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatewright.llm.batches import map_slices
+from slatewright.llm.columns import with_derived
+
 _DRAWS = 1 << 62
 
 
@@ -38,3 +45,11 @@ def sample_texts(
     """
     texts = documents.select(F.col(id_column), F.col(text_column).alias("text"))
     return texts.join(F.broadcast(bounded_sample(wanted, limit)), id_column)
+
+
+def with_scores(
+    documents: DataFrame, predict: Callable[[pa.Array], np.ndarray], threshold: float, text_column: str
+) -> DataFrame:
+    """Add the ``score`` that ``predict`` gives each text, and ``predicted``: 1 from ``threshold`` on, else 0."""
+    scores = map_slices(F.col(text_column), lambda texts: pa.array(predict(texts)), "double")
+    return with_derived(documents, scores, lambda score: {"score": score, "predicted": (score >= threshold).cast("int")})

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from slatewright.llm.columns import lower_ascii, text_or_empty, with_looked_up
 from slatewright.operators.skew import join_lookup
-from slatewright.session import materialize
 
 # Lists of up to this many characters are broadcast; longer ones are joined by a shuffle, with the same result.
 MAX_BROADCAST_CHARACTERS = 16_000_000
