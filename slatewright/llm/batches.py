@@ -69,6 +69,10 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_lists(sequences: list[np.ndarray]) -> pa.ListArray:
+    return to_lists(np.concatenate(sequences), offsets_of([len(values) for values in sequences]))
+
+
 def group_into_lists(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """``count`` lists of the ``values``, whose ``owners`` are in order."""
     return to_lists(values, np.searchsorted(owners, np.arange(count + 1)))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.llm.batches import from_lists, map_slices, offsets_of, sorted_distinct, to_lists, to_structs
+from slatewright.llm.batches import as_lists, from_lists, map_slices, sorted_distinct, to_structs
 from slatewright.llm.columns import document_key, unused_name
 from slatewright.llm.components import connected_components
 from slatewright.llm.words import WHITE_SPACE, Words
@@ -116,12 +116,8 @@ def _token_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     return map(sorted_distinct, np.split(hashes.view(np.int64), np.searchsorted(firsts, words.offsets[1:-1])))
 
 
-def _as_lists(sets: list[np.ndarray]) -> pa.Array:
-    return to_lists(np.concatenate(sets), offsets_of([len(tokens) for tokens in sets]))
-
-
 def _all_tokens(width: int, texts: pa.Array) -> pa.Array:
-    return _as_lists(list(_token_sets(texts, width)))
+    return as_lists(list(_token_sets(texts, width)))
 
 
 _OUTLINE = "fingerprint binary, size long, lead array<long>"
@@ -136,7 +132,7 @@ def _outlines(width: int, share: Fraction, texts: pa.Array) -> pa.Array:
     return to_structs(
         fingerprint=pa.array([blake2b(tokens, digest_size=16).digest() for tokens in sets]),
         size=sizes,
-        lead=_as_lists([tokens[:count] for tokens, count in zip(sets, lead_sizes)]),
+        lead=as_lists([tokens[:count] for tokens, count in zip(sets, lead_sizes)]),
     )
 
 

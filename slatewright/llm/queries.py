@@ -11,7 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewright.llm import decontamination, jaccard, line_dedup, pii, quality, secret_scan, url_filter, vector_search
+from slatewright.llm import (
+    decontamination,
+    jaccard,
+    line_dedup,
+    pii,
+    quality,
+    secret_scan,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 from slatewright.llm.sentence_pieces import PieceModel, encode_and_decode
 from slatewright.llm.tables import read_table
 from slatewright.llm.training import is_held_out
@@ -42,6 +52,12 @@ def piece_model(folder: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(folder, PIECE_MODEL_FILE))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the folder's toxic labels and texts that are not held out."""
+    documents, labels = (_for_training(read_table(spark, data_dir, table)) for table in ("documents", "labels"))
+    return toxicity.fit_from_labels(documents, labels)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that occurred before, and the lines that it lost."""
     cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
@@ -105,6 +121,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(read_table(spark, data_dir, "documents"), width=4, threshold=0.85)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity under ``toxicity_model``."""
+    documents = read_table(spark, data_dir, "documents")
+    return _score_report(toxicity.score_toxicity(documents, toxicity_model(spark, data_dir)))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth embedding with all the others."""
     vectors = vector_search.to_integer_vectors(read_table(spark, data_dir, "embeddings"))

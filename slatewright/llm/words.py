@@ -46,16 +46,18 @@ class Words:
         """The bytes of the words at ``positions``."""
         return self._words_and_gaps.take(2 * positions)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A hash of each word, or of its first ``max_bytes``."""
-        lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
+    def hashes(self) -> np.ndarray:
+        return self.hash_bytes(self.starts, self.lengths)
+
+    def hash_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """A hash of each range of bytes, taken eight bytes at a time."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        hashes = mix(eight_bytes_at[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
+        hashes = mix(eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
         long = np.flatnonzero(lengths > 8)
         more = (lengths[long] - 1) // 8
-        word, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
-        parts = eight_bytes_at[self.starts[word] + skipped] & _LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
+        owner, skipped = np.repeat(long, more), 8 * ranges(np.ones_like(more), more)
+        parts = eight_bytes_at[starts[owner] + skipped] & _LOW_BYTES[np.minimum(lengths[owner] - skipped, 8)]
         hashes[long] += np.add.reduceat(mix(mix(parts) + skipped.astype(np.uint64)), offsets_of(more)[:-1])
         return mix(hashes)
 
