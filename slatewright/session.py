@@ -37,6 +37,19 @@ def build_session(app_name: str = "slatewright", settings: dict[str, str] | None
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Inside the block, apply those of ``settings`` that the session has not been given a value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
