@@ -12,6 +12,11 @@ _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 # Nearly all values look like this and are finite for certain, which spares them a trial cast.
 _EVERYDAY_NUMBER = r"\A\d{1,15}+(?:\.\d*+)?+\z"
 
+# Sums that have to be exact are taken in decimals with this many places, but for the terms from HUGE on.
+EXACT_PLACES = 20
+HUGE = 1e15
+_EXACT = f"decimal(37,{EXACT_PLACES})"
+
 
 def is_finite(value: Column) -> Column:
     return F.abs(value) < math.inf
@@ -51,6 +56,39 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def to_decimal(value: Column) -> Column:
+    """A double as the decimal number that it is written as; null beyond 17 whole digits."""
+    return value.try_cast(_EXACT)
+
+
+def decimal_sum(values: Column) -> Column:
+    """The exact sum of an array of doubles as they are written, whatever their order; null beyond 17 whole digits."""
+    ordinary = F.filter(values, lambda value: F.abs(value) < HUGE)
+    start = to_decimal(_huge_sum(values))
+    return F.aggregate(ordinary, start, lambda total, value: to_decimal(total + to_decimal(value)))
+
+
+def exact_sum(values: Column) -> Column:
+    """The double nearest to the ``decimal_sum``, also where that is too large for a decimal."""
+    return F.coalesce(decimal_sum(values).cast("double"), _huge_sum(values))
+
+
+def _huge_sum(values: Column) -> Column:
+    """The sum of the terms from ``HUGE`` on by doubly compensated summation (Priest, 1992), exact where they cancel."""
+
+    def add(state: Column, term: Column) -> Column:
+        corrected = state["error"] + term
+        total = corrected + state["total"]
+        lost = (term - (corrected - state["error"])) + (corrected - (total - state["total"]))
+        return F.struct((total + lost).alias("total"), (lost - (total + lost - total)).alias("error"))
+
+    huge = F.filter(values, lambda value: F.abs(value) >= HUGE)
+    largest_first = F.array_sort(huge, lambda one, other: F.signum(F.abs(other) - F.abs(one)).cast("int"))
+    nothing = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("error"))
+    # Dividing by a power of two is exact, and keeps the sums on the way finite.
+    return F.aggregate(largest_first, nothing, lambda state, term: add(state, term / 1024))["total"] * 1024
+
+
 def array_mean(values: Column) -> Column:
     """The mean of an array of numbers, null for an empty one."""
     return F.try_divide(array_sum(values), F.array_size(values))

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.display import lineup_texts
+from slatewright.functions.numbers import exact_sum
 from slatewright.lineups.selection import as_candidates, best_lineups
 from slatewright.operators.skew import join_lookup, with_rank
 from slatewright.operators.valuation import distinct_estimate
@@ -40,7 +41,8 @@ def validate(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC)
         .groupBy("lineup_id")
         .agg(
             n_members.cast("int").alias("n_members"),
-            F.sum("salary").alias("total_salary"),
+            exact_sum(F.collect_list("salary")).alias("total_salary"),
+            rules.within_cap(F.collect_list("salary")).alias("cap_ok"),
             F.sum("avg_points").alias("total_points"),
             reduce(and_, filled, nothing_else).alias("positions_ok"),
         )
@@ -53,7 +55,7 @@ def validate(saved: DataFrame, usable: DataFrame, rules: RosterRules = CLASSIC)
             {
                 "n_listed": n_listed,
                 "size_ok": (n_listed == rules.size) & (F.col("n_members") == rules.size),
-                "cap_ok": rules.within_cap(F.col("total_salary")),
+                "cap_ok": F.coalesce("cap_ok", F.lit(rules.salary_cap >= 0)),
             }
         )
         .withColumn("legal", reduce(and_, map(F.col, CHECKS.values())))

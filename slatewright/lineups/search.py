@@ -15,6 +15,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from slatewright.lineups.prices import exact_prices, exact_units
+
 # The slot code of every member of a lineup, equal codes side by side.
 Shape = tuple[int, ...]
 
@@ -35,28 +37,28 @@ class Pool:
     """Candidates with a slot code, a salary and a score, to be picked under caps up to ``cap``.
 
     Scores are floats, or Python integers in an object array where comparisons must be exact.
-    Salaries are compared in millionths, as the extra over the cheapest candidate of the same slot.
-    To keep those sums exact, a salary of over a thousand caps is never offset by negative ones.
+    Salaries count as their ``extra`` over the cheapest of their slot, in steps of ``quantum``. Where that has to
+    round, it rounds down and only guides the search: a complete lineup is judged by its exact ``prices``.
     """
 
     def __init__(self, slot, salary, score, shapes: Sequence[Shape], cap: float):
-        reach = 1_000 * max(abs(cap), 1)
-        self.slot, self.salary, self.score, self.shapes = np.where(salary > reach, -1, slot), salary, score, shapes
+        self.slot, self.salary, self.score, self.shapes, self.prices = slot, salary, score, shapes, exact_prices(salary)
         self.exact = score.dtype == object
         self.worst = -4 * len(shapes[0]) * (abs(score).max() + 1) if self.exact else -np.inf
-        self.members = {code: np.flatnonzero(self.slot == code) for code in set(self.slot.tolist())}
-        self.extra = np.rint(salary.clip(-len(shapes[0]) * reach, reach) * 1e6)
-        cheapest = {code: self.extra[members].min() for code, members in self.members.items()}
-        for code, members in self.members.items():
-            self.extra[members] -= cheapest[code]
+        self.members = {code: np.flatnonzero(slot == code) for code in set(slot.tolist())}
+        cheapest = {code: self.prices[members].min() for code, members in self.members.items()}
         self.base_cost = {
             shape: sum(cheapest[code] for code in shape)
             for shape in shapes
             if all(shape.count(code) <= len(self.members.get(code, ())) for code in shape)
         }
+        room = max(exact_units(cap) - min(self.base_cost.values(), default=0), 0)
+        extra = self.prices - np.array([cheapest[code] for code in slot.tolist()], object)
+        self.most_spent = min(room, len(shapes[0]) * max(extra[extra <= room], default=0))
+        self.quantum = 10 ** max(len(str(self.most_spent)) - 15, 0)
+        self.extra = np.where(extra <= room, extra // self.quantum, self.most_spent // self.quantum + 1).astype(float)
         self.span = max(self.budgets(cap).values(), default=0.0)
-        affordable = self.extra[self.extra <= min(self.span, 2.0**62)].astype(np.int64)
-        self.price_step = float(max(np.gcd.reduce(affordable), 1))
+        self.price_step = float(max(np.gcd.reduce(self.extra[self.extra <= self.span].astype(np.int64)), 1))
         self.no_quotas = Quotas(np.zeros((len(score), 0)), 0)
         unit = self._grid_unit(min(FIRST_GRID_CELLS, MAX_TABLE_CELLS / (len(score) + 1)), digits=(1,))
         self.rate = 0.0 if self.exact or unit == self.price_step else self._worth_of_budget(cap)
@@ -64,23 +66,22 @@ class Pool:
 
     def budgets(self, cap: float) -> dict[Shape, float]:
         """What each affordable shape may spend on extras."""
-        dearest = self.extra.max(initial=0.0)
-        left = {shape: round(cap * 1e6) - cost for shape, cost in self.base_cost.items()}
-        return {shape: min(budget, len(shape) * dearest) for shape, budget in left.items() if budget >= 0}
+        left = {shape: min(exact_units(cap) - cost, self.most_spent) for shape, cost in self.base_cost.items()}
+        return {shape: float(budget // self.quantum) for shape, budget in left.items() if budget >= 0}
 
-    def best(self, cap: float, count: int, quotas: Quotas | None = None, gap: float = 0.0) -> list[list[int]]:
-        """The ``count`` best lineups as lists of candidate indexes, best first.
+    def best(self, cap: float, count: int, quotas: Quotas | None = None, gap=0.0, bar=-np.inf) -> list[list[int]]:
+        """The ``count`` best lineups that score above ``bar``, as lists of candidate indexes, best first.
 
         A ``gap`` above zero accepts totals that miss the optimum by up to that share of it.
         """
         groups, limit = quotas = quotas or self.no_quotas
-        search = _Search(self, cap, count, quotas, gap)
+        search = _Search(self, cap, count, quotas, gap, bar)
         bounds, tracked = self.bounds, []
         while not search.run(bounds, effort=bounds[0].size + FIRST_EFFORT):
             kept = self._contenders(cap, search)
             if len(kept) < len(self.score) / 2:
                 core = Pool(self.slot[kept], self.salary[kept], self.score[kept], self.shapes, cap)
-                return [kept[lineup].tolist() for lineup in core.best(cap, count, Quotas(groups[kept], limit), gap)]
+                return [kept[picks].tolist() for picks in core.best(cap, count, Quotas(groups[kept], limit), gap, bar)]
             unit, rates, room = bounds[0].unit, [bound.rate for bound in bounds], MAX_TABLE_CELLS / bounds[0].size
             search.refusals[tracked] = 0
             if search.refusals.any() and room > limit:
@@ -201,11 +202,11 @@ class _Bound:
 class _Search:
     """Depth-first search that extends many partial lineups at a time and keeps the best complete ones."""
 
-    def __init__(self, pool: Pool, cap: float, count: int, quotas: Quotas, gap: float):
-        self.pool, self.count, self.quotas, self.gap = pool, count, quotas, gap
+    def __init__(self, pool: Pool, cap: float, count: int, quotas: Quotas, gap: float, bar: float):
+        self.pool, self.cap, self.count, self.quotas, self.gap = pool, exact_units(cap), count, quotas, gap
         self.budgets = {shape: np.array([left - left % pool.price_step]) for shape, left in pool.budgets(cap).items()}
         self.found: dict[tuple[int, ...], float] = {}
-        self.to_beat = pool.worst // 2 if pool.exact else -np.inf
+        self.to_beat = pool.worst // 2 if pool.exact else bar
         self.refusals = np.zeros(quotas.groups.shape[1])
 
     def run(self, bounds: list[_Bound], effort: float) -> bool:
@@ -253,7 +254,8 @@ class _Search:
             order, width = order[width:], min(4 * width, MAX_BRANCH_CELLS // len(self.pool.score) + 1)
 
     def _record(self, picks, total) -> None:
-        self.found.update(zip(map(tuple, picks[: self.count].tolist()), total.tolist()))
+        legal = (row for row in range(len(picks)) if self.pool.prices[picks[row]].sum() <= self.cap)
+        self.found.update((tuple(picks[row].tolist()), total[row]) for row in itertools.islice(legal, self.count))
         self.found = dict(sorted(self.found.items(), key=lambda item: -item[1])[: self.count])
         if len(self.found) == self.count:
             last = min(self.found.values())

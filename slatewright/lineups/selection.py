@@ -7,16 +7,20 @@ one row per lineup: the keys, ``lineup_rank`` from 1, ``members`` (the candidate
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from fractions import Fraction
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewright.functions.numbers import array_sum
-from slatewright.lineups.search import Pool, Quotas
+from slatewright.functions.numbers import exact_sum
+from slatewright.lineups.goal import Goal, as_pool, choose, member_total, without
+from slatewright.lineups.large import search_large
+from slatewright.lineups.prices import exact_prices
+from slatewright.lineups.search import Quotas
 from slatewright.lineups.shortlist import (
+    Pools,
     best_labels_per_price,
     best_per_price,
     depths_for,
@@ -30,6 +34,7 @@ from slatewright.rules import CLASSIC, RosterRules
 
 LINEUPS_PER_POOL = 3
 SLATE = ("slate_id",)
+_SEARCHED = ["candidates.slot", "candidates.salary", "candidates.score"]
 
 
 def as_candidates(
@@ -49,13 +54,16 @@ def best_lineups(
     candidates: DataFrame, keys: Sequence[str] = SLATE, rules: RosterRules = CLASSIC, count: int = LINEUPS_PER_POOL
 ) -> DataFrame:
     """The ``count`` legal lineups with the greatest summed score; fewer where fewer exist."""
-    return search_pools(gather(shortlist(candidates, keys, depths_for(rules, count)), keys), rules, count)
+    pools = Pools.of(shortlist(candidates, keys, depths_for(rules, count)), keys)
+    return search_pools(pools, Goal(rules.shapes(), rules.salary_cap, count))
 
 
-def search_pools(pools: DataFrame, rules: RosterRules, count: int, gap: float = 0.0) -> DataFrame:
-    """The best lineups of shortlists that are already gathered, at most ``gap`` (a share) below the optimum."""
-    shapes, cap = rules.shapes(), rules.salary_cap
-    return _choose(pools, lambda slot, salary, score: Pool(slot, salary, score, shapes, cap).best(cap, count, gap=gap))
+def search_pools(pools: Pools, goal: Goal) -> DataFrame:
+    """The best lineups of gathered shortlists: an ordinary pool in one task, a large one across the cluster."""
+    lineups = goal.lineups(pools.whole)
+    if pools.parts is None:
+        return lineups
+    return lineups.unionByName(search_large(pools.parts, goal))
 
 
 def team_limited_lineups(
@@ -68,16 +76,12 @@ def team_limited_lineups(
     """The best lineups with at most ``per_team`` members of one ``team``; a null team has no limit."""
     if per_team < 1:
         raise ValueError(f"The limit per team must be at least 1, not {per_team}")
-    shapes, cap, depths = rules.shapes(), rules.salary_cap, depths_for(rules, count)
-    full_teams = (rules.size - 1) // per_team
-
-    def search(slot, salary, score, label):
-        return Pool(slot, salary, score, shapes, cap).best(cap, count, _quotas(label, per_team))
-
+    depths, full_teams = depths_for(rules, count), (rules.size - 1) // per_team
     per_price = best_labels_per_price(candidates.withColumn("label", F.col("team")), keys, depths, full_teams)
     rival = F.coalesce("label", F.col("member_id").cast("string"))
     shortlisted = drop_outclassed(per_price, keys, [depth + full_teams for depth in depths], rival)
-    return _choose(gather(shortlisted, keys), search, "label")
+    goal = Goal(rules.shapes(), rules.salary_cap, count, quota_field="label", quota=per_team)
+    return search_pools(Pools.of(shortlisted, keys), goal)
 
 
 def stacked_lineups(
@@ -98,15 +102,12 @@ def stacked_lineups(
     pair_offset, cap, team = len(rules.slots), rules.salary_cap, [*keys, "team"]
     depths = 2 * depths_for(rules, 1)
     shapes = [
-        (pair_offset + receiver, *_without(_without(shape, passer_slot), receiver))
+        (pair_offset + receiver, *without(without(shape, passer_slot), receiver))
         for shape in rules.shapes()
         for receiver in receiver_slots
         if receiver in shape
     ]
 
-    def search(slot, salary, score, member_id):
-        return Pool(slot, salary, score, shapes, cap).best(cap, 1, _quotas(member_id, 1))
-
     candidates = candidates.select(*team, "member_id", "slot", "salary", "score")
     stackable = candidates.where(F.col("team").isNotNull() & F.col("slot").isin(passer_slot, *receiver_slots))
     leaders = shortlist(stackable, team, [1] * pair_offset)
@@ -117,7 +118,7 @@ def stacked_lineups(
         *keys,
         "member_id",
         (F.col("slot") + pair_offset).alias("slot"),
-        (F.col("salary") + F.col("passer.salary")).alias("salary"),
+        exact_sum(F.array("salary", "passer.salary")).alias("salary"),
         (F.col("score") + F.col("passer.score")).alias("score"),
         F.struct("team", "passer.member_id").alias("stack"),
         F.col("member_id").alias("label"),
@@ -126,7 +127,7 @@ def stacked_lineups(
     singles = best_per_price(candidates.where(F.col("slot") != passer_slot).drop("team"), keys, depths)
     shortlisted = drop_outclassed(pairs.unionByName(singles, allowMissingColumns=True), keys, depths)
     stack = F.array_compact("members.stack")[0]
-    return _choose(gather(shortlisted, keys), search, "member_id").select(
+    return search_pools(Pools.of(shortlisted, keys), Goal(shapes, cap, 1, quota_field="member_id", quota=1)).select(
         *keys,
         stack["team"].alias("stack_team"),
         F.sort_array(F.array_append("member_rows", stack["member_id"])).alias("member_rows"),
@@ -152,14 +153,16 @@ def diverse_lineups(
     shapes, cap, tie_window = rules.shapes(), rules.salary_cap, 4
 
     def search(slot, salary, score, member_id):
-        points = np.rint(np.clip(score, -1e300, 1e300) * 1e6)
+        # Sums of ordinary scores in millionths are exact as floats, which are much quicker to search.
+        is_ordinary = abs(score).max() < 1e8
+        points = np.rint(score * 1e6) if is_ordinary else np.array([round(Fraction(s) * 10**6) for s in score], object)
         merit = _total_order(points, salary, member_id)
-        pool, lineups, earlier = Pool(slot, salary, points, shapes, cap), [], np.zeros((len(slot), count))
+        pool, lineups, earlier = as_pool(slot, salary, points, shapes, cap), [], np.zeros((len(slot), count))
         for rank in range(count):
             quotas = Quotas(earlier[:, :rank], overlap)
             found = pool.best(cap, tie_window, quotas)
             if len(found) == tie_window and points[found[-1]].sum() == points[found[0]].sum():
-                found = Pool(slot, salary, merit, shapes, cap).best(cap, 1, quotas)
+                found = as_pool(slot, salary, merit, shapes, cap).best(cap, 1, quotas)
             if not found:
                 break
             lineups.append(max(found, key=lambda lineup: merit[lineup].sum()))
@@ -169,7 +172,7 @@ def diverse_lineups(
     # A rival is of use only if neither this lineup nor an earlier one holds it.
     depths = [slot.most * count for slot in rules.slots]
     rounded = candidates.withColumns({"points": F.col("score"), "score": F.round("score", 6)})
-    lineups = _choose(gather(shortlist(rounded, keys, depths), keys), search, "member_id")
+    lineups = choose(gather(shortlist(rounded, keys, depths), keys), search, [*_SEARCHED, "candidates.member_id"])
     return lineups.withColumn("total_points", member_total("points"))
 
 
@@ -180,67 +183,24 @@ def cap_frontier(
     shapes, caps = rules.shapes(), sorted(set(caps))
 
     def search(slot, salary, score):
-        pool = Pool(slot, salary, score, shapes, caps[-1])
+        pool = as_pool(slot, salary, score, shapes, caps[-1])
         return [next(iter(pool.best(cap, 1)), []) for cap in caps]
 
-    lineups = _choose(gather(shortlist(candidates, keys, depths_for(rules, 1)), keys), search)
+    pools = Pools.of(shortlist(candidates, keys, depths_for(rules, 1)), keys)
+    lineups = choose(pools.whole, search, _SEARCHED)
+    for place, cap in enumerate([] if pools.parts is None else caps, 1):
+        large = search_large(pools.parts, Goal(shapes, cap, 1))
+        lineups = lineups.unionByName(large.withColumn("lineup_rank", F.lit(place)))
     gain = F.col("total_points") - F.lag("total_points").over(Window.partitionBy(*keys).orderBy("lineup_rank"))
     return lineups.where(F.array_size("members") > 0).withColumns(
         {"salary_cap": F.element_at(F.lit(caps), F.col("lineup_rank")), "points_gained": F.abs(F.round(gain, 6))}
     )
 
 
-def member_total(field: str) -> Column:
-    """The sum of one field over a lineup's ``members``."""
-    return array_sum(F.col(f"members.{field}"))
-
-
-def _choose(pools: DataFrame, search: Callable[..., list[list[int]]], *extra_fields: str) -> DataFrame:
-    """Run ``search`` on each pool's ``candidates`` and turn the indexes that it returns into lineups."""
-
-    def search_batch(*fields: pa.Array) -> pa.Array:
-        found = [search(*(field.values.to_numpy(zero_copy_only=False) for field in pool)) for pool in zip(*fields)]
-        return pa.array(found, pa.list_(pa.list_(pa.int32())))
-
-    fields = [F.col(f"candidates.{name}") for name in ("slot", "salary", "score", *extra_fields)]
-    # The marker only stops Catalyst from copying the search into filters on its result.
-    picks = F.arrow_udf(search_batch, "array<array<int>>").asNondeterministic()(*fields)
-
-    def members(lineup: Column) -> Column:
-        picked = F.transform(lineup, lambda index: F.col("candidates")[index])
-        return F.sort_array(F.transform(picked, lambda m: F.struct(m["member_id"], m.alias("member"))))["member"]
-
-    others = [name for name in pools.columns if name != "candidates"]
-    return (
-        pools.withColumn("picks", picks)
-        .select(*others, F.posexplode(F.transform("picks", members)).alias("place", "members"))
-        .select(
-            *others,
-            (F.col("place") + 1).alias("lineup_rank"),
-            "members",
-            F.col("members.member_id").alias("member_rows"),
-            member_total("score").alias("total_points"),
-            member_total("salary").alias("total_salary"),
-        )
-    )
-
-
-def _quotas(labels: np.ndarray, limit: int) -> Quotas:
-    """One quota for each label that has more candidates than ``limit``."""
-    codes = pa.array(labels).dictionary_encode().indices.fill_null(-1).to_numpy()
-    crowded = np.flatnonzero(np.bincount(codes[codes >= 0]) > limit)
-    return Quotas((codes[:, None] == crowded).astype(np.float32), limit)
-
-
 def _total_order(points: np.ndarray, salary: np.ndarray, member_id: np.ndarray) -> np.ndarray:
     """Integers whose sums order lineups by points, then lower salary, then the lowest id that they differ in."""
-    costs = [round(cost) for cost in (np.clip(salary, -1e300, 1e300) * 1e6).tolist()]
+    costs = exact_prices(salary).tolist()
     cost_range, size = 2 * sum(map(abs, costs)) + 1, len(costs)
     id_bits = (size - 1 - member_id.argsort().argsort()).tolist()
     merits = [((int(p) * cost_range - cost) << size) + (1 << bit) for p, cost, bit in zip(points, costs, id_bits)]
     return np.array(merits, dtype=object)
-
-
-def _without(shape: tuple[int, ...], code: int) -> tuple[int, ...]:
-    place = shape.index(code)
-    return shape[:place] + shape[place + 1 :]

@@ -14,14 +14,18 @@ whose bearers can all be ruled out at once, so that they are worth only one riva
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.operators.skew import EARLIER_ROWS, spread, top_rows
 from slatewright.rules import RosterRules, by_slot
+from slatewright.session import materialize
 
+# A pool with a longer shortlist than this is searched by many tasks instead of one.
+TASK_CANDIDATES = 2_500
 _MAX_LANES = 64
 
 
@@ -89,3 +93,23 @@ def gather(shortlisted: DataFrame, keys: Sequence[str]) -> DataFrame:
     leading = ["slot", "salary", "member_id"]
     others = [name for name in shortlisted.columns if name not in (*keys, *leading)]
     return shortlisted.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*leading, *others))).alias("candidates"))
+
+
+@dataclass(frozen=True)
+class Pools:
+    """Gathered shortlists. An ordinary pool is a row of ``whole``; a large one has a row of ``parts`` per member."""
+
+    whole: DataFrame
+    parts: DataFrame | None
+
+    @classmethod
+    def of(cls, shortlisted: DataFrame, keys: Sequence[str]) -> Pools:
+        is_large = F.count("*").over(Window.partitionBy(*keys)) > TASK_CANDIDATES
+        sized = shortlisted.withColumn("_part", F.when(is_large, F.col("member_id")))
+        gathered = materialize(gather(sized, [*keys, "_part"]))
+        whole, parts = (gathered.where(f"_part IS {state}").drop("_part") for state in ("NULL", "NOT NULL"))
+        return cls(whole, None if parts.isEmpty() else parts)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Pools:
+        """Apply a step that treats every candidate on its own, such as copying pools or rescoring them."""
+        return Pools(step(self.whole), None if self.parts is None else step(self.parts))

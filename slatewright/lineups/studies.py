@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewright.lineups.selection import as_candidates, best_lineups, member_total, search_pools
-from slatewright.lineups.shortlist import best_per_price, depths_for, drop_outclassed, gather
+from slatewright.lineups.goal import Goal, member_total
+from slatewright.lineups.selection import as_candidates, best_lineups, search_pools
+from slatewright.lineups.shortlist import Pools, best_per_price, depths_for, drop_outclassed
 from slatewright.models.salary import EXACT_MODELS, fit_slates
 from slatewright.operators.history import with_recent_form
 from slatewright.operators.skew import join_lookup, top_rows
@@ -36,7 +37,8 @@ def best_by_objective(usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFr
         "score",
     )
     standard = F.when(F.col("objective") == "standard", F.col("total_points"))
-    return search_pools(gather(drop_outclassed(pools, keys, depths), keys), rules, 1).withColumns(
+    goal = Goal(rules.shapes(), rules.salary_cap, 1)
+    return search_pools(Pools.of(drop_outclassed(pools, keys, depths), keys), goal).withColumns(
         {
             "total_avg_points": member_total("avg_points"),
             "best_avg_points": F.max(standard).over(Window.partitionBy("slate_id")),

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.names import normalize_name
-from slatewright.functions.numbers import array_sum, is_number, without_commas
+from slatewright.functions.numbers import exact_sum, is_number, to_number, without_commas
 from slatewright.operators.skew import join_lookup, split_by_size, top_rows, with_rank
 from slatewright.rules import CLASSIC, RosterRules, by_slot
 from slatewright.sources.tables import require_columns
@@ -46,6 +46,14 @@ def usable_players(players: DataFrame) -> DataFrame:
     return players.where(is_usable()).withColumns(numbers).drop("salary_raw", "avg_points_raw")
 
 
+def available_players(players: DataFrame) -> DataFrame:
+    """Like ``usable_players`` for all available rows; a ``salary`` or ``avg_points`` that is no number is null."""
+    require_columns(players, REQUIRED_COLUMNS, "The player list")
+    salary, points = without_commas(F.col("salary_raw")), F.col("avg_points_raw")
+    numbers = {"salary": to_number(salary), "avg_points": to_number(points)}
+    return players.where(is_available()).withColumns(numbers).drop("salary_raw", "avg_points_raw")
+
+
 def with_match_key(players: DataFrame) -> DataFrame:
     """Add ``normalized_name``."""
     return players.withColumn("normalized_name", normalize_name(F.col("name")))
@@ -71,15 +79,12 @@ def readiness(players: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame:
         F.count_if(is_available() & ~has_points().eqNullSafe(True)).alias("n_bad_points"),
         F.count_if(is_usable()).alias("n_usable"),
     )
-    return (
-        counts.withColumn("can_fit", F.col("n_usable") > 0)
-        .join(cheapest, "slate_id", "left")
-        .withColumn("can_field", rules.within_cap(F.col("cheapest_roster")).eqNullSafe(True))
-    )
+    counts = counts.withColumn("can_fit", F.col("n_usable") > 0)
+    return counts.join(cheapest, "slate_id", "left").fillna({"can_field": False})
 
 
 def cheapest_rosters(usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFrame:
-    """The least salary that fills every place of a lineup, cap aside, for the slates that can fill them.
+    """For the slates that can fill every place of a lineup: the least that this costs, and if that is in the cap.
 
     That is each position's cheapest players up to its minimum, and the cheapest of the rest for the FLEX.
     """
@@ -97,7 +102,7 @@ def cheapest_rosters(usable: DataFrame, rules: RosterRules = CLASSIC) -> DataFra
     )
     roster = F.concat("required", F.slice("optional", 1, rules.flex_places))
     return offers.where(F.array_size(roster) == rules.size).select(
-        "slate_id", array_sum(roster).alias("cheapest_roster")
+        "slate_id", exact_sum(roster).alias("cheapest_roster"), rules.within_cap(roster).alias("can_field")
     )
 
 

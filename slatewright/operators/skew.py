@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,19 @@ def spread(rows: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def per_group(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], compute: Callable, schema: str) -> DataFrame:
+    """Call ``compute`` with each bounded group's ``inputs`` as arrays; the keys go before the columns it returns."""
+
+    def apply(group: pa.Table) -> pa.Table:
+        result = pa.table(compute(*(group[name].to_numpy() for name in inputs)))
+        first_row = np.zeros(len(result), int)
+        return pa.table([*(group[key].take(first_row) for key in keys), *result.columns], [*keys, *result.schema.names])
+
+    rows = rows.select(*dict.fromkeys([*keys, *inputs]))
+    key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[: len(keys)])
+    return spread(rows, keys).groupBy(*keys).applyInArrow(apply, f"{key_schema}, {schema}")
+
+
 def on_all_cores(scanned: DataFrame) -> DataFrame:
     """Deal out a scan that has too few splits to keep the cores busy; a large one is left as it is."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism

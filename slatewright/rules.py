@@ -10,6 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from slatewright.functions.numbers import decimal_sum, exact_sum, to_decimal
+
 
 class Slot(NamedTuple):
     """How many members of a lineup may play one position."""
@@ -68,9 +70,10 @@ class RosterRules:
         """The slot code of a position, null for one that cannot be picked."""
         return F.coalesce(*(F.when(position == name, code) for code, name in enumerate(self.positions)))
 
-    def within_cap(self, total_salary: Column) -> Column:
-        """Compares in millionths, so that binary noise in a sum of cents cannot break the cap."""
-        return F.round(total_salary, 6) <= self.salary_cap
+    def within_cap(self, salaries: Column) -> Column:
+        """Whether an array of salaries adds up to no more than the cap, in exact decimal arithmetic."""
+        cap = F.lit(float(self.salary_cap))
+        return F.coalesce(decimal_sum(salaries) <= to_decimal(cap), exact_sum(salaries) <= cap)
 
 
 CLASSIC = RosterRules()

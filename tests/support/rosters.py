@@ -6,6 +6,7 @@ import heapq
 import itertools
 from collections import Counter
 from collections.abc import Iterator
+from fractions import Fraction
 from functools import cache
 
 import numpy as np
@@ -24,8 +25,16 @@ def total(lineup, field: str) -> float:
     return sum(player[field] for player in lineup)
 
 
+def within_cap(lineup, cap: float = CAP) -> bool:
+    """Whether the salaries, as they are written, add up to no more than the cap."""
+    salaries = [player["salary"] for player in lineup]
+    if abs(sum(salaries) - cap) > 1e-12 * sum(map(abs, salaries)):
+        return sum(salaries) < cap
+    return sum(Fraction(str(salary)) for salary in salaries) <= cap
+
+
 def is_legal(lineup, cap: float = CAP) -> bool:
-    return dict(Counter(player["position"] for player in lineup)) in MIXES and total(lineup, "salary") <= cap + 1e-7
+    return dict(Counter(player["position"] for player in lineup)) in MIXES and within_cap(lineup, cap)
 
 
 def within_team_limit(lineup, limit: int = 3) -> bool:
@@ -43,7 +52,7 @@ def all_lineups(pool: list[dict], cap: float = CAP, mixes=MIXES) -> Iterator[lis
         choices = [itertools.combinations([p for p in pool if p["position"] == name], n) for name, n in mix.items()]
         for parts in itertools.product(*choices):
             lineup = sorted(itertools.chain(*parts), key=lambda player: player["row_ord"])
-            if total(lineup, "salary") <= cap + 1e-7:
+            if within_cap(lineup, cap):
                 yield lineup
 
 
@@ -52,6 +61,37 @@ def best_totals(pool: list[dict], count: int = 3, cap: float = CAP, score: str =
     return sorted((points for salary, points in frontier(pool, count, score) if salary <= cap), reverse=True)[:count]
 
 
+def best_total_within_team_limit(pool: list[dict], at_least: float, limit: int = 3) -> float:
+    """The greatest total within the team limit, or ``at_least`` if that is no less.
+
+    Branch and bound: a best lineup with too many of one team is ruled out by banning each of these in turn.
+    """
+    pending, seen = [frozenset()], set()
+    while pending:
+        banned = pending.pop()
+        left = [player for player in pool if player["row_ord"] not in banned]
+        if banned in seen or (best := max(best_totals(left, 1), default=-np.inf)) <= at_least + 1e-6:
+            continue
+        seen.add(banned)
+        crowded = [p for p in _lineup_with(best, left) if p["team"] is not None]
+        team, n_members = max(Counter(p["team"] for p in crowded).items(), key=lambda item: item[1], default=(None, 0))
+        if n_members <= limit:
+            at_least = best
+        else:
+            pending += [banned | {p["row_ord"]} for p in crowded if p["team"] == team][: limit + 1]
+    return at_least
+
+
+def _lineup_with(best: float, pool: list[dict]) -> list[dict]:
+    """A lineup with the pool's ``best`` total, found by leaving out ever smaller runs of players who are not needed."""
+    run = len(pool)
+    while run := run // 2:
+        for start in reversed(range(0, len(pool), run)):
+            if max(best_totals(fewer := pool[:start] + pool[start + run :], 1), default=-np.inf) >= best - 1e-9:
+                pool = fewer
+    return pool
+
+
 def frontier(pool: list[dict], count: int, score: str = "score") -> list[list[float]]:
     """The (salary, total) of the legal lineups that fewer than ``count`` others beat in both.
 

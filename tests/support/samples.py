@@ -69,6 +69,15 @@ def slate(slate_id: int = 1) -> list[dict]:
     return open_file(download(0, slate_id))["records"]
 
 
+def one_lineup_slate(slate_id: int, salaries: list[str]) -> list[dict]:
+    """Nine rows that make up one lineup, starting with the QB and the DST, who score 10.3 each."""
+    positions = ["QB", "DST", "RB", "RB", "WR", "WR", "WR", "WR", "TE"]
+    return [
+        {"slate_id": slate_id, "row_ord": place, "position": position, "salary_raw": paid, "avg_points_raw": "10.3"}
+        for place, (position, paid) in enumerate(zip(positions, salaries, strict=True))
+    ]
+
+
 def random_pool(seed: int, sizes=(2, 5, 6, 3, 2)) -> list[dict]:
     """A slate of usable rows. Its seed decides how odd its salaries, scores and teams are."""
     draw = random.Random(seed)

@@ -1,10 +1,13 @@
 """The search of a single pool, against full enumeration and on pools that are hard for branch and bound."""
 
+import random
+
 import numpy as np
 import pytest
 
 from slatewright.lineups import search
-from slatewright.lineups.search import Pool, Quotas
+from slatewright.lineups.goal import as_pool
+from slatewright.lineups.search import Quotas
 from slatewright.rules import CLASSIC
 from tests.support import rosters
 from tests.support.samples import random_pool
@@ -16,7 +19,7 @@ def solve(players: list[dict], count: int = 3, per_team: int | None = None, gap:
     salary, score = (np.array([player[field] for player in players], float) for field in ("salary", "score"))
     teams = sorted({player["team"] for player in players} - {None})
     groups = np.array([[player["team"] == team for team in teams] for player in players], float)
-    pool = Pool(slot, salary, score, CLASSIC.shapes(), rosters.CAP)
+    pool = as_pool(slot, salary, score, CLASSIC.shapes(), rosters.CAP)
     found = pool.best(rosters.CAP, count, Quotas(groups, per_team) if per_team else None, gap)
     assert len({frozenset(lineup) for lineup in found}) == len(found)
     lineups = [[players[index] for index in set(lineup)] for lineup in found]
@@ -91,3 +94,19 @@ def test_an_extreme_value_spoils_nothing(extreme):
         pool = random_pool(seed)
         next(player for player in pool if player["position"] == "WR").update(extreme)
         assert totals(solve(pool)) == pytest.approx(sorted(totals(rosters.all_lineups(pool)), reverse=True)[:3])
+
+
+@pytest.mark.parametrize("size", [6e7, 1e16, 1e308])
+def test_extreme_salaries_that_offset_each_other(size):
+    for seed in range(12):
+        pool, draw = random_pool(seed), random.Random(seed)
+        for player in draw.sample(pool, draw.choice([2, 5, 12])):
+            player["salary"] = draw.choice([size, -size])
+        assert totals(solve(pool)) == pytest.approx(sorted(totals(rosters.all_lineups(pool)), reverse=True)[:3]), seed
+
+
+def test_offsetting_salaries_do_not_slow_a_large_pool():
+    pool = large_pool(lambda draw: draw.integers(25, 95) * 100, lambda paid, draw: paid / 400 + draw.normal(0, 3))
+    pool[0] |= {"salary": 6e12, "score": 40.0}
+    pool[-1] |= {"salary": -6e12, "score": -60.0}
+    assert totals(solve(pool)) == pytest.approx(rosters.best_totals(pool))
