@@ -1,30 +1,36 @@
 """A random forest of points on salary.
 
-With one feature and no depth limit, a tree predicts the mean of its sample at the nearest sampled
-salary. A tree is therefore just two sums per salary, and those can be drawn in blocks and added up.
+With one feature and no depth limit, a tree predicts the mean of its sample at the nearest sampled salary. A tree is
+therefore just two sums per salary.
+
+A tree's sample is an ordinary bootstrap: as many uniform draws as the group has rows. To let any task make its part of
+them, the rows are sorted and cut into *strips*. Binomial splits say how many draws fall into a strip, and the strip's
+own generator places them. The draws depend on the seed and the group's rows, and not on how the work is divided.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.operators.skew import LARGE_GROUP_ROWS, join_lookup, spread
-from slatewright.session import materialize, side_by_side
+from slatewright.operators.skew import join_lookup, magnitude_band, per_group, with_running
+from slatewright.session import materialize
+
+_STRIP_ROWS = 4_096
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` bootstrapped trees; no task is given more than about ``block_rows`` of a group's rows."""
+    """``trees`` bootstrapped trees. A group of over ``block_rows`` is shared among many tasks, with the same result."""
 
     trees: int = 100
     seed: int = 42
-    block_rows: int = LARGE_GROUP_ROWS
+    block_rows: int = 40_000
 
     def fit(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One forest per group, as its prediction ``random_forest`` at each of the group's salaries."""
@@ -32,88 +38,80 @@ class Forest:
         large = rows.groupBy(*keys).count().where(F.col("count") > self.block_rows)
         if large.isEmpty():
             return self._fit_whole(rows, keys)
-        whole, in_blocks = side_by_side(
-            rows.sparkSession,
-            lambda: materialize(self._fit_whole(join_lookup(rows, large, keys, "left_anti"), keys)),
-            lambda: materialize(self.fit_in_blocks(join_lookup(rows, large, keys, "left_semi"), keys)),
-        )
-        return whole.unionByName(in_blocks)
-
-    def _fit_whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        trees, seed = self.trees, self.seed
-
-        def fit(salary, avg_points):
-            salaries, drawn, points = _bootstrap(salary, avg_points, np.ones(len(salary), int), trees, [seed])
-            predictions = _tree_predictions(salaries, drawn, points).mean(axis=0)
-            return {"salary": salaries, "random_forest": predictions.clip(avg_points.min(), avg_points.max())}
-
-        return _per_group(rows, keys, ["salary", "avg_points"], fit, "salary double, random_forest double")
+        whole = self._fit_whole(join_lookup(rows, large, keys, "left_anti"), keys)
+        return whole.unionByName(self.fit_in_blocks(join_lookup(rows, large, keys, "left_semi"), keys))
 
     def fit_in_blocks(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Like ``fit``, for groups of any size.
-
-        Equal rows are counted and dealt into blocks. Each block resamples itself, which gives every tree
-        a stratified sample exactly as large as the group. The trees are then finished one per task.
-        """
-        trees, seed = self.trees, self.seed
-
-        def draw(salary, avg_points, n, block):
-            salaries, drawn, points = _bootstrap(salary, avg_points, n, trees, [seed, block[0]])
-            tree = np.arange(trees).repeat(len(salaries))
-            return {"tree": tree, "salary": np.tile(salaries, trees), "n": drawn.ravel(), "points": points.ravel()}
+        """Like ``fit``, for groups of any size: a task holds only a strip, or sorts only a band of salaries."""
+        resample = partial(_resample, self.trees, self.seed)
 
-        def grow(salary, n, points):
-            order = salary.argsort()
-            predictions = _tree_predictions(salary[order], n[None, order], points[None, order])
-            return {"salary": salary[order], "prediction": predictions[0]}
+        def draw(salary, avg_points, copies, strip, n_rows):
+            order = np.lexsort((avg_points, salary))
+            order = order.repeat(copies[order])
+            salaries, drawn, points = resample(salary[order], avg_points[order], strip[0], n_rows[0])
+            tree = np.arange(len(drawn)).repeat(len(salaries))
+            return {"tree": tree, "salary": np.tile(salaries, len(drawn)), "n": drawn.ravel(), "points": points.ravel()}
 
+        band = magnitude_band("salary")
         cells = materialize(rows.groupBy(*keys, "salary", "avg_points").agg(F.count("*").alias("n")))
-        groups = cells.groupBy(*keys).agg(
-            F.ceil(F.count("*") / self.block_rows).alias("blocks"),
-            F.min("avg_points").alias("lowest"),
-            F.max("avg_points").alias("highest"),
+        extremes = [F.min("avg_points").alias("lowest"), F.max("avg_points").alias("highest")]
+        groups = cells.groupBy(*keys).agg(F.sum("n").alias("n_rows"), *extremes)
+        strips = (
+            with_running(cells, keys, "salary, avg_points", {"first": ("sum", "n")}, band)
+            .fillna({"first": 0})
+            .selectExpr("*", f"explode(sequence(first DIV {_STRIP_ROWS}, (first + n - 1) DIV {_STRIP_ROWS})) AS strip")
+            .selectExpr("*", f"strip * {_STRIP_ROWS} AS start")
+            .selectExpr("*", f"least(first + n, start + {_STRIP_ROWS}) - greatest(first, start) AS copies")
         )
-        block = F.pmod(F.xxhash64("salary", "avg_points"), "blocks")
-        blocks = join_lookup(cells, groups, keys).withColumn("block", block)
-        samples = _per_group(
-            blocks,
-            [*keys, "block"],
-            ["salary", "avg_points", "n", "block"],
+        samples = per_group(
+            join_lookup(strips, groups, keys),
+            [*keys, "strip"],
+            ["salary", "avg_points", "copies", "strip", "n_rows"],
             draw,
             "tree bigint, salary double, n bigint, points double",
         )
-        sums = samples.groupBy(*keys, "tree", "salary").agg(F.sum("n").alias("n"), F.sum("points").alias("points"))
-        grown = _per_group(sums, [*keys, "tree"], ["salary", "n", "points"], grow, "salary double, prediction double")
-        means = grown.groupBy(*keys, "salary").agg(F.avg("prediction").alias("mean"))
+
+        tree, drawn = [*keys, "tree"], "if(mean IS NULL, NULL, struct(salary, mean))"
+        mean = F.try_divide(F.sum("points"), F.sum("n")).alias("mean")
+        leaves = materialize(samples.groupBy(*tree, "salary").agg(mean))
+        leaves = with_running(leaves, tree, "salary", {"below": ("max", drawn)}, band)
+        leaves = with_running(leaves, tree, "salary DESC", {"above": ("min", drawn)}, f"-{band}")
+        nearest = "if(above IS NULL OR salary <= below.salary / 2 + above.salary / 2, below.mean, above.mean)"
+        means = leaves.groupBy(*keys, "salary").agg(F.expr(f"avg(coalesce(mean, {nearest}))").alias("mean"))
         in_range = F.least(F.greatest("mean", "lowest"), "highest")
         return join_lookup(means, groups, keys).select(*keys, "salary", in_range.alias("random_forest"))
 
+    def _fit_whole(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        resample = partial(_resample, self.trees, self.seed)
+
+        def fit(salary, avg_points):
+            strips = np.split(np.lexsort((avg_points, salary)), range(_STRIP_ROWS, len(salary), _STRIP_ROWS))
+            samples = [resample(salary[own], avg_points[own], strip, len(salary)) for strip, own in enumerate(strips)]
+            salaries, drawn, points = _per_salary(*(np.hstack(parts) for parts in zip(*samples)))
+            predictions = _tree_predictions(salaries, drawn, points).mean(axis=0)
+            return {"salary": salaries, "random_forest": predictions.clip(avg_points.min(), avg_points.max())}
 
-def _per_group(rows: DataFrame, keys: Sequence[str], inputs: Sequence[str], compute, schema: str) -> DataFrame:
-    """Call ``compute`` with each group's ``inputs`` as arrays, and put the keys before the columns it returns."""
+        return per_group(rows, keys, ["salary", "avg_points"], fit, "salary double, random_forest double")
 
-    def apply(group: pa.Table) -> pa.Table:
-        result = pa.table(compute(*(group[name].to_numpy() for name in inputs)))
-        first_row = np.zeros(len(result), int)
-        return pa.table([*(group[key].take(first_row) for key in keys), *result.columns], [*keys, *result.schema.names])
 
-    rows = rows.select(*dict.fromkeys([*keys, *inputs]))
-    key_schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes[: len(keys)])
-    return spread(rows, keys).groupBy(*keys).applyInArrow(apply, f"{key_schema}, {schema}")
+def _resample(trees: int, seed: int, salary: np.ndarray, points: np.ndarray, strip: int, n_rows: int):
+    """A strip's distinct salaries, and per tree and salary the number and summed points of the rows drawn."""
+    low, high, draws = 0, -(-n_rows // _STRIP_ROWS), np.full(trees, n_rows)
+    while high - low > 1:
+        middle = (low + high) // 2
+        share = (middle - low) / (min(high, n_rows / _STRIP_ROWS) - low)
+        lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, lower) if strip < middle else (middle, high, draws - lower)
+    size = len(salary)
+    picks = np.random.default_rng([seed, low, high]).integers(size, size=draws.sum())
+    picks += size * np.arange(trees).repeat(draws)
+    drawn = np.bincount(picks, minlength=trees * size).reshape(trees, size)
+    return _per_salary(salary, drawn, drawn * points)
 
 
-def _bootstrap(salary, points, copies, trees: int, seed: list[int]):
-    """The distinct salaries, and per tree and salary the number and summed points of the rows drawn."""
-    order = np.lexsort((points, salary))
-    salary, points, copies = salary[order], points[order], copies[order]
-    random, size = np.random.default_rng(seed), copies.sum()
-    if size == len(copies):
-        picks = random.integers(size, size=(trees, size)) + size * np.arange(trees)[:, None]
-        drawn = np.bincount(picks.ravel(), minlength=trees * size).reshape(trees, size)
-    else:
-        drawn = random.multinomial(size, copies / size, size=trees)
+def _per_salary(salary: np.ndarray, drawn: np.ndarray, points: np.ndarray):
     salaries, starts = np.unique(salary, return_index=True)
-    return salaries, np.add.reduceat(drawn, starts, axis=1), np.add.reduceat(drawn * points, starts, axis=1)
+    return salaries, np.add.reduceat(drawn, starts, axis=1), np.add.reduceat(points, starts, axis=1)
 
 
 def _tree_predictions(salaries, drawn, points):

@@ -55,10 +55,21 @@ def test_the_forest_is_the_mean_of_full_trees_on_resampled_rows(spark, block_row
     draw = np.random.default_rng(0)
     pairs = [(float(draw.integers(30)), float(draw.integers(9))) for _ in range(40)]
     rows = [{"slate_id": 1, "salary": salary, "avg_points": value} for salary, value in pairs]
-    trees = [fits.tree([rows[pick] for pick in draw.integers(40, size=40)], depth=40) for _ in range(300)]
+    trees = [fits.tree([rows[pick] for pick in draw.integers(40, size=40)], depth=40) for _ in range(2_000)]
     expected = {row["salary"]: np.mean([tree(row["salary"]) for tree in trees]) for row in rows}
-    fitted = Forest(trees=1_000, block_rows=block_rows).fit(spark.createDataFrame(rows), SLATE)
-    assert {row.salary: row.random_forest for row in fitted.collect()} == pytest.approx(expected, abs=0.5)
+    fitted = Forest(trees=4_000, block_rows=block_rows).fit(spark.createDataFrame(rows), SLATE)
+    assert {row.salary: row.random_forest for row in fitted.collect()} == pytest.approx(expected, abs=0.3)
+
+
+def test_the_size_of_a_task_does_not_change_a_forest(spark):
+    rows = spark.range(14_000).selectExpr(
+        "if(id < 13000, 1, id % 3 + 2) AS slate_id",
+        "double(if(id % 2 = 0, 5000, pmod(hash(id), 3000))) AS salary",
+        "double(if(id % 5 > 0, 0, pmod(hash(id, 1), 40))) AS avg_points",
+    )
+    fitted = (Forest(20, block_rows=size).fit(rows, SLATE).collect() for size in (20_000, 5_000, 10))
+    whole, *others = ({(row.slate_id, row.salary): row.random_forest for row in forest} for forest in fitted)
+    assert others == [pytest.approx(whole, abs=1e-12)] * 2
 
 
 def test_a_forest_ignores_other_slates_and_the_order_of_rows(spark):
