@@ -12,15 +12,23 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.lineups.selection import LINEUPS_PER_POOL, as_candidates, member_total, search_pools
-from slatewright.lineups.shortlist import best_labels_per_price, depths_for, drop_outclassed, gather
+from slatewright.lineups.goal import Goal, member_total
+from slatewright.lineups.selection import LINEUPS_PER_POOL, as_candidates, search_pools
+from slatewright.lineups.shortlist import Pools, best_labels_per_price, depths_for, drop_outclassed
 from slatewright.models.salary import EXACT_MODELS, MODEL_TYPES, fit_slates
-from slatewright.operators.cleaning import is_available, usable_players, with_match_key
-from slatewright.operators.exclusions import NAME_KEY, excluded_names, of_requested_slates
+from slatewright.operators.cleaning import available_players, with_match_key
+from slatewright.operators.exclusions import (
+    NAME_KEY,
+    excluded_names,
+    of_requested_slates,
+    position_tallies,
+    unmatched_among,
+)
 from slatewright.operators.skew import join_lookup, join_salted
-from slatewright.rules import CLASSIC, RosterRules
+from slatewright.rules import CLASSIC, RosterRules, by_slot
 from slatewright.session import materialize, side_by_side
 
+_RECORD = ["slate_id", "row_ord", "position", "name", "source_id", "game_info", "team", "salary", "avg_points"]
 _SCENARIO = ["slate_id", "objective", "excluded"]
 _SHORTLIST = ["slate_id", "basis"]
 _SCENARIOS_PER_PIECE = 8
@@ -30,28 +38,39 @@ _SCENARIOS_PER_PIECE = 8
 class RequestPools:
     """A set of requests matched against their slates.
 
-    ``players`` holds the usable rows of the requested slates; a row's ``label`` is its match key if some
-    request excludes it, else null. ``requests`` holds one row per request with its ``objective``, the labels
-    it has ``excluded``, ``n_pool``, ``n_removed``, whether its slate ``has_players`` available, and the
-    ``replacement_levels`` of its pool by slot code.
+    ``available`` holds the cleaned rows of the requested slates; a row's ``label`` is its match key if some
+    request excludes it, else null. ``requests`` holds the resolved requests with the labels that each has
+    ``excluded``, ``n_pool``, ``n_removed``, the ``replacement_levels`` of its pool by slot code, and any
+    ``problem`` with its slate's list: 'no_data' or 'missing_columns'.
     """
 
     requests: DataFrame
-    players: DataFrame
+    available: DataFrame
     rules: RosterRules = CLASSIC
 
     @classmethod
     def build(cls, resolved: DataFrame, slate_players: DataFrame, rules: RosterRules = CLASSIC) -> RequestPools:
-        """Match requests from ``exclusions.resolve`` against raw player lists."""
-        names = excluded_names(resolved).withColumn("label", F.col("normalized_name"))
-        columns = ["slate_id", "row_ord", "position", "salary", "avg_points"]
-        named = with_match_key(of_requested_slates(usable_players(slate_players), resolved).select(*columns, "name"))
-        contested = names.select(*NAME_KEY, "label").distinct()
-        players = materialize(join_lookup(named, contested, NAME_KEY, "left").select(*columns, "label"))
-        open_slates = slate_players.where(is_available()).select("slate_id", F.lit(True).alias("has_players"))
-        requests = _pool_figures(resolved, names, players, rules)
-        requests = join_lookup(requests, open_slates.distinct(), ["slate_id"], "left")
-        return cls(materialize(requests.fillna({"has_players": False})), players, rules)
+        """Match requests from ``exclusions.resolve`` against raw player lists, which are read and cleaned once.
+
+        Rows from a download that lacks a required column have ``is_complete`` false, and cannot be picked.
+        """
+        names = excluded_names(resolved)
+        contested = names.select(*NAME_KEY, F.col("normalized_name").alias("label")).distinct()
+        lacking = F.col("is_complete").eqNullSafe(False) if "is_complete" in slate_players.columns else F.lit(False)
+        rows = available_players(of_requested_slates(slate_players, resolved))
+        rows = rows.select(*_RECORD, lacking.alias("lacking"))
+        available = materialize(join_lookup(with_match_key(rows), contested, NAME_KEY, "left").drop("normalized_name"))
+        return cls(materialize(_pool_figures(resolved, names, available, rules)), available, rules)
+
+    @property
+    def players(self) -> DataFrame:
+        """The rows that can be scored."""
+        return _usable(self.available)
+
+    def unmatched(self) -> DataFrame:
+        """The typed names that match nobody available."""
+        matched = self.available.select("slate_id", F.col("label").alias("normalized_name")).distinct()
+        return unmatched_among(self.requests, self.available, matched)
 
     def by_average_points(self) -> RequestPools:
         """The same pools, all scored by average points whatever their requests asked for."""
@@ -65,6 +84,7 @@ class RequestPools:
         """
         depths = depths_for(self.rules, count)
         scenarios = self.requests.groupBy(_SCENARIO).agg(F.min("replacement_levels").alias("replacement_levels"))
+        scenarios = scenarios.select("*", _basis())
 
         def is_needed(candidate: Column) -> Column:
             is_excluded = F.array_contains("excluded", candidate["label"]).eqNullSafe(True)
@@ -76,13 +96,15 @@ class RequestPools:
             score = candidate["score"] - F.when(F.col("objective") == "vorp", level).otherwise(0.0)
             return candidate.withField("score", score).dropFields("label", "label_rank")
 
-        scenarios = scenarios.select("*", _basis())
-        pools = join_salted(scenarios, self._shortlists(depths), _SHORTLIST, _SCENARIO, _SCENARIOS_PER_PIECE).select(
-            *_SCENARIO, F.transform(F.filter("candidates", is_needed), rescored).alias("candidates")
-        )
-        found = search_pools(pools, self.rules, count, gap)
+        def for_scenarios(shortlists: DataFrame) -> DataFrame:
+            pools = join_salted(scenarios, shortlists, _SHORTLIST, _SCENARIO, _SCENARIOS_PER_PIECE)
+            candidates = F.transform(F.filter("candidates", is_needed), rescored)
+            return pools.select(*_SCENARIO, candidates.alias("candidates"))
+
+        goal = Goal(self.rules.shapes(), self.rules.salary_cap, count, gap)
+        found = search_pools(self._shortlists(depths).transform(for_scenarios), goal)
         return join_lookup(
-            self.requests.drop("replacement_levels"),
+            self.requests.select("request_id", *_SCENARIO),
             found.withColumn("total_avg_points", member_total("avg_points")),
             _SCENARIO,
         )
@@ -92,7 +114,8 @@ class RequestPools:
 
         Any lineups will do for counting, so all scores are made equal, which shortlists only the cheapest players.
         """
-        indifferent = replace(self.by_average_points(), players=self.players.withColumn("avg_points", F.lit(0.0)))
+        level = self.available.withColumn("avg_points", F.col("avg_points") * 0)
+        indifferent = replace(self.by_average_points(), available=level)
         counts = indifferent.lineups(count).groupBy("request_id").agg(F.count("*").cast("int").alias("n_lineups"))
         counted = self.requests.join(counts, "request_id", "left").fillna({"n_lineups": 0})
         return counted.withColumn("status", request_status(F.col("n_lineups")))
@@ -114,7 +137,7 @@ class RequestPools:
         costs = removing.select("request_id", "slate_id", "n_removed").join(totals, "request_id", "left")
         return costs.withColumn("points_lost", F.abs(F.round(F.col("full_points") - F.col("pool_points"), 6)))
 
-    def _shortlists(self, depths: list[int]) -> DataFrame:
+    def _shortlists(self, depths: list[int]) -> Pools:
         """The gathered shortlist of every slate and ``basis`` that some request needs."""
         longest_list, in_use = self.requests.agg(F.max(F.array_size("excluded")), F.collect_set("objective")).first()
 
@@ -135,46 +158,41 @@ class RequestPools:
         for predicted in fitted:
             per_price = join_lookup(per_price, predicted, ["slate_id", "salary"], "left")
 
-        bases = self.requests.select("slate_id", _basis()).distinct()
+        bases = self.requests.groupBy("slate_id", _basis()).agg(F.max(F.array_size("excluded")).alias("spare"))
+        in_reach = F.col("label_rank") <= by_slot(depths) + F.col("spare")
+        needed = join_lookup(per_price, bases, ["slate_id"], also=in_reach)
         predictions = [F.when(F.col("basis") == model, F.col(model)) for model in MODEL_TYPES if model in in_use]
-        scored = join_lookup(per_price, bases, ["slate_id"]).withColumn("score", F.coalesce(*predictions, "score"))
+        scored = needed.withColumn("score", F.coalesce(*predictions, "score")).drop("spare", *MODEL_TYPES)
         never_excluded = F.when(F.col("label").isNull(), F.col("member_id"))
-        return gather(drop_outclassed(scored.drop(*MODEL_TYPES), _SHORTLIST, depths, never_excluded), _SHORTLIST)
+        return Pools.of(drop_outclassed(scored, _SHORTLIST, depths, never_excluded), _SHORTLIST)
 
 
 def request_status(n_lineups: Column) -> Column:
-    """Tells a slate without available players from a pool that cannot field a lineup."""
-    return F.when(~F.col("has_players"), "no_data").when(n_lineups > 0, "ok").otherwise("infeasible")
-
-
-def _pool_figures(resolved: DataFrame, names: DataFrame, players: DataFrame, rules: RosterRules) -> DataFrame:
-    """Each request's pool in figures: the tallies of its slate minus those of the labels in its ``names``."""
-    codes, tallies = range(len(rules.slots)), {"n": "count(*)"}
-    tallies |= {f"n_{code}": f"count_if(slot = {code})" for code in codes}
-    tallies |= {f"points_{code}": f"sum(if(slot = {code}, avg_points, 0))" for code in codes}
-    tallied = F.expr(f"struct({', '.join(f'{tally} AS {name}' for name, tally in tallies.items())})")
-    summed = F.expr(f"struct({', '.join(f'sum(tallied.{name}) AS {name}' for name in tallies)})")
-
-    players = players.withColumn("slot", rules.slot_code(F.col("position")))
-    whole = players.groupBy("slate_id").agg(tallied.alias("whole"))
-    removed = (
-        join_lookup(names, players.groupBy("slate_id", "label").agg(tallied.alias("tallied")), ["slate_id", "label"])
-        .groupBy("request_id")
-        .agg(summed.alias("removed"), F.sort_array(F.collect_list("label")).alias("excluded"))
-    )
+    """Tells a ``problem`` with the slate's list from a pool that cannot field a lineup."""
+    return F.coalesce("problem", F.when(n_lineups > 0, "ok").otherwise("infeasible"))
+
+
+def _usable(available: DataFrame) -> DataFrame:
+    return available.where("salary IS NOT NULL AND avg_points IS NOT NULL AND NOT lacking").drop("lacking")
 
-    def left(tally: str) -> str:
-        return f"coalesce(whole.{tally}, 0) - coalesce(removed.{tally}, 0)"
-
-    levels = ", ".join(f"try_divide({left(f'points_{code}')}, {left(f'n_{code}')})" for code in codes)
-    return join_lookup(resolved.join(removed, "request_id", "left"), whole, ["slate_id"], "left").selectExpr(
-        "request_id",
-        "slate_id",
-        "objective",
-        "coalesce(excluded, array()) AS excluded",
-        f"{left('n')} AS n_pool",
-        "coalesce(removed.n, 0) AS n_removed",
-        f"array({levels}) AS replacement_levels",
+
+def _pool_figures(resolved: DataFrame, names: DataFrame, available: DataFrame, rules: RosterRules) -> DataFrame:
+    """Add what each request's ``names`` leave of its slate, in figures."""
+    tallies = position_tallies(resolved, names, _usable(available).withColumnRenamed("label", "normalized_name"))
+    levels = [F.max(F.when(F.col("position") == name, F.col("replacement_level"))) for name in rules.positions]
+    figures = tallies.groupBy("request_id").agg(
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("removed_names")))).alias("excluded"),
+        F.sum("n_players").alias("n_pool"),
+        F.sum("n_removed").alias("n_removed"),
+        F.array(*levels).alias("replacement_levels"),
+    )
+    lists = available.groupBy("slate_id").agg(F.max("lacking").alias("lacking"))
+    problem = F.when(F.col("lacking").isNull(), "no_data").when(F.col("lacking"), "missing_columns")
+    return (
+        join_lookup(resolved.join(figures, "request_id", "left"), lists, ["slate_id"], "left")
+        .withColumns({"excluded": F.coalesce("excluded", F.array()), "problem": problem})
+        .fillna({"n_pool": 0, "n_removed": 0})
+        .drop("lacking")
     )
 
 

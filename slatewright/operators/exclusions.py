@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,36 +58,57 @@ def of_requested_slates(players: DataFrame, resolved: DataFrame) -> DataFrame:
     return join_lookup(players, resolved.select("slate_id").distinct(), ["slate_id"], "left_semi")
 
 
-def request_pools(resolved: DataFrame, usable: DataFrame) -> DataFrame:
-    """One row per request and usable player of its slate whom it does not name. Namesakes go together."""
+def request_pools(resolved: DataFrame, usable: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per request and usable player of its slate whom it does not name, with the request's columns ``carry``.
+
+    Namesakes go together.
+    """
     named = with_match_key(of_requested_slates(usable, resolved))
     # The names ride along with each request, so that the pools, which are far larger, need no shuffle of their own.
     lists = exclusions(resolved).groupBy("request_id").agg(F.collect_set("normalized_name").alias("excluded"))
-    requests = resolved.select("request_id", "slate_id", "objective").join(lists, "request_id", "left")
+    requests = resolved.select("request_id", "slate_id", *carry).join(lists, "request_id", "left")
     pools = join_salted(named, requests, ["slate_id"], ["row_ord"], piece_rows=1_000)
     return pools.where(~F.array_contains("excluded", F.col("normalized_name")).eqNullSafe(True)).drop("excluded")
 
 
 def position_levels(resolved: DataFrame, usable: DataFrame) -> DataFrame:
-    """Per request and position: the players left, their mean points, and the position's rank by size.
+    """Per request and position: the players left, their mean points, and the position's rank by size."""
+    players = with_match_key(of_requested_slates(usable.where(F.col("position").isNotNull()), resolved))
+    by_size = Window.partitionBy("request_id").orderBy(F.desc("n_players"), "position")
+    left = position_tallies(resolved, excluded_names(resolved), players).where(F.col("n_players") > 0)
+    return left.drop("n_removed", "removed_names").withColumn("count_rank", F.row_number().over(by_size))
 
-    Pools are never spelled out: what a request removes is subtracted from its slate's totals.
+
+def position_tallies(resolved: DataFrame, names: DataFrame, players: DataFrame) -> DataFrame:
+    """Per request and position: ``n_players`` left, their ``replacement_level``, ``n_removed`` and ``removed_names``.
+
+    Pools are never spelled out: what the ``excluded_names`` remove is subtracted from the slate's totals. Points are
+    added as exact integers, separately for each range of magnitudes, so a removed outlier leaves no trace in the rest.
     """
-    players = of_requested_slates(usable.where(F.col("position").isNotNull()), resolved)
-    sums = [F.count("*").alias("n"), F.sum("avg_points").alias("points")]
-    listed = players.groupBy("slate_id", "position").agg(*sums)
-    per_name = with_match_key(players).groupBy(*NAME_KEY, "position").agg(*sums)
-    added = join_lookup(resolved, listed, ["slate_id"]).select("request_id", "position", "n", "points")
-    removed = join_lookup(excluded_names(resolved), per_name, NAME_KEY).select(
-        "request_id", "position", (-F.col("n")).alias("n"), (-F.col("points")).alias("points")
-    )
-    by_size = Window.partitionBy("request_id").orderBy(F.desc("n_players"), "position")
+    unit = F.pow(2.0, 8 * F.floor(F.log2(F.greatest(F.abs("avg_points"), F.lit(2.0**-900))) / 8) - 53)
+    units = F.rint(F.col("avg_points") / F.col("unit")).cast("bigint").cast("decimal(20,0)")
+    players, sums = players.withColumn("unit", unit), [F.count("*").alias("n"), F.sum(units).alias("units")]
+    listed = players.groupBy("slate_id", "position", "unit").agg(*sums)
+    per_name = players.groupBy(*NAME_KEY, "position", "unit").agg(*sums)
+    added = join_lookup(resolved.select("request_id", "slate_id"), listed, ["slate_id"])
+    removed = join_lookup(names, per_name, NAME_KEY).withColumns({"n": -F.col("n"), "units": -F.col("units")})
     return (
-        added.unionByName(removed)
+        added.unionByName(removed, allowMissingColumns=True)
+        .repartition("request_id")
+        .groupBy("request_id", "position", "unit")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("n_removed"),
+            (F.sum("units") * F.col("unit")).alias("points"),
+            F.collect_list("normalized_name").alias("names"),
+        )
         .groupBy("request_id", "position")
-        .agg(F.sum("n").alias("n_players"), F.try_divide(F.sum("points"), F.sum("n")).alias("replacement_level"))
-        .where(F.col("n_players") > 0)
-        .withColumn("count_rank", F.row_number().over(by_size))
+        .agg(
+            F.sum("n").alias("n_players"),
+            F.try_divide(F.sum("points"), F.sum("n")).alias("replacement_level"),
+            F.sum("n_removed").alias("n_removed"),
+            F.flatten(F.collect_list("names")).alias("removed_names"),
+        )
     )
 
 
@@ -98,16 +120,14 @@ def scored_pools(resolved: DataFrame, usable: DataFrame) -> DataFrame:
     objective = F.col("objective")
     usable = materialize(of_requested_slates(usable, resolved))
     fitted = fit_slates(of_requested_slates(usable, resolved.where(objective.isin(*MODEL_TYPES))))
-    levels = position_levels(resolved.where(objective == "vorp"), usable).drop("n_players", "count_rank")
-    pools = request_pools(resolved, join_lookup(usable, fitted, ["slate_id", "salary"], "left"))
-    points = F.when(objective == "vorp", F.col("avg_points") - F.col("replacement_level"))
+    levels = position_levels(resolved.where(objective == "vorp"), usable).groupBy("request_id")
+    levels = levels.agg(F.map_from_entries(F.collect_list(F.struct("position", "replacement_level"))).alias("levels"))
+    scored = join_lookup(usable, fitted, ["slate_id", "salary"], "left")
+    pools = request_pools(resolved.join(levels, "request_id", "left"), scored, carry=["objective", "levels"])
+    points = F.when(objective == "vorp", F.col("avg_points") - F.col("levels")[F.col("position")])
     for model in MODEL_TYPES:
         points = points.when(objective == model, F.col(model))
-    return (
-        join_lookup(pools, levels, ["request_id", "position"], "left")
-        .withColumn("objective_points", points.otherwise(F.col("avg_points")))
-        .drop("replacement_level", *MODEL_TYPES)
-    )
+    return pools.withColumn("objective_points", points.otherwise(F.col("avg_points"))).drop("levels", *MODEL_TYPES)
 
 
 def listed_names(resolved: DataFrame, players: DataFrame) -> DataFrame:
@@ -119,9 +139,13 @@ def listed_names(resolved: DataFrame, players: DataFrame) -> DataFrame:
 
 def unmatched(resolved: DataFrame, players: DataFrame) -> DataFrame:
     """The exclusions that name nobody available. Slates without an available player are not reported on."""
-    open_slates = players.where(is_available()).select("slate_id").distinct()
-    typed = exclusions(join_lookup(resolved, open_slates, ["slate_id"], "left_semi"))
-    return join_lookup(typed, listed_names(resolved, players), NAME_KEY, "left_anti")
+    return unmatched_among(resolved, players.where(is_available()), listed_names(resolved, players))
+
+
+def unmatched_among(resolved: DataFrame, available: DataFrame, listed: DataFrame) -> DataFrame:
+    """``unmatched``, given the available rows and the distinct match keys that are ``listed`` in them."""
+    typed = exclusions(join_lookup(resolved, available.select("slate_id").distinct(), ["slate_id"], "left_semi"))
+    return join_lookup(typed, listed, NAME_KEY, "left_anti")
 
 
 def most_excluded(resolved: DataFrame, players: DataFrame, count: int = 5) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 import pytest
 
+from slatewright.lineups import requests
+from slatewright.lineups.goal import Goal
 from slatewright.session import build_session, shared_dir
 from slatewright.sources import folders, stored
 
@@ -36,6 +38,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir(request) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
 
 
@@ -55,3 +59,9 @@ def stop_before_commit(monkeypatch):
             yield
 
     return stopped
+
+
+@pytest.fixture
+def overspending_search(monkeypatch):
+    """Makes the search for requests overlook the cap, so that lineups of dear slates fail their recheck."""
+    monkeypatch.setattr(requests, "Goal", lambda shapes, cap, count, gap: Goal(shapes, 10 * cap, count, gap))

@@ -1,20 +1,25 @@
 """Shortlisting and search together, against enumerating every lineup of many small, odd pools."""
 
+import itertools
 import random
 from statistics import fmean
+from unittest.mock import ANY
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from slatewright.lineups import selection
+from slatewright.lineups import large, selection, shortlist
 from slatewright.lineups.requests import RequestPools
+from slatewright.lineups.saved import validate
 from slatewright.lineups.shortlist import best_labels_per_price, best_per_price, depths_for
-from slatewright.operators.cleaning import usable_players
-from slatewright.operators.exclusions import resolve
+from slatewright.operators.cleaning import readiness, usable_players
+from slatewright.operators.exclusions import position_levels, resolve, scored_pools
 from slatewright.rules import CLASSIC, RosterRules, Slot
 from tests.support import rosters
 from tests.support.compare import grouped, rows_of
-from tests.support.samples import frame, random_pool, request, slate
+from tests.support.samples import frame, one_lineup_slate, random_pool, request, slate
 
 # Each has one position that is much deeper than a shortlist, so that candidates really are dropped.
 SIZES = [(2, 4, 5, 2, 2), (1, 2, 15, 1, 1), (1, 17, 3, 1, 1), (1, 2, 4, 24, 1), (30, 3, 4, 1, 1), (1, 3, 4, 1, 30)]
@@ -153,3 +158,100 @@ def test_a_shortlist_grows_with_the_price_list_and_not_with_the_pool(spark):
     labelled = best_labels_per_price(pool.withColumn("label", F.col("member_id") % 101), ["slate_id"], depths, spare=2)
     assert best_per_price(pool, ["slate_id"], depths).count() == 7 * sum(depths)
     assert labelled.count() == 7 * sum(depth * (depth + 2) for depth in depths)
+
+
+def test_search_readiness_and_validation_share_one_exact_cap(spark):
+    cases = [
+        (["60000000", "-60000000", *["5000"] * 7], 35_000),
+        (["5555.5555555"] * 9, 49_999.9999995),
+        (["10000.0000004", *["5000.0000004"] * 8], None),
+        (["5555.2", *["5555.6"] * 8], 50_000),
+        (["1e300", "-1e300", *["7000"] * 7], 49_000),
+        (["1e300", "-1e300", *["7200"] * 7], None),
+        (["1e308", "1e308", "-1e308", "-1e308", *["10000"] * 5], 50_000),
+        (["1e-15", *["6250"] * 8], None),
+        (["-1e200", *["9000"] * 8], -1e200),
+    ]
+    rows = [row for key, (salaries, _) in enumerate(cases) for row in one_lineup_slate(key, salaries)]
+    players = frame(spark, "slate_players", rows)
+    saved = [{"lineup_id": key, "slate_id": key, "member_rows": list(range(9))} for key in range(len(cases))]
+    usable, expected = usable_players(players), {key: total for key, (_, total) in enumerate(cases) if total}
+    for totals in (
+        selection.best_lineups(selection.as_candidates(usable)).select("slate_id", "total_salary"),
+        readiness(players).where("can_field").select("slate_id", "cheapest_roster"),
+        validate(frame(spark, "saved_lineups", saved), usable).where("legal").select("slate_id", "total_salary"),
+    ):
+        assert dict(totals.collect()) == expected
+
+
+def test_exactly_the_slates_that_can_field_a_lineup_get_their_best(spark):
+    draw, pools = random.Random(1), {}
+    near = [50_000 / 9, 5555.5555555, 5555.5555556, 5555.555555555555, 5555.56, 5555.6]
+    for seed in range(300):
+        prices = near * 4 + draw.choice([[], [6e7, -6e7], [1e300, -1e300], [5555.55]])
+        salaries = (draw.choice(prices) for _ in itertools.count())
+        pool = random_pool(seed, (1, 3, 4, 2, 2))
+        pools[seed] = [player | {"salary": paid, "salary_raw": repr(paid)} for player, paid in zip(pool, salaries)]
+    players = frame(spark, "slate_players", [row for pool in pools.values() for row in pool])
+    found = grouped(rows_of(selection.best_lineups(selection.as_candidates(usable_players(players)))), "slate_id")
+    assert found.keys() == {row.slate_id for row in readiness(players).where("can_field").collect()}
+    assert 30 < len(found) < 270
+    for seed, pool in pools.items():
+        expected = sorted((rosters.total(lineup, "score") for lineup in rosters.all_lineups(pool)), reverse=True)[:3]
+        chosen = rosters.check_lineups([row | {"total_salary": ANY} for row in found[seed]], pool)
+        assert [rosters.total(lineup, "score") for lineup in chosen] == pytest.approx(expected, abs=1e-7), seed
+
+
+def test_an_excluded_outlier_leaves_no_trace_in_the_replacement_level(spark):
+    outlier = one_lineup_slate(1, ["1"] * 9)[4] | {"row_ord": 9, "name": "Big", "avg_points_raw": "1e18"}
+    players = frame(spark, "slate_players", [*one_lineup_slate(1, ["5000"] * 9), outlier])
+    asked = resolve(frame(spark, "lineup_requests", [request(1, exclude="big", method="vorp")]))
+    levels = position_levels(asked, usable_players(players)).collect()
+    assert [row.replacement_level for row in levels] == pytest.approx([10.3] * 5, abs=1e-14)
+    assert [row.total_points for row in RequestPools.build(asked, players).lineups().collect()] == pytest.approx([0])
+    scored = scored_pools(asked, usable_players(players)).collect()
+    assert [row.objective_points for row in scored] == pytest.approx([0] * 9)
+
+
+class TestAcrossTasks:
+    """The same results if most pools count as large, with a coarse grid, few seeds and small pieces."""
+
+    @pytest.fixture(autouse=True)
+    def small_tasks(self, monkeypatch):
+        monkeypatch.setattr(shortlist, "TASK_CANDIDATES", 13)
+        for name, value in {"GRID_CELLS": 256, "SEEDS_PER_SLOT": 3, "CANDIDATES_PER_PIECE": 8}.items():
+            monkeypatch.setattr(large, name, value)
+
+    def test_best(self, candidates, legal):
+        test_best_lineups(3, candidates, legal)
+
+    def test_team_limits(self, candidates, legal):
+        test_team_limits(3, candidates, legal)
+
+    def test_stacks(self, candidates, legal):
+        test_stacks(candidates, legal)
+
+    def test_cap_frontier(self, candidates, legal):
+        test_cap_frontier(candidates, legal)
+
+    def test_requests(self, spark, players, legal):
+        test_requests_that_share_a_slate_get_their_own_optimum(spark, players, legal)
+
+
+def test_a_slate_of_twenty_thousand_with_a_convex_score(spark):
+    draw = np.random.default_rng(0)
+    slot, salary = draw.choice(5, 20_000, p=[0.12, 0.08, 0.17, 0.25, 0.38]), draw.integers(2_000, 11_001, 20_000)
+    score = 0.003 * salary + 1e-8 * salary**2
+    pool = {"slate_id": 0 * slot, "member_id": range(20_000), "slot": slot.astype("int32"), "salary": 1.0 * salary}
+    found = selection.best_lineups(spark.createDataFrame(pa.table(pool | {"score": score}))).collect()
+
+    # The best total for every whole number of dollars spent, with and without the FLEX filled.
+    by_flex = [np.full(50_001, -np.inf) for _ in range(2)]
+    by_flex[0][0] = 0
+    for code, (_, least, most) in enumerate(CLASSIC.slots):
+        picked = [np.array(by_flex), *np.full((most, 2, 50_001), -np.inf)]
+        for (paid, points), n in itertools.product(zip(salary[slot == code], score[slot == code]), range(most, 0, -1)):
+            np.maximum(picked[n][:, paid:], picked[n - 1][:, :-paid] + points, out=picked[n][:, paid:])
+        by_flex = [picked[least][0], np.maximum(picked[least][1], picked[most][0 if most > least else 1])]
+    assert len({tuple(row.member_rows) for row in found}) == 3
+    assert max(row.total_points for row in found) == pytest.approx(by_flex[1].max(), abs=1e-9)
