@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.numbers import array_mean, finite
+from slatewright.functions.times import utc_date
 from slatewright.operators.cleaning import with_match_key
 from slatewright.operators.skew import join_lookup, top_rows, with_previous
 
@@ -32,21 +33,34 @@ def with_recent_form(results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
     ``n_games`` counts them, ``form_points`` is their mean, ``form_change`` the latest minus the one before,
     and ``last_game_id`` the latest one's game.
     """
+    return _with_form(_with_scored_games(results, max(games, 2)), games)
+
+
+def coming_form(coming: DataFrame, results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
+    """Per player and game in ``coming``: the form that ``with_recent_form`` would give a new result for them."""
+    asked = coming.select("player_id", *GAME_ORDER).dropna().distinct().withColumn("is_coming", F.lit(True))
+    known = results.select("player_id", *GAME_ORDER, "points")
+    looked_back = _with_scored_games(known.unionByName(asked, allowMissingColumns=True), max(games, 2) + 1)
+    # A new result would replace one that is already there for its game.
+    others = F.filter("previous", lambda game: game["game_id"] != F.col("game_id"))
+    return _with_form(looked_back.where("is_coming").select(*RESULT_KEY, others.alias("previous")), games)
+
+
+def _with_scored_games(results: DataFrame, count: int) -> DataFrame:
     scored = F.when(F.col("points").isNotNull(), F.struct("points", "game_id"))
+    return with_previous(results, "player_id", GAME_ORDER, scored, count, cut_on="game_id")
+
+
+def _with_form(looked_back: DataFrame, games: int) -> DataFrame:
     points = F.col("previous.points")
     recent = F.slice(points, 1, games)
-    return (
-        with_previous(results, "player_id", GAME_ORDER, scored, max(games, 2), cut_on="game_id")
-        .withColumns(
-            {
-                "n_games": F.array_size(recent),
-                "form_points": array_mean(recent),
-                "form_change": F.get(points, 0) - F.get(points, 1),
-                "last_game_id": F.get("previous.game_id", 0),
-            }
-        )
-        .drop("previous")
-    )
+    form = {
+        "n_games": F.array_size(recent),
+        "form_points": array_mean(recent),
+        "form_change": F.get(points, 0) - F.get(points, 1),
+        "last_game_id": F.get("previous.game_id", 0),
+    }
+    return looked_back.withColumns(form).drop("previous")
 
 
 def latest_form(results: DataFrame, games: int = FORM_GAMES) -> DataFrame:
@@ -94,19 +108,22 @@ def with_roster_spell(results: DataFrame, rosters: DataFrame) -> DataFrame:
     return merged.withColumn("has_roster", F.col("from_week").isNotNull()).drop("from_week", "next_from_week")
 
 
-def with_weather(results: DataFrame, games: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add ``roof``, ``has_reading`` and the fields of the game's last weather report up to kickoff."""
+def with_last_reading(games: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``has_reading``, null without one, and the fields of each game's last weather report up to kickoff."""
     kickoffs = games.select("game_id", "kickoff_at")
     known = join_lookup(reports, kickoffs, ["game_id"], also=F.col("observed_at") <= F.col("kickoff_at"))
     readings = top_rows(known, ["game_id"], [F.desc("observed_at")], 1)
-    conditions = games.select("game_id", "roof").join(
-        readings.select("game_id", F.lit(True).alias("has_reading"), *_READING), "game_id", "left"
-    )
+    return games.join(readings.select("game_id", F.lit(True).alias("has_reading"), *_READING), "game_id", "left")
+
+
+def with_weather(results: DataFrame, games: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``roof``, ``has_reading`` and the fields of the game's last weather report up to kickoff."""
+    conditions = with_last_reading(games, reports).select("game_id", "roof", "has_reading", *_READING)
     return join_lookup(results, conditions, ["game_id"], "left").fillna({"has_reading": False})
 
 
-def with_history_link(usable: DataFrame, rosters: DataFrame, results: DataFrame) -> DataFrame:
-    """Give slate rows their ``player_id``, found by name and team in the latest season, and its ``latest_form``.
+def with_player_id(usable: DataFrame, rosters: DataFrame, per_player: DataFrame | None = None) -> DataFrame:
+    """Give slate rows their ``player_id``, found by name and team in the latest season, and its row of ``per_player``.
 
     ``n_candidates`` counts the players who match. Namesakes within a team are never guessed between.
     """
@@ -119,6 +136,31 @@ def with_history_link(usable: DataFrame, rosters: DataFrame, results: DataFrame)
         .agg(F.count_distinct("player_id").cast("int").alias("n_candidates"), F.min("player_id").alias("player_id"))
         .withColumn("player_id", F.when(F.col("n_candidates") == 1, F.col("player_id")))
     )
+    if per_player is not None:
+        identities = join_lookup(identities, per_player, ["player_id"], "left")
+    linked = join_lookup(with_match_key(usable), identities, keys, "left")
+    return linked.fillna({"n_candidates": 0}).drop("normalized_name")
+
+
+def with_history_link(usable: DataFrame, rosters: DataFrame, results: DataFrame) -> DataFrame:
+    """``with_player_id``, and that player's ``latest_form``."""
     form = latest_form(results).select("player_id", "n_games", "form_points")
-    linked = join_lookup(with_match_key(usable), join_lookup(identities, form, ["player_id"], "left"), keys, "left")
-    return linked.fillna({"n_candidates": 0, "n_games": 0}).drop("normalized_name")
+    return with_player_id(usable, rosters, form).fillna({"n_games": 0})
+
+
+def with_coming_game(usable: DataFrame, games: DataFrame) -> DataFrame:
+    """Add ``game_id``, ``season``, ``week`` and the ``opponent`` of the game that a slate row's ``game_info`` names.
+
+    The text starts like 'AWAY@HOME 10/03/2021', with the date in New York. Of several such games the lowest id counts.
+    """
+    day = F.date_format(utc_date(F.from_utc_timestamp("kickoff_at", "America/New_York")), "MM/dd/yyyy")
+    labels = games.groupBy(F.concat("away_team", F.lit("@"), "home_team", F.lit(" "), day).alias("label"))
+    labels = labels.agg(F.min(F.struct("game_id", "season", "week", "home_team", "away_team")).alias("game"))
+    # A label ends in a date, so only the beginnings of a text that end in one are looked up.
+    texts = usable.select("game_info").distinct().withColumn("parts", F.split("game_info", r"(?<= \d\d/\d\d/\d{4})"))
+    beginnings = F.transform("parts", lambda _, place: F.array_join(F.slice("parts", 1, place + 1), ""))
+    named = join_lookup(texts.select("game_info", F.explode(beginnings).alias("label")), labels, ["label"])
+    found = join_lookup(usable, named.groupBy("game_info").agg(F.min("game").alias("game")), ["game_info"], "left")
+    home, away = F.col("game.home_team"), F.col("game.away_team")
+    opponent = F.when(F.col("team") == home, away).when(F.col("team") == away, home)
+    return found.select(*usable.columns, "game.game_id", "game.season", "game.week", opponent.alias("opponent"))

@@ -119,6 +119,11 @@ def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.write_training_table(spark, data_dir, scratch_dir(spark, "training"))
 
 
+def build_slate_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable slate row's player, coming game and opponent with the ten features, written and read back."""
+    return jobs.write_slate_features(spark, data_dir, scratch_dir(spark, "slate-features"))
+
+
 def forest_points_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest season's points as predicted by a random forest trained on the earlier ones."""
     return points.predict_latest_season(jobs.read_training_table(spark, data_dir), points.random_forest)
