@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from slatewright.plans import history, lineups, slates
+from slatewright.plans import history, lineups, requests, slates
 from slatewright.queries import catalog
 from slatewright.rules import RosterRules
 from slatewright.session import build_session, scratch_scope
+from slatewright.sources.outputs import Output, describe_outputs
 from slatewright.sources.stored import publish
-from slatewright.sources.tables import read_table
 from slatewright.streaming.history import DefenseTotals, PlayerForm
-from slatewright.streaming.lineups import LineupChecks, LineupRequests
+from slatewright.streaming.lineups import LineupChecks, LineupRequests, RefreshedRequests
 from slatewright.streaming.slates import ContestLinks, SlateRefresh
 
 JOBS = {
@@ -29,7 +30,9 @@ JOBS = {
     "replace-snapshots": slates.replace_snapshots,
     "refresh-contests": slates.refresh_linked_slates,
     "weekly-refresh": slates.run_weekly_refresh,
-    "answer-requests": lineups.answer_requests,
+    "answer-requests": requests.answer_requests,
+    "refresh-and-answer": requests.refresh_and_answer,
+    "csv-lineups": lineups.lineups_from_csv_folder,
     "link-lineups": lineups.lineups_from_links,
     "projected-lineups": lineups.project_and_select,
     "check-lineups": lineups.check_saved_lineups,
@@ -38,12 +41,14 @@ JOBS = {
     "archive": history.archive_history,
     "encode-positions": history.encode_result_positions,
     "training-table": history.write_training_table,
+    "slate-features": history.write_slate_features,
     "compare-models": history.compare_points_models,
 }
 STREAMS = {
     "stream-slates": SlateRefresh,
     "stream-links": ContestLinks,
     "stream-requests": LineupRequests,
+    "stream-refreshed-requests": RefreshedRequests,
     "stream-checks": LineupChecks,
     "stream-form": PlayerForm,
     "stream-defenses": DefenseTotals,
@@ -53,6 +58,7 @@ STREAMS = {
 OPTIONS = {
     "base_url": ("--base-url", {"help": "address of the player lists"}),
     "count": ("--count", {"type": int, "help": "lineups per pool"}),
+    "csv_dir": ("--csv-dir", {"metavar": "DIR", "help": "folder of CSV lists to use instead of player_files"}),
     "csv_folder": ("--csv-folder", {"action": "store_true", "help": "the input is a folder of CSV files"}),
     "folds": ("--folds", {"type": int, "help": "cross-validation folds"}),
     "per_team": ("--per-team", {"type": int, "help": "most members of one team"}),
@@ -60,7 +66,7 @@ OPTIONS = {
     "rules": ("--salary-cap", {"type": lambda cap: RosterRules(float(cap)), "metavar": "CAP", "help": "salary cap"}),
     "runs": ("--runs", {"type": int, "help": "runs to cut the loads into"}),
     "seasons": ("--seasons", {"type": int, "nargs": "+", "help": "seasons to write"}),
-    "slate_players": ("--players", {"metavar": "DIR", "help": "folder that holds slate_players.parquet"}),
+    "slate_players": ("--players", {"metavar": "DIR", "help": "slate store, or folder with slate_players.parquet"}),
     "until": ("--until", {"type": datetime.fromisoformat, "help": "ISO time to run up to, UTC unless stated"}),
 }
 
@@ -74,6 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.add_argument("--input", dest="input_dir", required=True, help=input_help)
         command.add_argument("--output", dest="output_dir", required=True, help="folder to write to")
+        command.add_argument("--snapshot", action="store_true", help="also write the main result as one Parquet folder")
         for parameter in inspect.signature(target).parameters.values():
             if parameter.name in OPTIONS:
                 flag, settings = OPTIONS[parameter.name]
@@ -91,16 +98,21 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, command: str, **arguments) -> None:
-    """Carry out one parsed command line."""
-    if command in STREAMS:
-        start = [arguments.pop(name) for name in ("input_dir", "files_per_batch", "every")]
-        if "slate_players" in arguments:
-            arguments["slate_players"] = read_table(spark, arguments["slate_players"], "slate_players")
-        STREAMS[command](spark, **arguments).start(*start).awaitTermination()
-    else:
-        with scratch_scope(spark):
-            JOBS.get(command, _write_query)(spark, **arguments)
+def run(spark: SparkSession, command: str, snapshot: bool = False, **arguments) -> dict[str, Output]:
+    """Carry out one parsed command line, and return where its tables now are."""
+    if "slate_players" in arguments:
+        arguments["slate_players"] = requests.open_player_lists(spark, arguments["slate_players"])
+    with scratch_scope(spark):
+        if command in STREAMS:
+            start = [arguments.pop(name) for name in ("input_dir", "files_per_batch", "every")]
+            stream = STREAMS[command](spark, **arguments)
+            stream.start(*start).awaitTermination()
+            result = stream.result()
+        else:
+            result = JOBS.get(command, _write_query)(spark, **arguments)
+        if snapshot:
+            publish(result, f"{arguments['output_dir']}/snapshot")
+    return describe_outputs(spark, arguments["output_dir"])
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -108,9 +120,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("slatewright").setLevel(logging.INFO)
     with build_session(f"slatewright {arguments.command}") as spark:
-        run(spark, **vars(arguments))
+        outputs = run(spark, **vars(arguments))
+    print(json.dumps({table: output._asdict() for table, output in outputs.items()}, indent=2))
 
 
-def _write_query(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> None:
+def _write_query(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
     """Write the result of a ready-made query as Parquet."""
-    publish(catalog()[name](spark, input_dir), f"{output_dir}/{name}")
+    return publish(catalog()[name](spark, input_dir), f"{output_dir}/{name}")

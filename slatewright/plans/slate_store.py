@@ -12,12 +12,12 @@ from slatewright.models.salary import fit_slates
 from slatewright.models.series import SERIES_SCHEMA, series_documents
 from slatewright.operators.cleaning import is_available, is_usable, usable_players
 from slatewright.operators.skew import join_lookup
-from slatewright.session import materialize, side_by_side
-from slatewright.sources.downloads import FIT_HEADERS, current_files, missing_headers, whole_records
+from slatewright.session import side_by_side
+from slatewright.sources.downloads import FIT_HEADERS, missing_headers, player_records, succeeded, whole_records
 from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS
 
-_LIST_SCHEMA = f"edition string, file_id bigint, {SCHEMAS['slate_players']}, other_fields string"
+_LIST_SCHEMA = f"edition string, file_id bigint, {SCHEMAS['slate_players']}, other_fields string, is_complete boolean"
 _SERIES_SCHEMA = f"edition string, {SERIES_SCHEMA}"
 _INDEX_SCHEMA = (
     "slate_id bigint, edition string, file_id bigint, fetched_at timestamp, status string, "
@@ -30,16 +30,18 @@ class SlateStore:
 
     Each update appends its lists and series under a fresh *edition* and only then points the ``index``
     at it. Readers go through the index, so an update that stops early has changed nothing, and an update
-    writes only the slates that it replaces.
+    writes only the slates that it replaces. A store keeps the ``list_format`` that it was first written in.
     """
 
     def __init__(self, spark: SparkSession, path: str, list_format: str = "parquet"):
         self.spark = spark
-        self.index = StoredTable(spark, f"{path}/slates", _INDEX_SCHEMA, key=("slate_id",))
-        self.rejected = StoredTable(
-            spark, f"{path}/rejected_files", "file_id bigint, slate_id bigint, status string", key=("file_id",)
-        )
-        self._lists = StoredTable(spark, f"{path}/player_lists", _LIST_SCHEMA, list_format, current=self._indexed)
+        self.index = StoredTable(spark, f"{path}/slates", _INDEX_SCHEMA, key=("slate_id",), bucket_by="slate_id")
+        self.rejected = rejected_files(spark, path)
+        lists = {
+            name: StoredTable(spark, f"{path}/{folder}", _LIST_SCHEMA, name, current=self._indexed)
+            for name, folder in {"parquet": "player_lists", "csv": "player_lists_csv"}.items()
+        }
+        self._lists = next((table for table in lists.values() if table.exists()), lists[list_format])
         self._series = StoredTable(
             spark, f"{path}/series", _SERIES_SCHEMA, "json", partition_by="model_type", current=self._indexed
         )
@@ -48,6 +50,11 @@ class SlateStore:
         """Every slate's current rows, with the ``file_id`` that they came from."""
         return self._lists.read().drop("edition")
 
+    def with_file_id(self, rows: DataFrame) -> DataFrame:
+        """Add the ``file_id`` of the current list of each row's slate; null for a seeded list and without one."""
+        held = self.index.read(among=rows.select("slate_id")).select("slate_id", "file_id")
+        return join_lookup(rows, held, ["slate_id"], "left")
+
     def series(self) -> DataFrame:
         """The series documents of the slates whose current list has been fitted."""
         return self._series.read().drop("edition")
@@ -67,29 +74,28 @@ class SlateStore:
         With ``fit``, the replaced slates get their four series, and their line in the index.
         """
         edition = F.lit(_new_edition())
-        changed = materialize(self._newer_files(parsed.drop("records")))
-        records = materialize(whole_records(parsed.join(changed.select("file_id"), "file_id", "left_semi")))
-        counts = records.groupBy("file_id").agg(
-            F.count_if(is_available()).alias("n_available"), F.count_if(is_usable()).alias("n_usable")
-        )
+        changed = parsed.join(self._newer_files(parsed), "file_id", "left_semi")
+        counts = player_records(changed).groupBy("file_id")
+        counts = counts.agg(F.count_if(is_available()).alias("n_available"), F.count_if(is_usable()).alias("n_usable"))
         entries = changed.join(counts, "file_id", "left").fillna({"n_available": 0, "n_usable": 0})
         writes = [
-            lambda: self._lists.append(records.withColumn("edition", edition)),
+            lambda: self._lists.append(whole_records(changed).withColumn("edition", edition)),
             lambda: self.rejected.append(parsed.where(F.col("status") != "readable")),
         ]
         if fit:
-            complete = changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0).select("file_id")
-            rows = materialize(usable_players(join_lookup(records, complete, ["file_id"], "left_semi")))
+            rows = usable_players(player_records(changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0)))
             entries = entries.join(fit_lines(rows, ["slate_id"]), "slate_id", "left")
             writes.append(lambda: self._add_series(rows, edition))
         side_by_side(self.spark, *writes)
         self._point_to(entries.withColumn("edition", edition))
 
     def _newer_files(self, files: DataFrame) -> DataFrame:
-        age = F.struct("fetched_at", "file_id")
-        held = self.index.read(among=files.select("slate_id")).where(F.col("file_id").isNotNull())
-        newest = current_files(files).join(held.select("slate_id", age.alias("held")), "slate_id", "left")
-        return newest.where(F.col("held").isNull() | (age > F.col("held")))
+        """The ids of the files that are newer than all others of their slate, the stored one included."""
+        age = ["slate_id", "fetched_at", "file_id"]
+        held = self.index.read(among=files.select("slate_id")).select(*age, F.lit(True).alias("held"))
+        offered = files.where(succeeded() & F.col("slate_id").isNotNull()).select(*age, F.lit(False).alias("held"))
+        newest = offered.unionByName(held).groupBy("slate_id").agg(F.max(F.struct(*age, "held")).alias("newest"))
+        return newest.where("NOT newest.held").select("newest.file_id")
 
     def _add_series(self, usable: DataFrame, edition: Column) -> None:
         self._series.append(series_documents(usable, fit_slates(usable)).withColumn("edition", edition))
@@ -102,5 +108,11 @@ class SlateStore:
         return join_lookup(rows, self.index.read().select(keys), keys, "left_semi")
 
 
+def rejected_files(spark: SparkSession, path: str) -> StoredTable:
+    """The table of the downloads that failed or could not be read, each once, with the reason as its ``status``."""
+    schema = "file_id bigint, slate_id bigint, status string"
+    return StoredTable(spark, f"{path}/rejected_files", schema, key=("file_id",))
+
+
 def _new_edition() -> str:
     return uuid.uuid4().hex[:12]

@@ -10,7 +10,8 @@ from slatewright.lineups.documents import with_records
 from slatewright.lineups.requests import RequestPools
 from slatewright.models.salary import EXACT_MODELS
 from slatewright.operators import exclusions
-from slatewright.plans.lineups import answer_requests
+from slatewright.operators.skew import on_all_cores
+from slatewright.plans.requests import answer_requests, refresh_and_answer
 from slatewright.queries.players import clean_players
 from slatewright.session import scratch_dir
 from slatewright.sources.tables import read_table
@@ -25,7 +26,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def _pools(spark: SparkSession, data_dir: str, *objectives: str) -> RequestPools:
     requests = _requests(spark, data_dir)
     chosen = requests.where(F.col("objective").isin(*objectives)) if objectives else requests
-    return RequestPools.build(chosen, read_table(spark, data_dir, "slate_players"))
+    return RequestPools.build(chosen, on_all_cores(read_table(spark, data_dir, "slate_players")))
 
 
 def parse_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,11 +110,18 @@ def exclusion_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_request_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's three best lineups as display text: their players, objective total and salary."""
-    usable = clean_players(spark, data_dir)
-    lineups = with_records(_pools(spark, data_dir).lineups(), usable, ["request_id"])
+    pools = _pools(spark, data_dir)
+    lineups = with_records(pools.lineups(), pools.players, ["request_id"]).where("error IS NULL")
     return lineups.select("request_id", "lineup_rank", *lineup_texts(F.col("lineup"), points="objective_points"))
 
 
 def optimal_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's three best lineups under its own objective and exclusions, read back from its answer."""
-    return answer_requests(spark, data_dir, scratch_dir(spark, "answers"))
+    answered = answer_requests(spark, data_dir, scratch_dir(spark, "answers"))
+    return answered.where("lineup_rank > 0").drop("file_id", "status", "n_pool")
+
+
+def refresh_and_answer_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's outcome and lineups after each linked slate has been given its newest downloaded list."""
+    answered = refresh_and_answer(spark, data_dir, scratch_dir(spark, "refreshed-answers"))
+    return answered.drop("total_avg_points", "solver_status")

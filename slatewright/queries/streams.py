@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slatewright.session import scratch_dir
 from slatewright.sources.tables import read_table
 from slatewright.streaming.history import DefenseTotals, PlayerForm
-from slatewright.streaming.lineups import LineupChecks, LineupRequests
+from slatewright.streaming.lineups import LineupChecks, LineupRequests, RefreshedRequests
 from slatewright.streaming.slates import ContestLinks, SlateRefresh
 
 
@@ -27,6 +27,12 @@ def stream_lineup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return LineupRequests(spark, scratch_dir(spark, "lineup-requests"), players).replay(data_dir)
 
 
+def stream_refreshed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request's outcome and best lineup under the player list that was in force when it was made."""
+    players = read_table(spark, data_dir, "slate_players")
+    return RefreshedRequests(spark, scratch_dir(spark, "refreshed-requests"), players).replay(data_dir)
+
+
 def stream_lineup_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved, legal and over-the-cap lineups of every slate and hour."""
     players = read_table(spark, data_dir, "slate_players")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slatewright.functions.csv_text import has_open_quote, split_fields, split_records
 from slatewright.functions.numbers import to_id
 from slatewright.operators.skew import join_lookup, spread, top_rows
+from slatewright.sources.folders import scanned_files
 
 # The header under which the site lists each of our columns.
 HEADERS = {
@@ -36,40 +37,44 @@ def missing_headers(required: list[str]) -> Column:
 def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Present the ``*.csv`` files under a folder as rows of ``player_files``. A missing folder raises.
 
-    The slate is named by a ``slate_id=<n>`` folder, or else by the digits that start the file name.
-    The file id is a hash of the path, and both times are the file's modification time.
+    A path may state ``slate_id=<n>``, ``file_id=<n>`` and ``fetched_at=<microseconds since 1970>`` anywhere. Failing
+    that, the slate is the number that starts the file name, the id a hash of the path, and the time the file's own.
     """
     files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     contents = files.select(F.col("_metadata.file_path").alias("uri"), "modificationTime", "content")
-    # The scan skips files of zero bytes, but they are in its listing and have to be reported as empty.
-    listing = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
     path = F.regexp_replace("uri", ":/+", ":/").alias("path")
-    in_folder = F.regexp_extract("path", r".*/slate_id=(\d+)/", 1)
-    in_name = F.regexp_extract("path", r"/(\d+)[^/]*\z", 1)
+
+    def stated(name: str) -> Column:
+        return F.regexp_extract("path", rf".*{name}=(-?\d+)", 1).try_cast("bigint")
+
     modified = F.coalesce("modificationTime", F.timestamp_micros(F.lit(0)))
-    return (
-        listing.select(path)
-        .join(contents.select(path, "modificationTime", "content"), "path", "left")
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.coalesce(to_id(in_folder), to_id(in_name)).alias("slate_id"),
-            modified.alias("fetched_at"),
-            modified.alias("landed_at"),
-            F.lit(200).alias("http_status"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
-            "path",
-        )
+    # The scan skips files of zero bytes, but they are in its listing and have to be reported as empty.
+    listed = scanned_files(files).select(path).join(contents.select(path, "*"), "path", "left")
+    return listed.select(
+        F.coalesce(stated("file_id"), F.xxhash64("path")).alias("file_id"),
+        F.coalesce(stated("slate_id"), to_id(F.regexp_extract("path", r"/(\d+)[^/]*\z", 1))).alias("slate_id"),
+        F.coalesce(F.timestamp_micros(stated("fetched_at")), modified).alias("fetched_at"),
+        modified.alias("landed_at"),
+        F.lit(200).alias("http_status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
+        "path",
     )
 
 
 def distinct_files(files: DataFrame) -> DataFrame:
-    """Each download once, however often it was delivered."""
-    return top_rows(files, ["file_id"], ["landed_at"], 1)
+    """Each download once, however often it was delivered. The bodies are shuffled once, as parsing wants them."""
+    return top_rows(spread(files, ["file_id"]), ["file_id"], ["landed_at"], 1)
+
+
+def current_file_ids(files: DataFrame) -> DataFrame:
+    """The ``file_id`` of each slate's newest successful download, found without reading any body."""
+    newest = files.where(succeeded()).groupBy("slate_id").agg(F.max(F.struct("fetched_at", "file_id")).alias("newest"))
+    return newest.select("newest.file_id")
 
 
 def current_files(files: DataFrame) -> DataFrame:
     """Each slate's newest successful download, readable or not."""
-    return top_rows(files.where(succeeded()), ["slate_id"], [F.desc("fetched_at"), F.desc("file_id")], 1)
+    return distinct_files(files.join(current_file_ids(files), "file_id", "left_semi"))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -115,7 +120,8 @@ def player_records(parsed: DataFrame, with_record: bool = False) -> DataFrame:
     """One row per record of the readable ``parse_files``, numbered in file order by ``row_ord``.
 
     Empty and absent fields are null; all other text is unchanged. ``with_record`` adds ``record``,
-    a map from every header of the file to the record's field.
+    a map from every header of the file to the record's field, and ``is_complete``: whether the file has all
+    the columns that lineups need.
     """
 
     def field(place: Column) -> Column:
@@ -127,6 +133,7 @@ def player_records(parsed: DataFrame, with_record: bool = False) -> DataFrame:
         "slate_id",
         "records",
         names.alias("names"),
+        (F.array_size(missing_headers(LINEUP_HEADERS)) == 0).alias("is_complete"),
         F.transform(names, lambda name: F.array_position("header", name)).alias("places"),
         *(F.array_position("header", header).alias(column) for column, header in HEADERS.items()),
     )
@@ -134,6 +141,7 @@ def player_records(parsed: DataFrame, with_record: bool = False) -> DataFrame:
     columns["source_id"] = to_id(columns["source_id"])
     if with_record:
         columns["record"] = F.map_from_arrays("names", F.transform("places", field))
+        columns["is_complete"] = F.col("is_complete")
     return layouts.select("*", F.posexplode("records").alias("row_ord", "fields")).select(
         "file_id",
         F.col("row_ord").cast("bigint"),
@@ -150,7 +158,7 @@ def whole_records(parsed: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per download: its status, size and missing headers, and whether it is its slate's current file."""
-    current = current_files(files).select("file_id", F.lit(True).alias("is_current"))
+    current = current_file_ids(files).withColumn("is_current", F.lit(True))
     return join_lookup(parse_files(distinct_files(files)), current, ["file_id"], "left").select(
         "file_id",
         "slate_id",

@@ -8,12 +8,13 @@ new numbered folder and counts only once an empty file of the same name is in ``
     history/_commits/v00000001-all
     history/_commits/v00000002-more
 
-Nothing is ever deleted here. Folders before the newest committed ``all`` are no longer read, and
-are left to the storage's retention rules. A table has one writer at a time.
+Nothing is ever deleted here. ``outputs.describe_outputs`` says which folders are still read and which
+may go. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -23,8 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slatewright.operators.skew import join_lookup, top_rows
+from slatewright.sources.buckets import bucket_paths, with_bucket
 from slatewright.sources.folders import create_marker, list_names, size_in_bytes
 
+logger = logging.getLogger(__name__)
+
 # Every so many appends, a table is rewritten as one folder if they have added this share to it. That keeps
 # reads cheap, and the cost of rewriting in proportion to what was appended.
 COMPACT_EVERY = 32
@@ -47,7 +51,8 @@ class StoredTable:
     """A table in ``path``.
 
     With a ``key``, an appended row takes the place of the earlier one with that key. ``current`` picks the rows
-    that still count, where something outside the table decides that.
+    that still count, where something outside the table decides that. ``bucket_by`` is the column that updates
+    look rows up by.
     """
 
     spark: SparkSession
@@ -56,6 +61,7 @@ class StoredTable:
     file_format: str = "parquet"
     key: tuple[str, ...] = ()
     partition_by: str | None = None
+    bucket_by: str | None = None
     current: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
@@ -101,9 +107,12 @@ class StoredTable:
         With ``among``, only rows that match one of its rows are resolved. Its columns must never change within a key.
         """
         folders = self.folders()
-        if not folders:
+        narrowed = folders and self.bucket_by and among is not None
+        paths = bucket_paths(folders, among, self.bucket_by) if narrowed else folders
+        if not paths:
             return self._empty()
-        rows = self._read_partitions(folders) if self.partition_by else self._load(self._reader(), folders)
+        reader = self._reader().option("recursiveFileLookup", True)
+        rows = self._read_partitions(folders) if self.partition_by else self._load(reader, paths)
         if among is not None:
             rows = join_lookup(rows, among.distinct(), among.columns, "left_semi")
         if self.key and len(folders) > 1:
@@ -121,7 +130,7 @@ class StoredTable:
         return reduce(DataFrame.unionByName, parts) if parts else self._empty()
 
     def _load(self, reader: DataFrameReader, paths: list[str]) -> DataFrame:
-        within_table = F.substring_index("_metadata.file_path", "/", -3 if self.partition_by else -2)
+        within_table = F.substring_index("_metadata.file_path", "/", -3 if self.partition_by or self.bucket_by else -2)
         return reader.load(paths).select(*self.fields.names, F.substring_index(within_table, "-", 1).alias("_version"))
 
     def _reader(self) -> DataFrameReader:
@@ -137,11 +146,16 @@ class StoredTable:
     def _write(self, rows: DataFrame, kind: str, check: Callable[[str], None] | None = None) -> None:
         taken = [int(name[1:9]) for name in list_names(self.spark, self.path) if name[1:9].isdigit()]
         name = f"v{max(taken, default=0) + 1:08d}-{kind}"
-        writer = rows.select(self.fields.names).write.options(**_WRITE_OPTIONS[self.file_format])
-        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=self.partition_by)
+        rows, partition = rows.select(self.fields.names), self.partition_by
+        if self.bucket_by:
+            rows, partition = with_bucket(rows, self.bucket_by)
+            rows = rows.hint("rebalance", partition)
+        writer = rows.write.options(**_WRITE_OPTIONS[self.file_format])
+        writer.save(f"{self.path}/{name}", self.file_format, partitionBy=partition)
         if check:
             check(f"{self.path}/{name}")
         create_marker(self.spark, f"{self.path}/_commits/{name}")
+        logger.info("Committed %s/%s", self.path, name)
 
 
 def publish(rows: DataFrame, path: str, file_format: str = "parquet", partition_by: str | None = None) -> DataFrame:

@@ -26,6 +26,7 @@ class PlayerForm(StreamingJob):
             spark,
             f"{output_dir}/result_versions",
             "player_id bigint, game_id bigint, season int, week int, points double, loaded_at timestamp",
+            bucket_by="player_id",
         )
         self._form = StoredTable(
             spark,

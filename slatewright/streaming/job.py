@@ -8,10 +8,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slatewright.session import scratch_dir, scratch_scope
+from slatewright.session import default_settings, scratch_dir, scratch_scope
 from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS, read_table
 
+# Without a watermark, state only grows. RocksDB keeps it off the heap, and a batch touches only its own keys.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamingJob(ABC):
     """Follows the Parquet files that land in ``<landing_dir>/<table>`` and keeps tables in ``output_dir``.
@@ -66,14 +74,9 @@ class StreamingJob(ABC):
         return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
     def _run(self, streams: list[DataFrame], trigger: dict) -> StreamingQuery:
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
-            .trigger(**trigger)
-            .foreachBatch(self._take)
-            .start()
-        )
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        with default_settings(self.spark, STATE_SETTINGS):
+            return writer.foreachBatch(self._take).start(checkpointLocation=f"{self.output_dir}/checkpoint")
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         # A stream's own session has adaptive execution off, and each action on a batch reruns its stateful steps.

@@ -45,8 +45,10 @@ class ContestLinks(StreamingJob):
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
         ids = "page_id bigint, slate_id bigint, file_id bigint"
-        self._events = StoredTable(spark, f"{output_dir}/events", f"{ids}, micros bigint")
-        self._links = StoredTable(spark, f"{output_dir}/links", f"{ids}, wait_seconds bigint", key=("page_id",))
+        self._events = StoredTable(spark, f"{output_dir}/events", f"{ids}, micros bigint", bucket_by="slate_id")
+        self._links = StoredTable(
+            spark, f"{output_dir}/links", f"{ids}, wait_seconds bigint", key=("page_id",), bucket_by="slate_id"
+        )
 
     def prepare(self, *streams: DataFrame) -> DataFrame:
         pages, files = streams

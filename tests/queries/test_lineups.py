@@ -193,6 +193,8 @@ def test_projected_lineups(result, slates):
     for slate_id, lineups in found.items():
         pool = [row | {"score": projected[slate_id, row["row_ord"]]} for row in slates[slate_id]]
         assert all(map(rosters.within_team_limit, rosters.check_lineups(lineups, pool)))
+        best = max(row["total_points"] for row in lineups)
+        assert rosters.best_total_within_team_limit(pool, at_least=best) == best
         for row in lineups:
             assert row["n_usable"] == len(pool)
             assert row["member_points"] == pytest.approx([projected[slate_id, member] for member in row["member_rows"]])

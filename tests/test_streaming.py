@@ -1,12 +1,24 @@
 """Each stream takes late and repeated rows, and resumes after a stop. All inputs are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from slatewright.streaming.history import DefenseTotals, PlayerForm
-from slatewright.streaming.lineups import LineupChecks, LineupRequests
+from slatewright.streaming.lineups import LineupChecks, LineupRequests, RefreshedRequests
 from slatewright.streaming.slates import ContestLinks, SlateRefresh
 from tests.support.compare import rows_of
-from tests.support.samples import at, download, frame, land, page, request, slate, weekly_result
+from tests.support.samples import (
+    SLATE_CSV,
+    at,
+    download,
+    frame,
+    land,
+    one_lineup_slate,
+    page,
+    request,
+    slate,
+    weekly_result,
+)
 
 
 @pytest.fixture
@@ -70,6 +82,50 @@ def test_a_request_is_answered_once(spark, tmp_path, deliver):
     ]
 
 
+def test_a_failing_request_stops_no_stream_and_state_is_kept_off_the_heap(spark, tmp_path, overspending_search):
+    players = frame(spark, "slate_players", slate() + one_lineup_slate(2, ["5000"] * 9))
+    job = LineupRequests(spark, str(tmp_path / "out"), players)
+    land(tmp_path, "lineup_requests", [request(1), request(2, slate_id=2)])
+    stream = job.start(str(tmp_path))
+    stream.awaitTermination()
+    outcomes = {row.request_id: (row.status, row.n_lineups) for row in job.result().collect()}
+    assert outcomes == {1: ("failed", 0), 2: ("ok", 1)}
+    assert "rocksdbGetCount" in stream.lastProgress["stateOperators"][0]["customMetrics"]
+
+
+def test_requests_follow_the_store_that_another_stream_refreshes(spark, tmp_path, deliver):
+    refresh = SlateRefresh(spark, str(tmp_path / "store"))
+    job = LineupRequests(spark, str(tmp_path / "out"), refresh.store)
+    for key, body in enumerate([SLATE_CSV, SLATE_CSV.replace("In Progress", "EEE@FFF")]):
+        deliver(refresh, player_files=[download(key, 1, body, hour=key)])
+        answers = deliver(job, lineup_requests=[request(key, exclude="Jose Nunez")])
+    assert [best_rows[0] for *_, best_rows in answers] == [0, 2]
+
+
+def test_a_download_that_is_read_late_revises_only_the_requests_made_after_it_landed(spark, tmp_path, deliver):
+    job = RefreshedRequests(spark, str(tmp_path / "out"), frame(spark, "slate_players", slate()))
+    asked = [request(hour) | {"requested_at": at(hour)} for hour in (1, 2, 3)]
+    first = deliver(job, lineup_requests=asked * 2, player_files=[download(9, 1, '"', hour=3)])
+    assert [answer[2:6] for answer in first] == [(None, "standard", "ok", 16)] * 2 + [(9, "standard", "no_data", 0)]
+
+    late = [download(7, 1, SLATE_CSV.replace("In Progress", ""), hour=2), download(8, 1, hour=1, http_status=500)]
+    second = deliver(job, stop=True, lineup_requests=asked, player_files=late)
+    assert (second[0], second[2]) == (first[0], first[2]) and second[1][2:6] == (7, "standard", "ok", 17)
+    assert spark.read.json(job.answers.folders()[-1]).count() == 1
+    assert {row.file_id: row.status for row in job.rejected.read().collect()} == {8: "failed", 9: "malformed"}
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, deliver):
+    job = PlayerForm(spark, str(tmp_path / "out"))
+    deliver(job, weekly_results=[weekly_result(player, 1, 10.0) for player in range(200)])
+    stored = list((tmp_path / "out" / "result_versions").rglob("*.parquet"))
+    others = [path for path in stored if 7 not in pq.read_table(path)["player_id"].to_pylist()]
+    assert len(others) == len(stored) - 1 == 15
+    for path in others:
+        path.write_text("Damaged on purpose: reading this would fail the batch.")
+    assert deliver(job, weekly_results=[weekly_result(7, 0, 20.0, load=-1_000)])[7] == (7, 2, 1, 10.0, 15.0)
+
+
 def test_a_late_lineup_counts_once_in_its_own_hour(spark, tmp_path, deliver):
     def saved(lineup_id: int, hour: float, quarterback: int) -> dict:
         members = [quarterback, 3, 4, 5, 8, 9, 10, 13, 14]
