@@ -13,7 +13,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete trees of one depth, a row each. Node ``i`` has the children ``2i + 1`` and, for greater values, ``2i + 2``."""
+    """Complete trees of one depth, a row each. Node ``i`` leads to ``2i + 1``, or to ``2i + 2`` for greater values."""
 
     base: float
     features: np.ndarray
@@ -79,4 +79,5 @@ class Boosting:
             features.append(feature)
             cuts.append(cut)
         total, weight = (np.bincount(nodes, values, 1 << self.depth) for values in (residuals, weights))
-        return np.concatenate(features), np.concatenate(cuts), self.learning_rate * total / (weight + self.shrinkage), nodes
+        leaves = self.learning_rate * total / (weight + self.shrinkage)
+        return np.concatenate(features), np.concatenate(cuts), leaves, nodes

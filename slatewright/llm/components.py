@@ -41,4 +41,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that points to a root takes part in no other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("points", "end"))
-    return ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("n")).where("points = 1 AND n > 1").isEmpty()
+    per_end = ends.groupBy("end").agg(F.max("points").alias("points"), F.count("*").alias("n"))
+    return per_end.where("points = 1 AND n > 1").isEmpty()

@@ -75,7 +75,8 @@ def find_contamination(
         return with_derived(documents, hits_of(next(shards())), outcome)
     key, scans = F.unhex(F.sha2(text, 256)), []
     for index in shards():
-        scans.append(materialize(documents.select(key.alias("key"), hits_of(index).alias("hits")).select("key", "hits.*")))
+        scanned = documents.select(key.alias("key"), hits_of(index).alias("hits"))
+        scans.append(materialize(scanned.select("key", "hits.*")))
         index.destroy()
     gathered = [F.flatten(F.collect_set(name)).alias(name) for name in ("words", "characters", "items")]
     hits = reduce(DataFrame.unionByName, scans).groupBy("key").agg(F.max("n_words").alias("n_words"), *gathered)
@@ -132,7 +133,8 @@ def _index(passages: pa.Table, width: int) -> dict:
 def _same_words(left: Words, left_firsts: np.ndarray, right: Words, right_firsts: np.ndarray, width: int) -> np.ndarray:
     """Marks the pairs of windows that agree in every word."""
     steps = np.arange(width)
-    same = pc.equal(left.take((left_firsts[:, None] + steps).ravel()), right.take((right_firsts[:, None] + steps).ravel()))
+    left_words, right_words = ((firsts[:, None] + steps).ravel() for firsts in (left_firsts, right_firsts))
+    same = pc.equal(left.take(left_words), right.take(right_words))
     return same.to_numpy(zero_copy_only=False).reshape(-1, width).all(axis=1)
 
 
@@ -154,7 +156,8 @@ class _Scanner:
         owners = words.owners[starts]
 
         def spans(start: np.ndarray, end: np.ndarray) -> pa.Array:
-            return group_into_lists(to_structs(start=start.astype(np.int32), end=end.astype(np.int32)), owners, len(texts))
+            both = to_structs(start=start.astype(np.int32), end=end.astype(np.int32))
+            return group_into_lists(both, owners, len(texts))
 
         places = (words.starts[starts], words.ends[ends - 1])
         return to_structs(

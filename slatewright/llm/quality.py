@@ -53,12 +53,12 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     def mean(parts: Words, values: np.ndarray) -> np.ndarray:
         return np.bincount(parts.owners, values, n_texts) / np.maximum(parts.counts, 1)
 
-    def repeats(parts: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def repeats(parts: Words, hashes: np.ndarray) -> np.ndarray:
         """The distinct hashes of each text, and the occurrences of its commonest one, as shares of all."""
         kinds, counts = tally(parts.owners << 40 | (hashes >> np.uint64(24)).view(np.int64))
         most = np.zeros(n_texts, np.int64)
         np.maximum.at(most, kinds >> 40, counts)
-        return np.bincount(kinds >> 40, minlength=n_texts) / np.maximum(parts.counts, 1), most / np.maximum(parts.counts, 1)
+        return np.array([np.bincount(kinds >> 40, minlength=n_texts), most]) / np.maximum(parts.counts, 1)
 
     symbol = len(_BYTE_CLASSES)
     class_of = np.full(256, symbol, np.uint8)

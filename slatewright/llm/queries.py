@@ -152,7 +152,9 @@ def _span_report(found: DataFrame, spans: Column, kinds: Sequence[str]) -> DataF
         return F.filter(spans, lambda span: span["kind"].isin(*wanted))
 
     def listed(chosen: Column) -> Column:
-        return F.array_join(F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(chosen, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(listed(of(*kinds)), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    digest = F.sha2(listed(of(*kinds)), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed(spans).alias("spans"))

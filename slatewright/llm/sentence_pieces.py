@@ -22,7 +22,6 @@ from slatewright.llm.batches import (
     map_slices,
     offsets_of,
     owners_of,
-    ranges,
     run_starts,
     to_binaries,
     to_lists,
@@ -80,7 +79,8 @@ class PieceModel:
         pairs, results = np.array(sorted(merges.items())).T.copy()
         ranks = np.unique(-np.array(source.get_score(every_id)), return_inverse=True)[1]
         spaced = ~special & [surface.startswith(b" ") for surface in surfaces]
-        model = cls(characters, pairs, ranks[results], results, byte_ids, is_byte, spaced, pa.array(surfaces), source.eos_id())
+        merging = (characters, pairs, ranks[results], results)
+        model = cls(*merging, byte_ids, is_byte, spaced, pa.array(surfaces), source.eos_id())
         if model.encode(pa.array([_PROBE]))[0].as_py() != source.encode(_PROBE, add_eos=True):
             raise ValueError(f"{path} is not a BPE model that leaves text as it is.")
         return model
@@ -159,7 +159,8 @@ class PieceModel:
             left = best[merging] & 0xFFFFFFFF
             symbols[left], ranks[left], stays[left + 1] = results[left], _NO_MERGE, False
             remaining = np.flatnonzero(stays)
-            symbols, places, words, ranks, results = (each[remaining] for each in (symbols, places, words, ranks, results))
+            symbols, places, words = symbols[remaining], places[remaining], words[remaining]
+            ranks, results = ranks[remaining], results[remaining]
             left = np.searchsorted(remaining, left)
             changed = np.concatenate([left - 1, left])
         return finished
@@ -183,7 +184,8 @@ class PieceModel:
                     left, right = symbols[first], symbols[after[first]]
                     found = self.pairs.searchsorted(left << 32 | right)
                     if self.pairs[found] == left << 32 | right:
-                        heapq.heappush(heap, (self.pair_ranks.item(found), first, left, right, self.pair_results.item(found)))
+                        rank, result = self.pair_ranks.item(found), self.pair_results.item(found)
+                        heapq.heappush(heap, (rank, first, left, right, result))
         places = [place for place, symbol in enumerate(symbols) if symbol is not None]
         return start + np.array(places), np.array([symbols[place] for place in places])
 
@@ -191,7 +193,8 @@ class PieceModel:
         """Whether every run of byte pieces is valid UTF-8 by itself, as it is in the ids of any text."""
         places = np.flatnonzero(self.is_byte[ids])
         begins = run_starts(places - np.arange(len(places))) | run_starts(np.searchsorted(offsets, places, "right"))
-        runs = to_binaries(from_binaries(self.surfaces.take(ids[places]))[0], np.append(np.flatnonzero(begins), len(places)))
+        data, _ = from_binaries(self.surfaces.take(ids[places]))
+        runs = to_binaries(data, np.append(np.flatnonzero(begins), len(places)))
         try:
             runs.cast(pa.large_string())
         except pa.ArrowInvalid:

@@ -26,7 +26,7 @@ from slatewright.llm.batches import (
     to_structs,
 )
 from slatewright.llm.boosting import sigmoid
-from slatewright.llm.training import bounded_sample, known_labels, sample_texts, with_scores
+from slatewright.llm.training import known_labels, sample_texts, with_scores
 from slatewright.llm.words import NOT_ALPHANUMERIC, HashSet, Words
 from slatewright.session import materialize
 
@@ -78,7 +78,8 @@ def fit_toxicity_model(
 
     texts = sample(confirmed, True, max_confirmed).unionByName(sample(documents, False, max_unlabelled))
     texts = texts.withColumn("family", map_slices(F.col("text"), _families, "long"))
-    texts = materialize(texts.groupBy("confirmed", "family").agg(F.min("text").alias("text")).where("family IS NOT NULL"))
+    texts = texts.groupBy("confirmed", "family").agg(F.min("text").alias("text"))
+    texts = materialize(texts).where(F.col("family").isNotNull())
     features, evidence = _telling_features(texts, prior, max_features)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
@@ -135,7 +136,8 @@ def _families(texts: pa.Array) -> pa.Array:
 
 
 def _distinct_features(texts: pa.Array) -> pa.Array:
-    kinds = [np.split(hashes, np.searchsorted(owners, range(1, len(texts)))) for owners, hashes in _features(_words(texts))]
+    later_texts = np.arange(1, len(texts))
+    kinds = [np.split(hashes, np.searchsorted(owners, later_texts)) for owners, hashes in _features(_words(texts))]
     return as_lists([sorted_distinct(np.concatenate(parts).view(np.int64)) for parts in zip(*kinds)])
 
 
@@ -152,7 +154,8 @@ def _telling_features(texts: DataFrame, prior: float, limit: int) -> tuple[np.nd
     evidence = (toxic - n * share) / F.sqrt(n * share * (1 - share))
     mostly_toxic = 2 * prior * toxic / n_toxic >= (n - toxic) / n_unlabelled
     telling = counts.where((toxic > 1) & (evidence >= _MIN_EVIDENCE) & mostly_toxic)
-    best = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
+    ranked = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    best = ranked.limit(limit).toArrow()
     features = best["feature"].to_numpy().view(np.uint64)
     return np.sort(features), best["evidence"].to_numpy()[np.argsort(features)]
 
@@ -170,7 +173,7 @@ class _Examples:
 
     @classmethod
     def of_texts(cls, texts: pa.Array, features: np.ndarray) -> _Examples:
-        """A value is the root of the feature's occurrences per 300 words; 100 more words keep a short text in bounds."""
+        """A value is the root of a feature's occurrences per 300 words; 100 more words temper a short text's."""
         words, known, cells = _words(texts), HashSet(features), []
         for owners, hashes in _features(words):
             positions, columns = known.find(hashes)
@@ -207,7 +210,8 @@ def _minimize_risk(toxic: _Examples, unlabelled: _Examples, prior: float, ridge:
     coefficients = np.append(np.zeros(len(ridge)), np.log(prior / (1 - prior)))
     mean = spread = 0.0
     for step in range(1, _STEPS + 1):
-        (mixed_loss, mixed_gradient), (toxic_loss, toxic_gradient) = (part.loss(coefficients, 0) for part in (unlabelled, toxic))
+        mixed_loss, mixed_gradient = unlabelled.loss(coefficients, 0)
+        toxic_loss, toxic_gradient = toxic.loss(coefficients, 0)
         gradient = prior * toxic.loss(coefficients, 1)[1] + np.append(ridge, 0) * coefficients
         if mixed_loss >= prior * toxic_loss:
             gradient += mixed_gradient - prior * toxic_gradient

@@ -52,4 +52,6 @@ def with_scores(
 ) -> DataFrame:
     """Add the ``score`` that ``predict`` gives each text, and ``predicted``: 1 from ``threshold`` on, else 0."""
     scores = map_slices(F.col(text_column), lambda texts: pa.array(predict(texts)), "double")
-    return with_derived(documents, scores, lambda score: {"score": score, "predicted": (score >= threshold).cast("int")})
+    return with_derived(
+        documents, scores, lambda score: {"score": score, "predicted": (score >= threshold).cast("int")}
+    )

@@ -65,10 +65,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", url_c
 
     size = rules.agg(F.sum(F.length("name") + F.length("regex"))).first()[0] or 0
     placed = F.broadcast if size <= MAX_BROADCAST_CHARACTERS else lambda side: side
-    offers = rules.select(F.struct("is_site", "name", "verdict", "regex").alias("rule"), F.explode("tokens").alias("token"))
+    rule = F.struct("is_site", "name", "verdict", "regex").alias("rule")
+    offers = rules.select(rule, F.explode("tokens").alias("token"))
     frequencies = join_lookup(tokens, placed(offers.select("token").distinct()), ["token"]).groupBy("token").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")
-    index = join_lookup(offers, frequencies, ["token"], "left").groupBy("rule").agg(F.min_by("token", rarity).alias("token"))
+    counted = join_lookup(offers, frequencies, ["token"], "left")
+    index = counted.groupBy("rule").agg(F.min_by("token", rarity).alias("token"))
 
     matches = join_lookup(tokens, placed(index), ["token"]).where(F.regexp_like("address", "rule.regex"))
     precedence = F.struct("rule.is_site", F.length("rule.name").alias("length"), "rule.verdict", "rule.name")

@@ -140,7 +140,9 @@ def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
     query_ids, leaders = queries["vec_id"].to_numpy(), _Leaders(len(queries), k)
     for number, width in enumerate(blocks["width"].to_pylist()):
         ids = blocks["ids"][number].values.to_numpy()
-        lows, highs, exact = (blocks[name][number].values.to_numpy().reshape(-1, width) for name in ("lows", "highs", "exact"))
+        lows, highs, exact = (
+            blocks[name][number].values.to_numpy().reshape(-1, width) for name in ("lows", "highs", "exact")
+        )
         cells = np.frombuffer(blocks["cells"][number].as_py(), np.uint8).reshape(-1, width)
         corners = np.hstack([np.take_along_axis(edges.astype(float), cells, axis=0) for edges in (highs, lows)])
         magnitudes = np.maximum(np.abs(lows[0].astype(float)), np.abs(highs[-1].astype(float)))
@@ -154,7 +156,8 @@ def _search(blocks: pa.Table, queries: pa.Table, k: int) -> pa.Table:
             bounds = np.hstack([vectors.clip(min=0), vectors.clip(max=0)]).astype(float) @ corners.T
             bounds = np.maximum(bounds + (1e-15 * width * reach)[:, None], _LONG.min)
             bounds[query_ids[asked, None] == ids] = -np.inf
-            _read_by_bound(leaders, asked, vectors if reach.max() < 2**62 else vectors.astype(object), bounds, ids, exact)
+            safe_from_overflow = vectors if reach.max() < 2**62 else vectors.astype(object)
+            _read_by_bound(leaders, asked, safe_from_overflow, bounds, ids, exact)
 
     rows = np.nonzero(leaders.filled)
     found = {"vec_id": leaders.ids[rows], "score": leaders.scores[rows]}

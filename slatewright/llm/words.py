@@ -77,7 +77,7 @@ class Words:
         return positions + width <= self.offsets[self.owners[positions] + 1]
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the hash of every window of ``width`` words. A shorter text is one window, if not empty."""
+        """The first word and hash of every window of ``width`` words. A shorter text with any word is one window."""
         short = self.offsets[:-1][(self.counts > 0) & (self.counts < width)]
         short_widths, short_hashes = self.counts[self.owners[short]], np.zeros(len(short), np.uint64)
         for current, hashes in self.windows(width):

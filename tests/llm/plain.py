@@ -122,6 +122,6 @@ def smallest_reachable(partners: dict[int, set[int]]) -> dict[int, int]:
 def top_k(vectors: list[tuple[int, list[int]]], queries: list[tuple[int, list[int]]], k: int) -> list[tuple]:
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id]
+        scores = [(-sum(a * b for a, b in zip(query, other)), key) for key, other in vectors if key != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(found)

@@ -16,7 +16,7 @@ def _assert_random_texts_match(spark, **options):
     chance = random.Random(4)
 
     def text(n_words: int) -> str:
-        return "".join(chance.choice(["a", "A", "b", "c", "é", "É", "9"]) + chance.choice(" ,_\n") for _ in range(n_words))
+        return "".join(chance.choice("aAbcéÉ9") + chance.choice(" ,_\n") for _ in range(n_words))
 
     items = [(i, text(3 + i % 7)) for i in range(14)]
     items += [items[5], (5, text(6)), (20, None), (21, "?!"), (None, text(5)), (22, text(600))]

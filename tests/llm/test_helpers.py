@@ -21,7 +21,8 @@ def test_matches_are_placed_in_code_points(spark):
     texts = ["", "ab", "😀é ab😀aab", *("ab " * count for count in range(1, 20))]
     found = documents(spark, texts).withColumn("found", map_matches(F.col("text"), "a+b", lambda match: match))
     for doc_id, matches in by_id(found, "found").items():
-        assert [(m.start, m.end, m.value) for m in matches] == [(*m.span(), m[0]) for m in re.finditer("a+b", texts[doc_id])]
+        expected = [(*match.span(), match[0]) for match in re.finditer("a+b", texts[doc_id])]
+        assert [(match.start, match.end, match.value) for match in matches] == expected
 
 
 def test_spans_that_overlap_or_touch_are_replaced_once(spark):
@@ -34,7 +35,8 @@ def test_spans_that_overlap_or_touch_are_replaced_once(spark):
 
 def test_slices_keep_rows_whole_and_in_order(spark):
     texts = ["x" * length for length in (0, 3, 50, 1, 1, 9, 30)] + [None]
-    echoed = documents(spark, texts).coalesce(1).withColumn("echo", map_slices(F.col("text"), lambda part: part, "string", 8))
+    echo = map_slices(F.col("text"), lambda part: part, "string", slice_size=8)
+    echoed = documents(spark, texts).coalesce(1).withColumn("echo", echo)
     assert by_id(echoed, "echo") == dict(enumerate(texts))
 
 

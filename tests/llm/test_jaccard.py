@@ -12,7 +12,7 @@ from tests.llm.samples import VOCABULARY, by_id, prose, table
 def _families(chance: random.Random) -> dict[int, str | None]:
     """Chains of edited copies on both sides of any threshold, many with the same boilerplate, and odd texts."""
     boilerplate = prose(chance, 40).split()
-    texts = [chance.choice([[], boilerplate]) + prose(chance, chance.choice([1, 3, 8, 30, 90])).split() for _ in range(30)]
+    texts = [chance.choice([[], boilerplate]) + prose(chance, n_words).split() for n_words in [1, 3, 8, 30, 90] * 6]
     for _ in range(170):
         words = list(chance.choice(texts))
         for _ in range(chance.randrange(3)):
@@ -23,7 +23,9 @@ def _families(chance: random.Random) -> dict[int, str | None]:
     return dict(zip(chance.sample(range(-50, 10_000), len(texts)), texts))
 
 
-@pytest.mark.parametrize("width, threshold, group_tokens", [(4, 0.85, 100_000), (5, 0.8, 40), (1, 0.5, 300), (2, 1.0, 100)])
+@pytest.mark.parametrize(
+    "width, threshold, group_tokens", [(4, 0.85, 100_000), (5, 0.8, 40), (1, 0.5, 300), (2, 1.0, 100)]
+)
 def test_components_and_link_counts_are_exact(spark, width, threshold, group_tokens):
     texts = _families(random.Random(width))
     found = jaccard_components(table(spark, texts.items()), width, threshold, group_tokens)

@@ -46,7 +46,7 @@ def test_planted_documents_go_and_clean_ones_are_tokenized(spark, folder):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
 def test_filters_keep_odd_rows_and_clashing_columns_as_they_are(spark, folder, name, stage):
     rows = [(1, CLEAN[4], None, None, 7), (None, prose(CHANCE, 150_000), "en", "a", None), (2, None, None, "b", 0)]
-    extras = {name: F.lit("mine") for name in ("score", "predicted", "n_removed_lines", "contaminated", "original", "a.b")}
+    extras = dict.fromkeys(["score", "predicted", "n_removed_lines", "contaminated", "original", "a.b"], F.lit("mine"))
     docs = table(spark, [*rows, rows[0]], DOCUMENTS).withColumns(extras)
     kept = stage(spark, docs, folder)
     assert kept.dtypes == docs.dtypes
@@ -56,7 +56,8 @@ def test_filters_keep_odd_rows_and_clashing_columns_as_they_are(spark, folder, n
 
 def test_line_dedup_updates_the_length(spark, folder):
     docs = table(spark, [(1, "a\nb\nc", "en", "a", 5), (2, "a\nb\nc\né", "en", "a", 7)], DOCUMENTS)
-    assert by_id(corpus_pipeline.drop_repeated_lines(spark, docs, folder), "text", "n_chars") == {1: ("a\nb\nc", 5), 2: ("é", 1)}
+    cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
+    assert by_id(cleaned, "text", "n_chars") == {1: ("a\nb\nc", 5), 2: ("é", 1)}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)

@@ -39,7 +39,9 @@ def test_deduplicated_lines(spark, data_dir, texts):
     assert by_id(queries.deduplicated_lines(spark, data_dir), "text") == plain.without_repeated_lines(texts)
 
 
-@pytest.mark.parametrize("query, kinds", [(queries.personal_data, plain.PERSONAL_DATA), (queries.secrets, plain.SECRETS)])
+@pytest.mark.parametrize(
+    "query, kinds", [(queries.personal_data, plain.PERSONAL_DATA), (queries.secrets, plain.SECRETS)]
+)
 def test_span_reports(spark, data_dir, texts, query, kinds):
     found = by_id(query(spark, data_dir), "base_sha256", "spans", *(f"n_{kind}" for kind in kinds))
     assert found.keys() == texts.keys()
@@ -69,7 +71,9 @@ def test_url_verdicts(spark, data_dir, database):
         assert verdict == (ruling or ("block" if pattern else "allow"))
 
 
-@pytest.mark.parametrize("query, label, rare", [(queries.quality_scores, "quality", 0), (queries.toxicity_scores, "toxic", 1)])
+@pytest.mark.parametrize(
+    "query, label, rare", [(queries.quality_scores, "quality", 0), (queries.toxicity_scores, "toxic", 1)]
+)
 def test_classifiers_find_the_rare_class_among_held_out_documents(spark, data_dir, database, texts, query, label, rare):
     found = by_id(query(spark, data_dir), "held_out", "score", "predicted")
     assert {i: row[0] for i, row in found.items()} == {i: zlib.crc32(str(i).encode()) % 3 == 1 for i in texts}

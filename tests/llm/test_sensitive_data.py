@@ -28,7 +28,8 @@ def model(spark):
 
 def test_personal_data_of_the_core_kinds_is_what_the_plain_patterns_find(spark):
     texts = _jumbles(
-        [*"a1@.-_+ (😀\n", "b@c.de", "1.2.", "255", "256.", "00000000007", "4111 1111-1111 1111", "+44 20 7946", "order "]
+        [*"a1@.-_+ (😀\n", "b@c.de", "1.2.", "255", "256.", "00000000007"]
+        + ["4111 1111-1111 1111", "+44 20 7946", "order "]
     )
     found = by_id(find_personal_data(documents(spark, texts)), "personal_data")
     expected = [plain.spans(text, plain.PERSONAL_DATA) for text in texts]
@@ -60,16 +61,19 @@ def test_checksums_confirm_and_context_adjusts(spark):
 
 def test_very_long_runs_and_very_many_spans_are_scanned_whole(spark, model):
     tail = " x@y.zz token=abcdef"
-    texts = [run + tail for run in ("a" * 300_000, "7" * 300_000, "7 " * 100_000, "q@b" + ".c" * 100_000, "é a@b.cd" * 20_000)]
+    runs = ["a" * 300_000, "7" * 300_000, "7 " * 100_000, "q@b" + ".c" * 100_000, "é a@b.cd" * 20_000]
+    texts = [run + tail for run in runs]
     found = find_secrets(find_personal_data(documents(spark, texts)), model)
     for text, personal, secrets in by_id(found, "text", "personal_data", "secrets").values():
         assert personal[-1][:3] == ("email", len(text) - 19, len(text) - 13)
         assert secrets[-1][:3] == ("assign", len(text) - 12, len(text))
-    assert by_id(redact_personal_data(found, "#").select("doc_id", "text"), "text")[4] == "é #" * 20_000 + " # token=abcdef"
+    redacted = redact_personal_data(found, "#").select("doc_id", "text")
+    assert by_id(redacted, "text")[4] == "é #" * 20_000 + " # token=abcdef"
 
 
 def test_secrets_of_known_formats_are_what_the_plain_patterns_find(spark, model):
-    texts = _jumbles([*"\"' =:😀g", "Token", "API_key=", "passwd: ", "ſecret=", "abc", "0123456789ab", "AKIA", "EXAMPLE2"])
+    keywords = ["Token", "API_key=", "passwd: ", "ſecret="]
+    texts = _jumbles([*"\"' =:😀g", *keywords, "abc", "0123456789ab", "AKIA", "EXAMPLE2"])
     found = by_id(find_secrets(documents(spark, texts), model), "secrets")
     expected = [plain.spans(text, plain.SECRETS) for text in texts]
     assert [_places(found[i], plain.SECRETS) for i in range(len(texts))] == expected
@@ -80,7 +84,8 @@ def test_the_markov_models_tell_unseen_keys_from_unseen_names(spark, model):
     chance = random.Random(3)
     words = "shopping basket total horizontal scroll position retry limit customer invoice weather forecast".split()
     phrases = [chance.sample(words, 4) for _ in range(100)]
-    names = [style for p in phrases for style in ("_".join(p), "".join(map(str.title, p)), "_".join(p).upper(), "/".join(p))]
+    styles = ["_".join, "/".join, lambda p: "".join(map(str.title, p)), lambda p: "_".join(p).upper()]
+    names = [style(phrase) for phrase in phrases for style in styles]
     keys = [base64.b64encode(chance.randbytes(24)).decode() for _ in range(400)]
     flagged = find_secrets(documents(spark, names + keys), model).where(F.size("secrets") > 0)
     flagged = {row.text for row in flagged.collect()}

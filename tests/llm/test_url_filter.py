@@ -22,7 +22,8 @@ def test_site_rules_match_the_plain_version_with_or_without_a_broadcast(spark, m
     sites = [("net", "/", "block"), ("a.net", "/en/", "allow"), ("b.a.net", "/e", "block"), ("é.org", "", "block")]
     hosts = ["net", "A.Net", "b.a.net", "ba.net", "a.net:80", "planet", "x\n.net", "é.org", "É.org", "é.orgs", ""]
     paths = ["", "/", "/en", "/en/x", "/EN/", "?q=.net/", "#/en/", "/x.a.net/en/", "/go?to=http://a.net/en/"]
-    urls = [None, "", "a.net/en/", "://net/", *(f"http://{host}{path}" for host, path in itertools.product(hosts, paths))]
+    urls = [f"http://{host}{path}" for host, path in itertools.product(hosts, paths)]
+    urls += [None, "", "a.net/en/", "://net/"]
     rules = site_rules(table(spark, [*sites, sites[0], (None, "/", "block"), ("net", "/e", None)], SITES))
     found = by_id(judge_urls(_pages(spark, urls), rules, default=None), "host", "path", "rule", "verdict")
     assert found == {url: (*plain.split_url(url), *plain.site_rule(url, sites)) for url in urls}

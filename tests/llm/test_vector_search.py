@@ -23,7 +23,7 @@ def _search(spark, vectors, queries, k=5, **options) -> list[tuple]:
 @pytest.mark.parametrize("largest, task_values", [(100, 1_000_000), (1, 200)])
 def test_results_are_exact_with_ties_and_copies_on_any_grid(spark, largest, task_values):
     chance = random.Random(largest)
-    vectors = [(i, [largest] * 6 if i % 3 == 0 else [chance.randint(-largest, largest) for _ in range(6)]) for i in range(900)]
+    vectors = [(i, [chance.randint(-largest, largest) if i % 3 else largest for _ in range(6)]) for i in range(900)]
     chance.shuffle(vectors)
     assert _search(spark, vectors, vectors[:40], task_values=task_values) == plain.top_k(vectors, vectors[:40], 5)
 
@@ -36,7 +36,8 @@ def test_few_repeated_uneven_and_huge_vectors(spark):
 
 
 def test_nothing_to_ask_or_to_find(spark):
-    assert _search(spark, [], [(1, [1])]) == _search(spark, [(1, [1])], []) == _search(spark, [(1, [1])], [(1, [1])]) == []
+    one = [(1, [1])]
+    assert _search(spark, [], one) == _search(spark, one, []) == _search(spark, one, one) == []
 
 
 def test_unusable_embeddings_take_no_part(spark):
