@@ -25,12 +25,14 @@ from slatewright.llm.columns import document_key, unused_name
 from slatewright.llm.components import connected_components
 from slatewright.llm.words import WHITE_SPACE, Words
 from slatewright.operators.skew import join_lookup, spread
-from slatewright.session import materialize
+from slatewright.session import default_settings, materialize
 
 # A task that opens a group is given about this many times the group's tokens in queries.
 _QUERY_SHARE = 8
 # A set's lead extends past its prefix by this part of the overlap that it needs.
 _LEAD_MARGIN = 12
+# Every step ends in a written table, so its shuffle files can go at once instead of at the next garbage collection.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_components(
@@ -77,18 +79,23 @@ def _link(
     if width < 1 or not 0 < share <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
-    outline = map_slices(F.col("text"), partial(_outlines, width, share), _OUTLINE).alias("outline")
-    rows = materialize(texts.select("key", outline).select("key", "outline.*", F.monotonically_increasing_id().alias("row")))
-    figures = [F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min("key").alias("key")]
-    sets = materialize(rows.where("size > 0").groupBy("fingerprint", "size").agg(*figures))
-
-    shingled = map_slices(F.col("text"), partial(_all_tokens, width), "array<long>").alias("tokens")
-    sharing = join_lookup(texts, _sharing_sets(rows, sets, share), ["key"])
-    sharing = materialize(sharing.select("set_id", "copies", "size", shingled).dropDuplicates(["set_id"]))
-    members = materialize(_in_groups(sharing, share, group_tokens))
-    queries = materialize(_qualifying_queries(members, share))
-    reports = materialize(_open_groups(members, queries, share, group_tokens))
-
+    with default_settings(documents.sparkSession, _SETTINGS):
+        outlined = texts.select("key", map_slices(F.col("text"), partial(_outlines, width, share), _OUTLINE).alias("of"))
+        rows = materialize(outlined.select("key", "of.*", F.monotonically_increasing_id().alias("row")))
+        figures = [F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min("key").alias("key")]
+        sets = materialize(rows.where("size > 0").groupBy("fingerprint", "size").agg(*figures))
+
+        shingled = map_slices(F.col("text"), partial(_all_tokens, width), "array<long>").alias("tokens")
+        sharing = join_lookup(texts, materialize(_sharing_sets(rows, sets, share)), ["key"])
+        sharing = materialize(sharing.select("set_id", "copies", "size", shingled).dropDuplicates(["set_id"]))
+        members = materialize(_in_groups(sharing, share, group_tokens))
+        queries = materialize(_qualifying_queries(members, share))
+        reports = materialize(_open_groups(members, queries, share, group_tokens))
+    return _per_row(rows, sets, reports)
+
+
+def _per_row(rows: DataFrame, sets: DataFrame, reports: DataFrame) -> DataFrame:
+    """Join the groups' ``reports`` into components, and hand each set's outcome to its rows."""
     roots = connected_components(reports.select("set_id", "root")).withColumnRenamed("node", "set_id")
     totals = reports.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(roots, "set_id", "left")
     linked = sets.join(totals, "set_id").select("set_id", "key", "n_links", F.coalesce("root", "set_id").alias("root"))
