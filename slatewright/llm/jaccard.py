@@ -3,10 +3,12 @@
 A token is the 64-bit hash of a shingle. The join takes these steps:
 
 1. Documents with the same tokens become one *set*, and sets that share too little with the whole corpus are left out.
-2. Similar sets are put into *groups* of bounded size. The matrix stores the union of each group's tokens.
-3. Each set looks up the groups that have one of its rarest tokens. Its overlap with a group's union bounds its overlap
+2. Sets of one size that differ only in tokens that no other set has, such as a template filled in with serial numbers,
+   have the same *profile* and the same partners. One of them stands in for all.
+3. Similar sets are put into *groups* of bounded size. The matrix stores the union of each group's tokens.
+4. Each set looks up the groups that have one of its rarest tokens. Its overlap with a group's union bounds its overlap
    with every member, and only groups whose bound reaches the threshold are opened.
-4. An opened group reports who is connected to whom and by how many links, never the pairs themselves.
+5. An opened group reports who is connected to whom and by how many links, never the pairs themselves.
 """
 
 from collections.abc import Iterator
@@ -52,7 +54,9 @@ def jaccard_components(
     never the smallest. ``group_tokens`` sizes the work of a task and does not change the result.
     """
     linked = _link(documents, width, threshold, group_tokens, id_column, text_column)
-    return linked.select(F.col("key.id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id"), "n_links")
+    return linked.select("key.id", "n_shingles", "first.id", "n_links").toDF(
+        id_column, "n_shingles", "component_id", "n_links"
+    )
 
 
 def drop_near_duplicates(
@@ -80,25 +84,37 @@ def _link(
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
     texts = documents.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     with default_settings(documents.sparkSession, _SETTINGS):
-        outlined = texts.select("key", map_slices(F.col("text"), partial(_outlines, width, share), _OUTLINE).alias("of"))
-        rows = materialize(outlined.select("key", "of.*", F.monotonically_increasing_id().alias("row")))
+        outlined = texts.withColumn("outline", map_slices(F.col("text"), partial(_outlines, width, share), _OUTLINE))
+        rows = materialize(outlined.select("key", "outline.*", F.monotonically_increasing_id().alias("row")))
         figures = [F.min("row").alias("set_id"), F.count("*").alias("copies"), F.min("key").alias("key")]
         sets = materialize(rows.where("size > 0").groupBy("fingerprint", "size").agg(*figures))
 
         shingled = map_slices(F.col("text"), partial(_all_tokens, width), "array<long>").alias("tokens")
         sharing = join_lookup(texts, materialize(_sharing_sets(rows, sets, share)), ["key"])
         sharing = materialize(sharing.select("set_id", "copies", "size", shingled).dropDuplicates(["set_id"]))
-        members = materialize(_in_groups(sharing, share, group_tokens))
+        profiles = materialize(_profiles(sharing, share))
+        members = materialize(_in_groups(profiles, group_tokens).join(sharing.select("set_id", "tokens"), "set_id"))
         queries = materialize(_qualifying_queries(members, share))
         reports = materialize(_open_groups(members, queries, share, group_tokens))
-    return _per_row(rows, sets, reports)
+    return _per_row(rows, sets, _linked_sets(profiles, members, reports, share))
 
 
-def _per_row(rows: DataFrame, sets: DataFrame, reports: DataFrame) -> DataFrame:
-    """Join the groups' ``reports`` into components, and hand each set's outcome to its rows."""
+def _linked_sets(profiles: DataFrame, members: DataFrame, reports: DataFrame, share: Fraction) -> DataFrame:
+    """Every set that links with another, the ``root`` of its component, and ``n_links``: the rows of its partners."""
     roots = connected_components(reports.select("set_id", "root")).withColumnRenamed("node", "set_id")
-    totals = reports.groupBy("set_id").agg(F.sum("n_links").alias("n_links")).join(roots, "set_id", "left")
-    linked = sets.join(totals, "set_id").select("set_id", "key", "n_links", F.coalesce("root", "set_id").alias("root"))
+    totals = reports.groupBy("set_id").agg(F.sum("n_links").alias("outside")).join(roots, "set_id", "left")
+    stand_ins = members.join(totals, "set_id", "left").selectExpr(
+        "profile", "copies AS rows", "coalesce(root, set_id) AS root", "coalesce(outside, 0) AS outside"
+    )
+    n_shared = F.col("n_shared")
+    mutual = share.denominator * n_shared >= share.numerator * (2 * F.col("size") - n_shared)
+    n_links = F.col("outside") + F.when(mutual, F.col("rows") - F.col("copies")).otherwise(0)
+    linked = join_lookup(profiles, stand_ins, ["profile"]).where(n_links > 0)
+    return linked.select("set_id", "root", n_links.alias("n_links"))
+
+
+def _per_row(rows: DataFrame, sets: DataFrame, linked: DataFrame) -> DataFrame:
+    linked = linked.join(sets.select("set_id", "key"), "set_id")
     linked = join_lookup(linked, linked.groupBy("root").agg(F.min("key").alias("first")), ["root"])
     per_set = sets.join(linked.select("set_id", "n_links", "first"), "set_id", "left").selectExpr(
         "fingerprint", "coalesce(first, key) AS first", "copies - 1 + coalesce(n_links, 0) AS n_links"
@@ -151,63 +167,82 @@ def _sharing_sets(rows: DataFrame, sets: DataFrame, share: Fraction) -> DataFram
     """
     holders = rows.select("row", F.explode("lead").alias("token")).groupBy("token")
     # A token belongs to one set alone if it is in just as many rows as the set of its first row has copies.
-    private = holders.agg(F.min("row").alias("set_id"), F.count("*").alias("copies")).groupBy("set_id", "copies").count()
+    holders = holders.agg(F.min("row").alias("set_id"), F.count("*").alias("copies"))
+    counted = sets.join(holders.groupBy("set_id", "copies").count(), ["set_id", "copies"], "left")
     overlap = _least_overlap(F.col("size"), share)
     shared = F.col("size") - overlap + _divide_up(overlap, _LEAD_MARGIN) - F.coalesce("count", F.lit(0))
     needed = _divide_up(_least_overlap(overlap, share), _LEAD_MARGIN)
-    return sets.join(private, ["set_id", "copies"], "left").where(shared >= needed).select("key", "set_id", "copies", "size")
+    return counted.where(shared >= needed).select("key", "set_id", "copies", "size")
 
 
-def _in_groups(sets: DataFrame, share: Fraction, group_tokens: int) -> DataFrame:
-    """Add each set's ``group``, and its ``probes``: so many of its rarest tokens that linked sets share a probe.
+def _profiles(sets: DataFrame, share: Fraction) -> DataFrame:
+    """The sets that share enough tokens for a link, each with its ``profile``, ``probes`` and ``anchor``.
 
-    A group is named by the smallest token of typical frequency in its sets. That passes over both their own edits and
-    any boilerplate, so a family of near copies stays together; a large one is dealt into several groups.
+    The probes are so many of its rarest tokens that two linked sets have one in common. The anchor is its smallest
+    token of typical frequency. That passes over both its own edits and any boilerplate, so near copies agree on it.
     """
-    tokens = sets.select("set_id", "size", F.explode("tokens").alias("token"))
+    own = ["set_id", "copies", "size"]
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     frequencies = tokens.groupBy("token").count().where("count > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared")
-    ranked = join_lookup(tokens, frequencies, ["token"]).groupBy("set_id", "size").agg(rarest_first)
+    ranked = join_lookup(tokens, frequencies, ["token"]).groupBy("set_id").agg(rarest_first)
 
-    n_probes = (F.size("shared") - _least_overlap(F.col("size"), share) + 1).cast("int")
+    n_shared = F.size("shared").cast("long")
+    n_probes = (n_shared - _least_overlap(F.col("size"), share) + 1).cast("int")
     median = F.expr("shared[size(shared) div 2].count")
     typical = F.filter("shared", lambda token: token["count"].between(median / 2, median * 2))
-    anchor, probes = F.array_min(typical["token"]).alias("anchor"), F.slice("shared.token", 1, n_probes).alias("probes")
-    anchored = materialize(ranked.where(n_probes > 0).select("set_id", "size", anchor, probes))
+    enough = ranked.join(sets.select(own), "set_id").where(n_probes > 0)
+    return enough.select(
+        *own,
+        n_shared.alias("n_shared"),
+        F.struct(*(F.xxhash64(F.lit(half), "size", "shared.token") for half in "ab")).alias("profile"),
+        F.slice("shared.token", 1, n_probes).alias("probes"),
+        F.array_min(typical["token"]).alias("anchor"),
+    )
+
 
-    pieces = anchored.groupBy("anchor").agg(_divide_up(F.sum("size"), group_tokens).alias("pieces"))
-    group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "pieces")).alias("group")
-    return sets.join(join_lookup(anchored, pieces, ["anchor"]).select("set_id", group, "probes"), "set_id")
+def _in_groups(profiles: DataFrame, group_tokens: int) -> DataFrame:
+    """One set for all rows of each profile, in a ``group`` with others of its anchor; a common anchor has several."""
+    first = F.min(F.struct("set_id", "size", "anchor", "probes")).alias("first")
+    stand_ins = profiles.groupBy("profile").agg(first, F.sum("copies").alias("copies"))
+    sizes = profiles.select("anchor", "profile", "size").distinct()
+    pieces = sizes.groupBy("anchor").agg(_divide_up(F.sum("size"), group_tokens).alias("pieces"))
+    placed = join_lookup(stand_ins.select("profile", "first.*", "copies"), pieces, ["anchor"])
+    return placed.withColumn("group", F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "pieces")))
 
 
 def _qualifying_queries(members: DataFrame, share: Fraction) -> DataFrame:
     """Sets with each later ``group`` whose union has enough of their tokens for a member to link with them."""
-    probes = members.select("set_id", F.col("group").alias("own_group"), F.explode("probes").alias("token"))
-    columns = probes.select("token", F.col("own_group").alias("group")).distinct()
-    candidates = join_lookup(probes, columns, ["token"], also=F.col("own_group") < F.col("group"))
-    queries = join_lookup(candidates.select("set_id", "group").distinct(), members.drop("group", "probes"), ["set_id"])
+    probes = members.select("*", F.explode("probes").alias("token"))
+    anchors = probes.select("token", "anchor", "pieces").distinct()
+    reached = join_lookup(probes.selectExpr("token", "set_id", "group AS own"), anchors, ["token"]).drop("token")
+    groups = F.transform(F.expr("sequence(0L, pieces - 1)"), lambda piece: F.xxhash64("anchor", piece))
+    candidates = reached.distinct().withColumn("group", F.explode(groups)).where("own < group")
+    queries = join_lookup(candidates, members.select("set_id", "copies", "size", "tokens"), ["set_id"])
 
     union = F.array_distinct(F.flatten(F.collect_list("tokens"))).alias("token_union")
     matrix = members.groupBy("group").agg(union, F.min("size").alias("smallest"), F.max("size").alias("largest"))
     overlap = F.least(F.size(F.array_intersect("token_union", "tokens")), "largest")
     least_union = F.col("size") + F.greatest(F.col("smallest") - overlap, F.lit(0))
     qualifies = share.denominator * overlap >= share.numerator * least_union
-    return join_lookup(queries, matrix, ["group"]).where(qualifies).select("group", "set_id", "copies", "size", "tokens")
+    qualifying = join_lookup(queries, matrix, ["group"]).where(qualifies)
+    return qualifying.select("group", "set_id", "copies", "size", "tokens")
 
 
 def _open_groups(members: DataFrame, queries: DataFrame, share: Fraction, group_tokens: int) -> DataFrame:
-    """Compare groups with their queries, which are dealt into pieces; the first piece compares the members too."""
-    pieces = queries.groupBy("group").agg(_divide_up(F.sum("size"), _QUERY_SHARE * group_tokens).alias("pieces"))
+    """Compare groups with their queries, which are dealt into batches; the first batch compares the members too."""
+    batches = queries.groupBy("group").agg(_divide_up(F.sum("size"), _QUERY_SHARE * group_tokens).alias("batches"))
 
-    def in_pieces(sets: DataFrame, piece: str):
-        numbered = join_lookup(sets, pieces, ["group"], "left").selectExpr("group", piece, "set_id", "copies", "tokens")
-        return spread(numbered, ["group", "piece"]).groupBy("group", "piece")
+    def in_batches(sets: DataFrame, batch: str):
+        numbered = join_lookup(sets, batches, ["group"], "left")
+        numbered = numbered.selectExpr("group", batch, "set_id", "copies", "tokens")
+        return spread(numbered, ["group", "batch"]).groupBy("group", "batch")
 
     def compare(key: tuple[pa.Scalar, ...], own: pa.Table, visiting: pa.Table) -> pa.Table:
         return _compare(own, visiting, share, among_members=key[1].as_py() == 0)
 
-    copied = in_pieces(members, "explode(sequence(0L, coalesce(pieces, 1L) - 1)) AS piece")
-    dealt = in_pieces(queries, "pmod(xxhash64(set_id), pieces) AS piece")
+    copied = in_batches(members, "explode(sequence(0L, coalesce(batches, 1L) - 1)) AS batch")
+    dealt = in_batches(queries, "pmod(xxhash64(set_id), batches) AS batch")
     return copied.cogroup(dealt).applyInArrow(compare, "set_id long, root long, n_links long")
 
 

@@ -32,6 +32,17 @@ def test_components_and_link_counts_are_exact(spark, width, threshold, group_tok
     assert by_id(found, "n_shingles", "component_id", "n_links") == plain.jaccard_components(texts, width, threshold)
 
 
+def test_templates_with_serial_numbers(spark):
+    chance, texts = random.Random(7), []
+    for n_own, with_original in [(1, False), (8, False), (8, True), (12, True)]:
+        template = prose(chance, 44)
+        texts += [template] * with_original
+        texts += [" ".join([template, *(f"{len(texts)}-{copy}-{word}" for word in range(n_own))]) for copy in range(20)]
+    texts = dict(enumerate(texts + texts[::7]))
+    found = by_id(jaccard_components(table(spark, texts.items())), "n_shingles", "component_id", "n_links")
+    assert found == plain.jaccard_components(texts, 5, 0.8)
+
+
 def test_one_row_of_each_group_stays(spark):
     long = prose(random.Random(6), 200_000)
     rows = [
