@@ -6,6 +6,7 @@ class prior, so the loss on its clean part is its whole loss less that share of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -32,11 +33,12 @@ from slatewright.session import materialize
 
 # A word's features are the word itself and its beginnings of these numbers of bytes, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-# A feature is used if it is this many standard deviations commoner in confirmed examples than in unlabelled text.
-_MIN_EVIDENCE = 3.0
+# A feature is used if it is this many standard deviations commoner in confirmed examples than in unlabelled text,
+# and if by these counts at least this share of the texts that have it is toxic.
+_MIN_EVIDENCE, _MIN_TOXIC_SHARE = 3.0, 0.75
 # The weight of a feature's squared coefficient in the loss, before it is divided by the squared evidence.
-_RIDGE = 5e-3
-_STEPS, _STEP_SIZE = 300, 0.1
+_RIDGE = 1e-3
+_STEPS, _STEP_SIZE = 300, 0.2
 
 
 @dataclass(frozen=True)
@@ -82,7 +84,7 @@ def fit_toxicity_model(
     texts = materialize(texts).where(F.col("family").isNotNull())
     features, evidence = _telling_features(texts, prior, max_features)
     if not len(features):
-        return ToxicityModel(features, np.zeros(0), float(np.log(prior / (1 - prior))))
+        return ToxicityModel(features, np.zeros(0), _log_odds(prior))
 
     values = map_slices(F.col("text"), lambda part: _Examples.of_texts(part, features).to_arrow(), _Examples.SCHEMA)
     rows = texts.select("confirmed", "family", values.alias("row")).orderBy("family", "confirmed")
@@ -142,7 +144,7 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def _telling_features(texts: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that make a text more likely toxic than not, in order, with the evidence for each."""
+    """The features that mostly occur in toxic texts, in order, with the evidence for each."""
     n_toxic, n_unlabelled = texts.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_toxic or not n_unlabelled:
         return np.zeros(0, np.uint64), np.zeros(0)
@@ -152,7 +154,7 @@ def _telling_features(texts: DataFrame, prior: float, limit: int) -> tuple[np.nd
 
     toxic, n, share = F.col("toxic"), F.col("n"), n_toxic / (n_toxic + n_unlabelled)
     evidence = (toxic - n * share) / F.sqrt(n * share * (1 - share))
-    mostly_toxic = 2 * prior * toxic / n_toxic >= (n - toxic) / n_unlabelled
+    mostly_toxic = prior * toxic / n_toxic >= _MIN_TOXIC_SHARE * (n - toxic) / n_unlabelled
     telling = counts.where((toxic > 1) & (evidence >= _MIN_EVIDENCE) & mostly_toxic)
     ranked = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
     best = ranked.limit(limit).toArrow()
@@ -205,17 +207,27 @@ class _Examples:
 def _minimize_risk(toxic: _Examples, unlabelled: _Examples, prior: float, ridge: np.ndarray) -> np.ndarray:
     """Adam steps on ``prior * loss(toxic, 1) + max(0, loss(unlabelled, 0) - prior * loss(toxic, 0))``.
 
-    The second term estimates the loss on clean text. It can only fall below zero by overfitting, so it is cut off.
+    The second term estimates the loss on clean text. Only overfitting takes it below zero, and then a step raises it.
+    A text without any telling feature is never likelier to be toxic than the prior says.
     """
-    coefficients = np.append(np.zeros(len(ridge)), np.log(prior / (1 - prior)))
+    coefficients = np.append(np.zeros(len(ridge)), _log_odds(prior))
     mean = spread = 0.0
     for step in range(1, _STEPS + 1):
         mixed_loss, mixed_gradient = unlabelled.loss(coefficients, 0)
         toxic_loss, toxic_gradient = toxic.loss(coefficients, 0)
-        gradient = prior * toxic.loss(coefficients, 1)[1] + np.append(ridge, 0) * coefficients
+        clean_gradient = mixed_gradient - prior * toxic_gradient
         if mixed_loss >= prior * toxic_loss:
-            gradient += mixed_gradient - prior * toxic_gradient
+            gradient = clean_gradient + prior * toxic.loss(coefficients, 1)[1]
+        else:
+            gradient = -clean_gradient
+        gradient[:-1] += ridge * coefficients[:-1]
+
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        coefficients -= _STEP_SIZE * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-4)
-        coefficients[:-1] = coefficients[:-1].clip(min=0)
+        direction = mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-4)
+        moved = coefficients - _STEP_SIZE * (1 - step / _STEPS) * direction
+        coefficients = np.append(moved[:-1].clip(min=0), min(moved[-1], _log_odds(prior)))
     return coefficients
+
+
+def _log_odds(share: float) -> float:
+    return math.log(share / (1 - share))
