@@ -90,7 +90,8 @@ def _link(
         sets = materialize(rows.where("size > 0").groupBy("fingerprint", "size").agg(*figures))
 
         shingled = map_slices(F.col("text"), partial(_all_tokens, width), "array<long>").alias("tokens")
-        sharing = join_lookup(texts, materialize(_sharing_sets(rows, sets, share)), ["key"])
+        # These sets grow with the corpus, so they are never broadcast. A hash join spares sorting the texts.
+        sharing = join_lookup(texts, materialize(_sharing_sets(rows, sets, share)).hint("shuffle_hash"), ["key"])
         sharing = materialize(sharing.select("set_id", "copies", "size", shingled).dropDuplicates(["set_id"]))
         profiles = materialize(_profiles(sharing, share))
         members = materialize(_in_groups(profiles, group_tokens).join(sharing.select("set_id", "tokens"), "set_id"))
