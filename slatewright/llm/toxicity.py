@@ -37,7 +37,7 @@ STEM_LENGTHS = (4, 5, 6, 7, 8)
 # and if by these counts at least this share of the texts that have it is toxic.
 _MIN_EVIDENCE, _MIN_TOXIC_SHARE = 3.0, 0.75
 # The weight of a feature's squared coefficient in the loss, before it is divided by the squared evidence.
-_RIDGE = 1e-3
+_RIDGE = 5e-3
 _STEPS, _STEP_SIZE = 300, 0.2
 
 
@@ -207,19 +207,17 @@ class _Examples:
 def _minimize_risk(toxic: _Examples, unlabelled: _Examples, prior: float, ridge: np.ndarray) -> np.ndarray:
     """Adam steps on ``prior * loss(toxic, 1) + max(0, loss(unlabelled, 0) - prior * loss(toxic, 0))``.
 
-    The second term estimates the loss on clean text. Only overfitting takes it below zero, and then a step raises it.
-    A text without any telling feature is never likelier to be toxic than the prior says.
+    The second term estimates the loss on clean text. Below zero it is cut off; stepping back up instead would make
+    clean texts look toxic whenever the prior is too high. A text without a telling feature never exceeds the prior.
     """
     coefficients = np.append(np.zeros(len(ridge)), _log_odds(prior))
     mean = spread = 0.0
     for step in range(1, _STEPS + 1):
         mixed_loss, mixed_gradient = unlabelled.loss(coefficients, 0)
         toxic_loss, toxic_gradient = toxic.loss(coefficients, 0)
-        clean_gradient = mixed_gradient - prior * toxic_gradient
+        gradient = prior * toxic.loss(coefficients, 1)[1]
         if mixed_loss >= prior * toxic_loss:
-            gradient = clean_gradient + prior * toxic.loss(coefficients, 1)[1]
-        else:
-            gradient = -clean_gradient
+            gradient += mixed_gradient - prior * toxic_gradient
         gradient[:-1] += ridge * coefficients[:-1]
 
         mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
