@@ -13,7 +13,9 @@ The sizes below trade one step's work for another's; none of them changes a resu
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ from slatewright.functions.numbers import finite
 from slatewright.lineups.goal import Goal, choose, without
 from slatewright.lineups.search import Shape
 from slatewright.lineups.shortlist import gather
+from slatewright.lineups.turns import Turn
 from slatewright.operators.skew import MAX_PIECES, join_lookup, per_group, spread, top_rows
 from slatewright.session import materialize
 
@@ -33,23 +36,52 @@ CANDIDATES_PER_PIECE = 100
 
 def search_large(parts: DataFrame, goal: Goal) -> DataFrame:
     """The lineups that ``goal.lineups`` would give, for pools whose ``candidates`` are spread over many rows."""
-    pool = F.struct(*(name for name in parts.columns if name != "candidates")).alias("pool")
-    hopeful = materialize(_with_hope(materialize(parts.select(pool, F.inline("candidates"))), goal))
-    promise = [F.desc(F.round("hope", 9)), F.xxhash64("member_id"), "salary"]
-    seeds = top_rows(hopeful, ["pool", "slot"], promise, SEEDS_PER_SLOT).drop("hope")
-    first = materialize(goal.lineups(gather(spread(seeds, ["pool"]), ["pool"])))
+    hopeful = _hopeful(parts, goal)
+    first = materialize(goal.lineups(_seeds(hopeful)))
 
     total = F.col("total_points")
     bar = total + 1e-10 + F.abs(total) * max(1e-12, goal.gap / (1 + goal.gap))
     bars = first.where(F.col("lineup_rank") == goal.count).select("pool", bar.alias("bar"))
-    contenders = join_lookup(hopeful, bars, ["pool"], "left").fillna({"bar": -np.inf}).where("hope > bar").drop("hope")
-    found = _search_in_pieces(contenders, goal).unionByName(first).drop("lineup_rank")
+    found = _search_in_pieces(_contenders(hopeful, bars), goal, goal.fields).unionByName(first).drop("lineup_rank")
     distinct = found.dropDuplicates(["pool", "members"])
     best = top_rows(distinct, ["pool"], [total.desc(), "members"], goal.count, "lineup_rank")
     return best.select("pool.*", *first.drop("pool").columns)
 
 
-def _with_hope(candidates: DataFrame, goal: Goal) -> DataFrame:
+def search_large_in_turns(parts: DataFrame, goal: Turn, count: int) -> DataFrame:
+    """``search_large`` for lineups that depend on those before. Hopes hold in every turn; bars are set anew."""
+    hopeful, fields = _hopeful(parts, goal), [*goal.fields, "pool.earlier"]
+    progress, turns = hopeful.selectExpr("pool", "slice(array(member_id), 1, 0) AS earlier").distinct(), []
+    for rank in range(1, count + 1):
+        current = join_lookup(hopeful, progress, ["pool"])
+        current = current.withColumn("pool", F.struct("pool", "earlier")).drop("earlier")
+        # The bar is just below the seeds' total, so that the lineups that tie with it are found too.
+        bar = F.col("total_points") - 5e-7 - 1e-12 * F.array_max(F.transform("members.score", lambda one: F.abs(one)))
+        bars = materialize(choose(_seeds(current), goal.search, fields).select("pool", bar.alias("bar")))
+        winners = _search_in_pieces(_contenders(current, bars), goal, fields).groupBy("pool")
+        winners = winners.agg(F.flatten(F.collect_list("members")).alias("candidates"))
+        turns.append(materialize(choose(winners, goal.decide, goal.fields).withColumn("lineup_rank", F.lit(rank))))
+        progress = turns[-1].select("pool.pool", F.concat("pool.earlier", "member_rows").alias("earlier"))
+    return reduce(DataFrame.union, turns).select("pool.pool.*", *turns[0].drop("pool").columns)
+
+
+def _hopeful(parts: DataFrame, goal: Goal | Turn) -> DataFrame:
+    """A row for each candidate, with its ``hope`` and with its pool's keys in the struct ``pool``."""
+    pool = F.struct(*(name for name in parts.columns if name != "candidates")).alias("pool")
+    return materialize(_with_hope(materialize(parts.select(pool, F.inline("candidates"))), goal))
+
+
+def _seeds(hopeful: DataFrame) -> DataFrame:
+    promise = [F.desc(F.round("hope", 9)), F.xxhash64("member_id"), "salary"]
+    seeds = top_rows(hopeful, ["pool", "slot"], promise, SEEDS_PER_SLOT).drop("hope")
+    return gather(spread(seeds, ["pool"]), ["pool"])
+
+
+def _contenders(hopeful: DataFrame, bars: DataFrame) -> DataFrame:
+    return join_lookup(hopeful, bars, ["pool"], "left").fillna({"bar": -np.inf}).where("hope > bar").drop("hope")
+
+
+def _with_hope(candidates: DataFrame, goal: Goal | Turn) -> DataFrame:
     """Add ``hope``, and drop the candidates who cannot be afforded even with the cheapest of the others.
 
     Scores are taken net of what their salary is worth at the pool's going ``rate``, which is added back for the whole
@@ -111,7 +143,7 @@ def _most_from_others(own: int, others: Shape, slot, cell, net, cap: float, rate
     return {"slot": np.full(len(cells), own, np.int32), "cell": cells, "others": best[cells - lowest[own]]}
 
 
-def _search_in_pieces(contenders: DataFrame, goal: Goal) -> DataFrame:
+def _search_in_pieces(contenders: DataFrame, goal: Goal | Turn, inputs: Sequence[str]) -> DataFrame:
     """A piece has one shape, a share of the candidates for a slot with one place in it, and all other candidates."""
     dealt_slots = [next((code for code in shape if shape.count(code) == 1), -1) for shape in goal.shapes]
     n_pieces = F.least(F.ceil(F.count("*") / CANDIDATES_PER_PIECE), F.lit(MAX_PIECES))
@@ -127,4 +159,4 @@ def _search_in_pieces(contenders: DataFrame, goal: Goal) -> DataFrame:
     def search(shape: int, bar: float, *fields):
         return replace(goal, shapes=[goal.shapes[shape]]).search(*fields, bar=bar)
 
-    return choose(pools, search, ["shape", "bar", *goal.fields]).drop("bar", "shape", "piece")
+    return choose(pools, search, ["shape", "bar", *inputs]).drop("bar", "shape", "piece")

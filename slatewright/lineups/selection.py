@@ -8,26 +8,22 @@ one row per lineup: the keys, ``lineup_rank`` from 1, ``members`` (the candidate
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slatewright.functions.numbers import exact_sum
 from slatewright.lineups.goal import Goal, as_pool, choose, member_total, without
-from slatewright.lineups.large import search_large
-from slatewright.lineups.prices import exact_prices
-from slatewright.lineups.search import Quotas
+from slatewright.lineups.large import search_large, search_large_in_turns
 from slatewright.lineups.shortlist import (
     Pools,
     best_labels_per_price,
     best_per_price,
     depths_for,
     drop_outclassed,
-    gather,
     shortlist,
 )
+from slatewright.lineups.turns import Turn
 from slatewright.operators.cleaning import with_slot
 from slatewright.operators.skew import join_lookup
 from slatewright.rules import CLASSIC, RosterRules
@@ -150,29 +146,13 @@ def diverse_lineups(
     """
     if count < 1 or not 0 <= overlap < rules.size:
         raise ValueError(f"Need at least one lineup and an overlap from 0 to {rules.size - 1}")
-    shapes, cap, tie_window = rules.shapes(), rules.salary_cap, 4
-
-    def search(slot, salary, score, member_id):
-        # Sums of ordinary scores in millionths are exact as floats, which are much quicker to search.
-        is_ordinary = abs(score).max() < 1e8
-        points = np.rint(score * 1e6) if is_ordinary else np.array([round(Fraction(s) * 10**6) for s in score], object)
-        merit = _total_order(points, salary, member_id)
-        pool, lineups, earlier = as_pool(slot, salary, points, shapes, cap), [], np.zeros((len(slot), count))
-        for rank in range(count):
-            quotas = Quotas(earlier[:, :rank], overlap)
-            found = pool.best(cap, tie_window, quotas)
-            if len(found) == tie_window and points[found[-1]].sum() == points[found[0]].sum():
-                found = as_pool(slot, salary, merit, shapes, cap).best(cap, 1, quotas)
-            if not found:
-                break
-            lineups.append(max(found, key=lambda lineup: merit[lineup].sum()))
-            earlier[lineups[-1], rank] = 1
-        return lineups
-
     # A rival is of use only if neither this lineup nor an earlier one holds it.
     depths = [slot.most * count for slot in rules.slots]
     rounded = candidates.withColumns({"points": F.col("score"), "score": F.round("score", 6)})
-    lineups = choose(gather(shortlist(rounded, keys, depths), keys), search, [*_SEARCHED, "candidates.member_id"])
+    pools, goal = Pools.of(shortlist(rounded, keys, depths), keys), Turn(rules.shapes(), rules.salary_cap, overlap)
+    lineups = goal.lineups(pools.whole, count)
+    if pools.parts is not None:
+        lineups = lineups.unionByName(search_large_in_turns(pools.parts, goal, count))
     return lineups.withColumn("total_points", member_total("points"))
 
 
@@ -195,12 +175,3 @@ def cap_frontier(
     return lineups.where(F.array_size("members") > 0).withColumns(
         {"salary_cap": F.element_at(F.lit(caps), F.col("lineup_rank")), "points_gained": F.abs(F.round(gain, 6))}
     )
-
-
-def _total_order(points: np.ndarray, salary: np.ndarray, member_id: np.ndarray) -> np.ndarray:
-    """Integers whose sums order lineups by points, then lower salary, then the lowest id that they differ in."""
-    costs = exact_prices(salary).tolist()
-    cost_range, size = 2 * sum(map(abs, costs)) + 1, len(costs)
-    id_bits = (size - 1 - member_id.argsort().argsort()).tolist()
-    merits = [((int(p) * cost_range - cost) << size) + (1 << bit) for p, cost, bit in zip(points, costs, id_bits)]
-    return np.array(merits, dtype=object)

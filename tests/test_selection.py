@@ -231,6 +231,9 @@ class TestAcrossTasks:
     def test_stacks(self, candidates, legal):
         test_stacks(candidates, legal)
 
+    def test_diverse(self, candidates, legal):
+        test_diverse_lineups_settle_every_tie(3, 6, candidates, legal)
+
     def test_cap_frontier(self, candidates, legal):
         test_cap_frontier(candidates, legal)
 
