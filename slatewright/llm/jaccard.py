@@ -22,7 +22,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slatewright.llm.batches import as_lists, from_lists, map_slices, sorted_distinct, to_structs
+from slatewright.llm.batches import (
+    as_lists,
+    from_lists,
+    map_slices,
+    offsets_of,
+    owners_of,
+    sorted_distinct,
+    tally,
+    to_structs,
+)
 from slatewright.llm.columns import document_key, unused_name
 from slatewright.llm.components import connected_components
 from slatewright.llm.words import WHITE_SPACE, Words
@@ -247,27 +256,49 @@ def _open_groups(members: DataFrame, queries: DataFrame, share: Fraction, group_
     return copied.cogroup(dealt).applyInArrow(compare, "set_id long, root long, n_links long")
 
 
+class _Group:
+    """Sets as their differences from a core, the tokens that most of them have.
+
+    There are never more differences than tokens, and among near copies only a small part of that.
+    """
+
+    def __init__(self, tokens: np.ndarray, offsets: np.ndarray):
+        members = np.arange(len(offsets) - 1)
+        self._union, holders = tally(tokens)
+        self._in_core = 2 * holders > len(members)
+        held = owners_of(offsets) << 32 | np.searchsorted(self._union, tokens)
+        core = members[:, None] << 32 | np.flatnonzero(self._in_core)
+        owners, self._differences = np.divmod(np.setxor1d(held, core.ravel(), assume_unique=True), 1 << 32)
+        self._offsets = np.searchsorted(owners, np.arange(len(offsets)))
+
+    def overlaps(self, tokens: np.ndarray) -> np.ndarray:
+        """How many of the distinct ``tokens`` each member has."""
+        places = np.searchsorted(self._union, tokens)
+        places = places[self._union.take(places, mode="clip") == tokens]
+        in_core, effects = self._in_core[places], np.zeros(len(self._union), np.int8)
+        effects[places] = np.where(in_core, -1, 1)
+        return np.count_nonzero(in_core) + np.diff(offsets_of(effects[self._differences])[self._offsets])
+
+
 def _compare(members: pa.Table, queries: pa.Table, share: Fraction, among_members: bool) -> pa.Table:
     """For every set with a link here: the smallest set that it is connected to here, and the rows it links with."""
-    sets = pa.concat_tables([members, queries], promote_options="default")
+    sets = pa.concat_tables([members, queries], promote_options="default") if len(members) else members
     ids, copies = sets["set_id"].to_numpy(), sets["copies"].to_numpy()
     tokens, offsets = from_lists(sets["tokens"])
-    sizes = np.diff(offsets)
-    union = sorted_distinct(tokens[: offsets[len(members)]])
-    places = np.searchsorted(union, tokens).clip(max=len(union) - 1)
-    in_union = union[places] == tokens
+    sizes, group = np.diff(offsets), _Group(*from_lists(members["tokens"]))
 
-    roots, n_links = ids.copy(), np.zeros(len(ids), np.int64)
+    labels, n_links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
     for query in range(1 if among_members else len(members), len(ids)):
-        own, others = slice(offsets[query], offsets[query + 1]), min(query, len(members))
-        held = np.zeros(len(union), np.int32)
-        held[places[own][in_union[own]]] = 1
-        overlaps = np.add.reduceat(held[places[: offsets[others]]], offsets[:others], dtype=np.int64)
-        unions = sizes[:others] + sizes[query] - overlaps
+        overlaps = group.overlaps(tokens[offsets[query] : offsets[query + 1]])[:query]
+        unions = sizes[: len(overlaps)] + sizes[query] - overlaps
         linked = np.flatnonzero(share.denominator * overlaps >= share.numerator * unions)
         if len(linked):
             n_links[linked] += copies[query]
             n_links[query] += copies[linked].sum()
-            joined = sorted_distinct(np.append(roots[linked], roots[query]))
-            roots[np.isin(roots, joined)] = joined[0]
-    return pa.table({"set_id": ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
+            joined = labels[linked]
+            labels[query] = joined[0]
+            if (joined != joined[0]).any():
+                labels[np.isin(labels, joined)] = joined[0]
+    roots = ids.copy()
+    np.minimum.at(roots, labels, ids)
+    return pa.table({"set_id": ids, "root": roots[labels], "n_links": n_links}).filter(n_links > 0)
