@@ -9,11 +9,15 @@ A token is the 64-bit hash of a shingle. The join takes these steps:
 4. Each set looks up the groups that have one of its rarest tokens. Its overlap with a group's union bounds its overlap
    with every member, and only groups whose bound reaches the threshold are opened.
 5. An opened group reports who is connected to whom and by how many links, never the pairs themselves.
+
+Counting links means comparing all groups of a family of near copies with each other. Finding components does not: a
+family that fills many groups is first compared with one of them, and the sets that this connects are *settled* among
+themselves. They still meet all other sets, those of the family's other anchors too, so no component changes.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 from hashlib import blake2b
 
 import numpy as np
@@ -53,6 +57,7 @@ def jaccard_components(
     group_tokens: int = 100_000,
     id_column: str = "doc_id",
     text_column: str = "text",
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -60,12 +65,12 @@ def jaccard_components(
     null or has no words links with nothing. A tie with the threshold links. Returns, for every input row and without
     its other columns: the id, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own included)
     and ``n_links`` (the other rows that it links with). Repeated rows are copies like any other, and a null id is
-    never the smallest. ``group_tokens`` sizes the work of a task and does not change the result.
+    never the smallest. ``group_tokens`` sizes the work of a task and does not change the result. Without
+    ``count_links`` there is no ``n_links``, and a large family of near copies takes far fewer comparisons.
     """
-    linked = _link(documents, width, threshold, group_tokens, id_column, text_column)
-    return linked.select("key.id", "n_shingles", "first.id", "n_links").toDF(
-        id_column, "n_shingles", "component_id", "n_links"
-    )
+    linked = _link(documents, width, threshold, group_tokens, id_column, text_column, count_links)
+    components = [F.col("key.id").alias(id_column), "n_shingles", F.col("first.id").alias("component_id")]
+    return linked.select(*components, "n_links") if count_links else linked.select(components)
 
 
 def drop_near_duplicates(
@@ -77,7 +82,7 @@ def drop_near_duplicates(
     text_column: str = "text",
 ) -> DataFrame:
     """Keep the row with the smallest id of each of the ``jaccard_components``; of repeated rows, one stays."""
-    linked = _link(documents, width, threshold, group_tokens, id_column, text_column)
+    linked = _link(documents, width, threshold, group_tokens, id_column, text_column, count_links=False)
     key = unused_name(documents, "key")
     firsts = linked.where("key = first").select(F.col("key").alias(key)).distinct()
     once = documents.withColumn(key, document_key(id_column, text_column)).dropDuplicates([key])
@@ -85,9 +90,15 @@ def drop_near_duplicates(
 
 
 def _link(
-    documents: DataFrame, width: int, threshold: float, group_tokens: int, id_column: str, text_column: str
+    documents: DataFrame,
+    width: int,
+    threshold: float,
+    group_tokens: int,
+    id_column: str,
+    text_column: str,
+    count_links: bool,
 ) -> DataFrame:
-    """Every row's ``key``, ``n_shingles`` and ``n_links``, and the key that comes ``first`` in its component."""
+    """Every row's ``key`` and ``n_shingles``, the key that comes ``first`` in its component, and maybe ``n_links``."""
     share = Fraction(threshold).limit_denominator(1_000_000)
     if width < 1 or not 0 < share <= 1:
         raise ValueError("A shingle has at least one word, and the threshold is above 0 and at most 1.")
@@ -103,10 +114,18 @@ def _link(
         sharing = join_lookup(texts, materialize(_sharing_sets(rows, sets, share)).hint("shuffle_hash"), ["key"])
         sharing = materialize(sharing.select("set_id", "copies", "size", shingled).dropDuplicates(["set_id"]))
         profiles = materialize(_profiles(sharing, share))
-        members = materialize(_in_groups(profiles, group_tokens).join(sharing.select("set_id", "tokens"), "set_id"))
+        tokens = sharing.select("set_id", "tokens")
+        placed = materialize(_in_groups(_stand_ins(profiles), group_tokens))
+
+        reports = []
+        if not count_links and not (crowded := placed.where("pieces > 1")).isEmpty():
+            reports.append(materialize(_open_first_groups(crowded, tokens, share, group_tokens)))
+            placed = _in_groups(_settle(placed, reports[0]), group_tokens)
+        members = materialize(placed.join(tokens, "set_id"))
         queries = materialize(_qualifying_queries(members, share))
-        reports = materialize(_open_groups(members, queries, share, group_tokens))
-    return _per_row(rows, sets, _linked_sets(profiles, members, reports, share))
+        reports.append(materialize(_open_groups(members, queries, share, group_tokens)))
+    linked = _per_row(rows, sets, _linked_sets(profiles, members, reduce(DataFrame.union, reports), share))
+    return linked if count_links else linked.drop("n_links")
 
 
 def _linked_sets(profiles: DataFrame, members: DataFrame, reports: DataFrame, share: Fraction) -> DataFrame:
@@ -211,21 +230,46 @@ def _profiles(sets: DataFrame, share: Fraction) -> DataFrame:
     )
 
 
-def _in_groups(profiles: DataFrame, group_tokens: int) -> DataFrame:
-    """One set for all rows of each profile, in a ``group`` with others of its anchor; a common anchor has several."""
+def _stand_ins(profiles: DataFrame) -> DataFrame:
+    """One set for all rows of each profile, none of them ``settled`` yet."""
     first = F.min(F.struct("set_id", "size", "anchor", "probes")).alias("first")
     stand_ins = profiles.groupBy("profile").agg(first, F.sum("copies").alias("copies"))
-    sizes = profiles.select("anchor", "profile", "size").distinct()
-    pieces = sizes.groupBy("anchor").agg(_divide_up(F.sum("size"), group_tokens).alias("pieces"))
-    placed = join_lookup(stand_ins.select("profile", "first.*", "copies"), pieces, ["anchor"])
+    return stand_ins.select("profile", "first.*", "copies", F.lit(False).alias("settled"))
+
+
+def _in_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
+    """Put each set in a ``group`` with others of its anchor; a common anchor has several, as many as ``pieces``."""
+    pieces = sets.groupBy("anchor").agg(_divide_up(F.sum("size"), group_tokens).alias("pieces"))
+    placed = join_lookup(sets.drop("pieces"), pieces, ["anchor"])
     return placed.withColumn("group", F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "pieces")))
 
 
+def _open_first_groups(placed: DataFrame, tokens: DataFrame, share: Fraction, group_tokens: int) -> DataFrame:
+    """Compare every set with the first group of its own anchor."""
+    first = F.xxhash64("anchor", F.lit(0).cast("long"))
+    sets = placed.select("set_id", "copies", "size", (F.col("group") == first).alias("hosts"), first.alias("group"))
+    members, queries = (materialize(tokens.join(sets.where(side), "set_id")) for side in ("hosts", "NOT hosts"))
+    return _open_groups(members, queries, share, group_tokens)
+
+
+def _settle(placed: DataFrame, reports: DataFrame) -> DataFrame:
+    """Mark the sets that ``reports`` connect as ``settled``, and give each of their components an anchor of its own."""
+    stars = connected_components(reports.select("set_id", "root"))
+    roots = stars.select(F.explode(F.array("node", "root")).alias("set_id"), "root").distinct()
+    settled = F.col("root").isNotNull()
+    anchor = F.when(settled, F.xxhash64("anchor", "root")).otherwise(F.col("anchor"))
+    return placed.join(roots, "set_id", "left").withColumns({"settled": settled, "anchor": anchor}).drop("root")
+
+
 def _qualifying_queries(members: DataFrame, share: Fraction) -> DataFrame:
-    """Sets with each later ``group`` whose union has enough of their tokens for a member to link with them."""
+    """Sets with each later ``group`` whose union has enough of their tokens for a member to link with them.
+
+    A settled set is connected to all of its own anchor already, and passes over those groups.
+    """
     probes = members.select("*", F.explode("probes").alias("token"))
     anchors = probes.select("token", "anchor", "pieces").distinct()
-    reached = join_lookup(probes.selectExpr("token", "set_id", "group AS own"), anchors, ["token"]).drop("token")
+    asking = probes.selectExpr("token", "set_id", "group AS own", "if(settled, anchor, NULL) AS known")
+    reached = join_lookup(asking, anchors, ["token"]).where("anchor IS DISTINCT FROM known").drop("token", "known")
     groups = F.transform(F.expr("sequence(0L, pieces - 1)"), lambda piece: F.xxhash64("anchor", piece))
     candidates = reached.distinct().withColumn("group", F.explode(groups)).where("own < group")
     queries = join_lookup(candidates, members.select("set_id", "copies", "size", "tokens"), ["set_id"])

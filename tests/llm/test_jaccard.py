@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from slatewright.llm import jaccard
 from slatewright.llm.jaccard import drop_near_duplicates, jaccard_components
 from tests.llm import plain
 from tests.llm.samples import VOCABULARY, by_id, prose, table
@@ -32,6 +33,30 @@ def test_components_and_link_counts_are_exact(spark, width, threshold, group_tok
     assert by_id(found, "n_shingles", "component_id", "n_links") == plain.jaccard_components(texts, width, threshold)
 
 
+@pytest.mark.parametrize("width, threshold, group_tokens", [(5, 0.8, 40), (1, 0.5, 300)])
+def test_components_stay_exact_when_links_are_not_counted(spark, width, threshold, group_tokens):
+    texts = _families(random.Random(10 + width))
+    found = jaccard_components(table(spark, texts.items()), width, threshold, group_tokens, count_links=False)
+    expected = {doc_id: row[:2] for doc_id, row in plain.jaccard_components(texts, width, threshold).items()}
+    assert by_id(found, *found.columns[1:]) == expected
+
+
+def test_a_family_that_fills_many_groups_is_dropped_without_comparing_them_all(spark, monkeypatch):
+    chance, n_queries, open_groups = random.Random(3), [], jaccard._open_groups
+    words = prose(chance, 300).split()
+    cuts = [set(chance.sample(range(300), 2)) for _ in range(600)]
+    texts = [" ".join(word for place, word in enumerate(words) if place not in cut) for cut in cuts]
+
+    def counted(members, queries, *settings):
+        n_queries.append(queries.count())
+        return open_groups(members, queries, *settings)
+
+    monkeypatch.setattr(jaccard, "_open_groups", counted)
+    assert by_id(drop_near_duplicates(table(spark, enumerate(texts)), group_tokens=3_000), "text") == {0: texts[0]}
+    # Meeting every later one of the sixty groups would take thirty queries per text.
+    assert sum(n_queries) < 5 * len(texts)
+
+
 def test_templates_with_serial_numbers(spark):
     chance, texts = random.Random(7), []
     for n_own, with_original in [(1, False), (8, False), (8, True), (12, True)]:
