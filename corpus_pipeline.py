@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewright.llm import decontamination, jaccard, line_dedup, sentence_pieces, toxicity
+from slatewright.llm import cli, decontamination, jaccard, line_dedup, sentence_pieces, toxicity
 from slatewright.llm.queries import piece_model, toxicity_model
 from slatewright.llm.tables import read_table
 from slatewright.session import scratch_dir, scratch_scope
@@ -91,3 +91,7 @@ def _with_same_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame])
     """Apply a ``step`` to ids and texts while the whole rows travel in ``original``, safe from the columns it adds."""
     done = step(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original")))
     return done.select(F.col("original").withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    cli.main(jobs={"tokens": run})
