@@ -54,6 +54,15 @@ def test_filters_keep_odd_rows_and_clashing_columns_as_they_are(spark, folder, n
     assert sorted(kept.collect(), key=str) == sorted(expected.collect(), key=str)
 
 
+def test_tokenizing_keeps_odd_rows_and_ignores_clashing_columns(spark, folder):
+    docs = table(spark, [(1, CLEAN[4]), (1, CLEAN[4]), (None, prose(CHANCE, 150_000)), (2, None), (3, "")])
+    clashing = docs.withColumns(dict.fromkeys(["ids", "decoded", "n_tokens", "lossless", "a.b"], F.lit("mine")))
+    plain, found = (corpus_pipeline.tokenize(spark, rows, folder).collect() for rows in (docs, clashing))
+    assert sorted(found, key=str) == sorted(plain, key=str)
+    assert len(found) == 5 and all(row.lossless for row in found)
+    assert {row.doc_id for row in found if row.n_tokens == 1} == {2, 3}
+
+
 def test_line_dedup_updates_the_length(spark, folder):
     docs = table(spark, [(1, "a\nb\nc", "en", "a", 5), (2, "a\nb\nc\né", "en", "a", 7)], DOCUMENTS)
     cleaned = corpus_pipeline.drop_repeated_lines(spark, docs, folder)
