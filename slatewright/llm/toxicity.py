@@ -33,10 +33,9 @@ from slatewright.session import materialize
 
 # A word's features are the word itself and its beginnings of these numbers of bytes, which its inflections share.
 STEM_LENGTHS = (4, 5, 6, 7, 8)
-# A feature is used if it is this many standard deviations commoner in confirmed examples than in unlabelled text,
-# and if by these counts at least this share of the texts that have it is toxic.
-_MIN_EVIDENCE, _MIN_TOXIC_SHARE = 3.0, 0.75
-# The weight of a feature's squared coefficient in the loss, before it is divided by the squared evidence.
+# A feature is used if it is this many standard deviations commoner in confirmed examples than in unlabelled text.
+_MIN_EVIDENCE = 3.0
+# The weight of a feature's squared coefficient in the loss, before it is divided by its squared strength.
 _RIDGE = 5e-3
 _STEPS, _STEP_SIZE = 300, 0.2
 
@@ -62,27 +61,33 @@ def fit_toxicity_model(
     max_features: int = 4_096,
     id_column: str = "doc_id",
     text_column: str = "text",
+    prior_among: DataFrame | None = None,
 ) -> ToxicityModel:
     """Learn from the documents whose ids are in ``confirmed``, and from all ``documents`` as unlabelled text.
 
-    ``prior`` is the share of toxic documents among all. The model is fitted on samples of at most ``max_confirmed``
-    and ``max_unlabelled`` whole texts, in which a family of near copies counts once. Spark picks the ``max_features``
-    most telling features, and only their values are collected. Null ids and texts without words are not learned from;
+    ``prior`` is the share of toxic documents, copies included, among all or among the ids in ``prior_among``. The
+    model is fitted on samples of at most ``max_confirmed`` and ``max_unlabelled`` whole texts. In them a family of near
+    copies counts once, so the prior is converted to a share of families too. Spark picks the ``max_features`` most
+    telling features, and only their values are collected. Null ids and texts without words are not learned from;
     without confirmed examples every score is the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"The class prior is a share, not {prior}")
-    prior = min(max(prior, 1e-6), 1 - 1e-6)
 
-    def sample(source: DataFrame, is_confirmed: bool, limit: int) -> DataFrame:
-        wanted = source.select(id_column, F.lit(is_confirmed).alias("confirmed"))
-        return sample_texts(documents, wanted, limit, id_column, text_column)
+    def sample(source: DataFrame, name: str, limit: int) -> DataFrame:
+        wanted = source.select(id_column, F.lit(name == "confirmed").alias("confirmed"))
+        return sample_texts(documents, wanted, limit, id_column, text_column).withColumn("sample", F.lit(name))
 
-    texts = sample(confirmed, True, max_confirmed).unionByName(sample(documents, False, max_unlabelled))
+    texts = sample(confirmed, "confirmed", max_confirmed).unionByName(sample(documents, "unlabelled", max_unlabelled))
+    if prior_among is not None:
+        texts = texts.unionByName(sample(prior_among, "prior", max_unlabelled))
     texts = texts.withColumn("family", map_slices(F.col("text"), _families, "long"))
-    texts = texts.groupBy("confirmed", "family").agg(F.min("text").alias("text"))
-    texts = materialize(texts).where(F.col("family").isNotNull())
-    features, evidence = _telling_features(texts, prior, max_features)
+    learned_from = (F.col("sample") != "prior") & F.col("family").isNotNull()
+    text = F.min(F.when(learned_from, F.col("text"))).alias("text")
+    families = materialize(texts.groupBy("sample", "confirmed", "family").agg(text, F.count("*").alias("n_rows")))
+    prior = _share_of_families(prior, families, "unlabelled" if prior_among is None else "prior")
+    texts = families.where(learned_from)
+    features, strength = _telling_features(texts, prior, max_features)
     if not len(features):
         return ToxicityModel(features, np.zeros(0), _log_odds(prior))
 
@@ -90,7 +95,7 @@ def fit_toxicity_model(
     rows = texts.select("confirmed", "family", values.alias("row")).orderBy("family", "confirmed")
     rows = rows.limit(max_confirmed + max_unlabelled).select("confirmed", "row.*").toArrow()
     toxic, unlabelled = (_Examples.from_arrow(rows.filter(pc.field("confirmed") == side)) for side in (True, False))
-    *weights, bias = _minimize_risk(toxic, unlabelled, prior, _RIDGE / evidence**2)
+    *weights, bias = _minimize_risk(toxic, unlabelled, prior, _RIDGE / strength**2)
     return ToxicityModel(features, np.array(weights), float(bias))
 
 
@@ -103,7 +108,8 @@ def fit_from_labels(
     """
     known = known_labels(labels, label_column, id_column)
     prior = known.agg(F.avg("label")).first()[0] or 0.0
-    return fit_toxicity_model(documents, known.where("label = 1"), prior, id_column=id_column, **options)
+    confirmed = known.where("label = 1")
+    return fit_toxicity_model(documents, confirmed, prior, id_column=id_column, prior_among=known, **options)
 
 
 def score_toxicity(
@@ -137,6 +143,14 @@ def _families(texts: pa.Array) -> pa.Array:
     return pa.array(smallest, mask=words.counts == 0)
 
 
+def _share_of_families(prior: float, families: DataFrame, population: str) -> float:
+    """The share of toxic families, if ``prior`` is that of toxic rows where the sample ``population`` was drawn."""
+    per_row = dict(families.groupBy("sample").agg(F.count("family") / F.sum("n_rows")).collect())
+    if per_row.get("confirmed") and per_row.get(population):
+        prior *= per_row["confirmed"] / per_row[population]
+    return min(max(prior, 1e-6), 1 - 1e-6)
+
+
 def _distinct_features(texts: pa.Array) -> pa.Array:
     later_texts = np.arange(1, len(texts))
     kinds = [np.split(hashes, np.searchsorted(owners, later_texts)) for owners, hashes in _features(_words(texts))]
@@ -144,7 +158,11 @@ def _distinct_features(texts: pa.Array) -> pa.Array:
 
 
 def _telling_features(texts: DataFrame, prior: float, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features that mostly occur in toxic texts, in order, with the evidence for each."""
+    """The features that are commoner in toxic texts, in order, with the strength of each.
+
+    That is its evidence times the share of toxic texts among those that have it, so the ridge holds back a feature
+    that clean texts use too.
+    """
     n_toxic, n_unlabelled = texts.agg(F.count_if("confirmed"), F.count_if(~F.col("confirmed"))).first()
     if not n_toxic or not n_unlabelled:
         return np.zeros(0, np.uint64), np.zeros(0)
@@ -154,12 +172,13 @@ def _telling_features(texts: DataFrame, prior: float, limit: int) -> tuple[np.nd
 
     toxic, n, share = F.col("toxic"), F.col("n"), n_toxic / (n_toxic + n_unlabelled)
     evidence = (toxic - n * share) / F.sqrt(n * share * (1 - share))
-    mostly_toxic = prior * toxic / n_toxic >= _MIN_TOXIC_SHARE * (n - toxic) / n_unlabelled
-    telling = counts.where((toxic > 1) & (evidence >= _MIN_EVIDENCE) & mostly_toxic)
-    ranked = telling.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature")
+    from_toxic = prior * toxic / n_toxic
+    strength = evidence * from_toxic / F.greatest(from_toxic, (n - toxic) / n_unlabelled)
+    telling = counts.where((toxic > 1) & (evidence >= _MIN_EVIDENCE))
+    ranked = telling.select("feature", strength.alias("strength")).orderBy(F.desc("strength"), "feature")
     best = ranked.limit(limit).toArrow()
     features = best["feature"].to_numpy().view(np.uint64)
-    return np.sort(features), best["evidence"].to_numpy()[np.argsort(features)]
+    return np.sort(features), best["strength"].to_numpy()[np.argsort(features)]
 
 
 @dataclass(frozen=True)
