@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.llm.columns import bind, text_or_empty
-from slatewright.llm.spans import finding, in_text_order, map_matches, replace_spans
+from slatewright.llm.spans import finding, in_text_order, map_matches_in_context, replace_spans
 
 CONTEXT_CHARACTERS = 40
 SUPPORT = 0.35
@@ -157,8 +157,7 @@ def redact_personal_data(found: DataFrame, mask: str = "[PERSONAL]", text_column
 
 def _recognize(text: Column, recognizer: Recognizer) -> Column:
     def judge(match: Column) -> Column:
-        reach = F.lit(CONTEXT_CHARACTERS)
-        context = F.concat_ws(" ", F.right(match["before"], reach), F.left(match["after"], reach))
+        context = F.concat_ws(" ", match["before"], match["after"])
 
         def mentions(words: Sequence[str]) -> Column:
             choice = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
@@ -168,4 +167,4 @@ def _recognize(text: Column, recognizer: Recognizer) -> Column:
         scored = finding(recognizer.kind, match, F.round(F.least(score, F.lit(1.0)), 6))
         return F.when(recognizer.valid(match["value"]), scored)
 
-    return map_matches(text, recognizer.pattern, judge)
+    return map_matches_in_context(text, recognizer.pattern, CONTEXT_CHARACTERS, judge)

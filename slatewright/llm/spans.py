@@ -59,6 +59,23 @@ def map_matches(text: Column, pattern: str, judge: Callable[[Column], Column]) -
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), judged)
 
 
+def map_matches_in_context(text: Column, pattern: str, reach: int, judge: Callable[[Column], Column]) -> Column:
+    """``map_matches`` with ``reach`` characters ``before`` and ``after`` each match, across any other matches."""
+
+    def judged(matches: Column, wide: Column) -> Column:
+        def in_context(match: Column) -> Column:
+            before = _stretch(wide, F.greatest(match["start"] - reach, F.lit(0)), match["start"])
+            after = _stretch(wide, match["end"], match["end"] + reach)
+            return match.withField("before", before).withField("after", after)
+
+        return F.array_compact(F.transform(F.transform(matches, in_context), lambda found: judge(found)))
+
+    def if_any(matches: Column) -> Column:
+        return F.when(F.size(matches) > 0, bind(_widen(text), lambda wide: judged(matches, wide))).otherwise(F.array())
+
+    return bind(map_matches(text, pattern, lambda match: match), if_any)
+
+
 def in_text_order(findings: Sequence[Column]) -> Column:
     """Several arrays of findings as one, by start; equal starts keep the order of the arrays."""
     return F.array_sort(F.concat(*findings), lambda left, right: left["start"] - right["start"])
@@ -90,12 +107,17 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with ``replacement`` in place of every stretch that ``spans`` cover."""
 
     def cut(wide: Column, merged: Column) -> Column:
-        def piece(gap: Column) -> Column:
-            part = F.substring(wide, 4 * gap["start"] + 1, 4 * (gap["end"] - gap["start"]))
-            return F.decode(F.concat(F.lit(_UTF32_MARK), part), "UTF-32")
+        pieces = F.transform(gaps_between(merged, F.length(text)), lambda gap: _stretch(wide, gap["start"], gap["end"]))
+        return F.array_join(pieces, replacement)
 
-        return F.array_join(F.transform(gaps_between(merged, F.length(text)), piece), replacement)
-
-    # Four bytes for every character make each cut a direct one; UTF-8 would be walked from its start every time.
-    parts = F.struct(F.encode(text, "UTF-32").alias("wide"), merge_spans(spans).alias("merged"))
+    parts = F.struct(_widen(text).alias("wide"), merge_spans(spans).alias("merged"))
     return F.when(F.size(spans) > 0, bind(parts, lambda bound: cut(bound["wide"], bound["merged"]))).otherwise(text)
+
+
+def _widen(text: Column) -> Column:
+    """Four bytes for every character make each cut a direct one; UTF-8 would be walked from its start every time."""
+    return F.encode(text, "UTF-32")
+
+
+def _stretch(wide: Column, start: Column, end: Column) -> Column:
+    return F.decode(F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")

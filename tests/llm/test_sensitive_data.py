@@ -59,6 +59,20 @@ def test_checksums_confirm_and_context_adjusts(spark):
     assert {row.text: [(span.kind, span.score) for span in row.personal_data] for row in found} == expected
 
 
+def test_context_reaches_across_neighbouring_matches(spark):
+    expected = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: #, #",
+        "call 202-555-0100 or 202-555-0101": "call # or #",
+        "123456780 and 123456780 are for routing": "# and # are for routing",
+        "SSN 123-45-6789" + "😀" * 25 + "234-56-7890": "SSN #" + "😀" * 25 + "#",
+        "SSN 123-45-6789" + "😀" * 26 + "234-56-7890": "SSN #" + "😀" * 26 + "234-56-7890",
+        "234-56-7890" + "😀" * 25 + "123-45-6789 SSN": "#" + "😀" * 25 + "# SSN",
+        "234-56-7890" + "😀" * 26 + "123-45-6789 SSN": "234-56-7890" + "😀" * 26 + "# SSN",
+    }
+    redacted = redact_personal_data(find_personal_data(documents(spark, expected)), "#")
+    assert by_id(redacted, "text") == dict(enumerate(expected.values()))
+
+
 def test_very_long_runs_and_very_many_spans_are_scanned_whole(spark, model):
     tail = " x@y.zz token=abcdef"
     runs = ["a" * 300_000, "7" * 300_000, "7 " * 100_000, "q@b" + ".c" * 100_000, "é a@b.cd" * 20_000]
