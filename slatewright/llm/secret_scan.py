@@ -109,15 +109,17 @@ def label_samples(documents: DataFrame, max_documents: int = 200, text_column: s
 def find_secrets(
     documents: DataFrame,
     model: RandomnessModel,
-    min_length: int = 20,
+    min_length: int = 12,
     min_score: float = 0.5,
     text_column: str = "text",
+    min_total: float = 10.0,
 ) -> DataFrame:
     """Add ``secrets``: spans with their ``kind`` and the model's ``score``, by start and then by kind.
 
     Matches of the ``FORMATS`` count whatever their score. An ``assign`` span runs from the keyword to the end of a
     value of six characters or more. Any other token of ``min_length`` is of kind ``random`` if it reaches
-    ``min_score``. Null and empty texts have no spans. Rows are judged one by one, whole, and without a shuffle.
+    ``min_score`` per character and ``min_total`` over all of them, so a short token has to look the more random.
+    Null and empty texts have no spans. Rows are judged one by one, whole, and without a shuffle.
     """
     text = text_or_empty(text_column)
 
@@ -133,10 +135,13 @@ def find_secrets(
 
         return map_matches(text, pattern, propose)
 
+    def looks_random(token: Column) -> Column:
+        return (token["score"] >= min_score) & (token["score"] * (token["end"] - token["start"]) >= min_total)
+
     patterns = FORMATS | {"random": f"[A-Za-z0-9+/_-]{{{min_length},}}+={{0,2}}"}
     proposed = in_text_order([proposals(kind, pattern) for kind, pattern in patterns.items()])
     scored = F.transform(proposed, lambda each: each.withField("score", model.score(each["value"])).dropFields("value"))
-    secrets = F.filter(scored, lambda each: (each["kind"] != "random") | (each["score"] >= min_score))
+    secrets = F.filter(scored, lambda each: (each["kind"] != "random") | looks_random(each))
     return documents.withColumn("secrets", secrets)
 
 

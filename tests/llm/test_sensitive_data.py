@@ -106,6 +106,17 @@ def test_the_markov_models_tell_unseen_keys_from_unseen_names(spark, model):
     assert len(flagged & set(keys)) >= 0.97 * len(keys) and len(flagged & set(names)) <= 0.01 * len(names)
 
 
+def test_short_bare_keys_are_told_from_short_names(spark, model):
+    chance = random.Random(4)
+    words = "shopping basket scroll position customer invoice weather forecast".split()
+    styles = ["".join, "_".join, lambda p: "".join(map(str.title, p)), lambda p: "_".join(p).upper()]
+    names = [style([first, second]) for first in words for second in words for style in styles]
+    keys = [base64.b64encode(chance.randbytes(24)).decode()[:length] for length in range(12, 20) for _ in range(50)]
+    flagged = find_secrets(documents(spark, names + keys), model).where(F.size("secrets") > 0)
+    flagged = {row.text for row in flagged.collect()}
+    assert len(flagged & set(keys)) >= 0.9 * len(keys) and len(flagged & set(names)) <= 0.01 * len(names)
+
+
 def test_a_model_follows_the_labels_that_it_is_given(spark):
     rows = [("xzxzxzxz", True), ("amamamam", False), (None, True), ("", False), ("abc", None)] * 5
     model = fit_randomness_model(table(spark, rows, "value string, is_random boolean"))
