@@ -177,9 +177,10 @@ def suggest_names(resolved: DataFrame, players: DataFrame) -> DataFrame:
     misses = materialize(unmatched(resolved, players))
     typed = misses.select(NAME_KEY).where(F.col("normalized_name") != "").distinct()
     listed = listed_names(of_requested_slates(resolved, typed), players).where(F.col("normalized_name") != "")
+    # A typed name has 78 keys, which Spark's size estimate leaves out: unhinted, it gathers them all on the driver.
     pairs = join_lookup(
         _quarter_keys(listed, edits=0).withColumnRenamed("normalized_name", "suggestion"),
-        _quarter_keys(spread(typed, NAME_KEY), edits=2).distinct(),
+        _quarter_keys(spread(typed, NAME_KEY), edits=2).distinct().hint("merge"),
         ["slate_id", "quarters"],
     )
     nearest = (

@@ -12,6 +12,7 @@ from slatewright.operators.encoding import categories, with_one_hot
 from slatewright.operators.exclusions import resolve, suggest_names, unmatched
 from slatewright.operators.missing import Constant, DropRow, GroupMean, treat_missing
 from slatewright.rules import RosterRules
+from tests.support.plans import executed_plan
 from tests.support.samples import at, frame, request, slate, weekly_result
 
 
@@ -68,6 +69,15 @@ def test_suggestions_miss_nothing_within_two_edits(spark):
         assert (row.distance, row.suggestion) == (nearest if nearest[0] <= 2 else (None, None)), row
 
 
+def test_the_keys_of_mistyped_names_are_not_gathered_on_the_driver(spark, tmp_path):
+    frame(spark, "slate_players", slate()).write.parquet(str(tmp_path / "players"))
+    requests = resolve(frame(spark, "lineup_requests", [request(1, exclude="Abe Arcer")]))
+    found = suggest_names(requests, spark.read.parquet(str(tmp_path / "players")))
+    joins = [line for line in executed_plan(found).splitlines() if "Join" in line and "quarters" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
+    assert [(row.suggestion, row.distance) for row in found.collect()] == [("abe archer", 1)]
+
+
 def test_saved_lineups_name_the_rules_they_break(spark):
     best = [1, 3, 4, 5, 8, 9, 10, 13, 14]
     cases = [
