@@ -12,7 +12,7 @@ from slatewright.models.salary import fit_slates
 from slatewright.models.series import SERIES_SCHEMA, series_documents
 from slatewright.operators.cleaning import is_available, is_usable, usable_players
 from slatewright.operators.skew import join_lookup
-from slatewright.session import side_by_side
+from slatewright.session import materialize, side_by_side
 from slatewright.sources.downloads import FIT_HEADERS, missing_headers, player_records, succeeded, whole_records
 from slatewright.sources.stored import StoredTable
 from slatewright.sources.tables import SCHEMAS
@@ -74,7 +74,8 @@ class SlateStore:
         With ``fit``, the replaced slates get their four series, and their line in the index.
         """
         edition = F.lit(_new_edition())
-        changed = parsed.join(self._newer_files(parsed), "file_id", "left_semi")
+        # Every write and every model reads these, and would otherwise shuffle all the files' records again.
+        changed = materialize(parsed.join(self._newer_files(parsed), "file_id", "left_semi"))
         counts = player_records(changed).groupBy("file_id")
         counts = counts.agg(F.count_if(is_available()).alias("n_available"), F.count_if(is_usable()).alias("n_usable"))
         entries = changed.join(counts, "file_id", "left").fillna({"n_available": 0, "n_usable": 0})
@@ -84,6 +85,7 @@ class SlateStore:
         ]
         if fit:
             rows = usable_players(player_records(changed.where(F.array_size(missing_headers(FIT_HEADERS)) == 0)))
+            rows = materialize(rows.select("slate_id", "row_ord", "name", "salary", "avg_points"))
             entries = entries.join(fit_lines(rows, ["slate_id"]), "slate_id", "left")
             writes.append(lambda: self._add_series(rows, edition))
         side_by_side(self.spark, *writes)
