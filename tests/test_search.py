@@ -1,6 +1,7 @@
 """The search of a single pool, against full enumeration and on pools that are hard for branch and bound."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -110,3 +111,26 @@ def test_offsetting_salaries_do_not_slow_a_large_pool():
     pool[0] |= {"salary": 6e12, "score": 40.0}
     pool[-1] |= {"salary": -6e12, "score": -60.0}
     assert totals(solve(pool)) == pytest.approx(rosters.best_totals(pool))
+
+
+def test_a_fine_salary_grid_takes_under_three_numbers_per_cell():
+    players = large_pool(lambda draw: draw.integers(2_500, 9_500), lambda paid, _: paid * 0.003)
+    slot = np.array([CLASSIC.positions.index(player["position"]) for player in players])
+    salary, score = (np.array([player[field] for player in players], float) for field in ("salary", "score"))
+    pool = as_pool(slot, salary, score, CLASSIC.shapes(), rosters.CAP)
+    tracemalloc.start()
+    try:
+        bound = search._Bound(pool, 0.0, 2 * pool.price_step, pool.no_quotas)
+        bound.of_shapes({shape: np.array([left]) for shape, left in pool.budgets(rosters.CAP).items()})
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 3 * 8 * bound.size
+
+
+@pytest.mark.parametrize("per_team", [None, 3])
+def test_the_size_of_a_chunk_changes_no_lineup(per_team, monkeypatch):
+    pools = [random_pool(seed) for seed in range(20)]
+    expected = [solve(pool, per_team=per_team) for pool in pools]
+    monkeypatch.setattr(search, "MAX_CHUNK_CELLS", 1)
+    assert [solve(pool, per_team=per_team) for pool in pools] == expected
