@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewright.functions.numbers import array_sum, exact_sum
+from slatewright.lineups.descent import settle
 from slatewright.lineups.search import Pool, Quotas, Shape
 
 # Up to this many salaries far beyond the cap get a slot of their own, so that they do not coarsen the salary grid.
@@ -37,7 +38,15 @@ class Goal:
 
     def lineups(self, pools: DataFrame) -> DataFrame:
         """Search each row of ``pools`` in one task."""
-        return choose(pools, self.search, self.fields)
+        return _choose_by_batch(pools, self.search_all, self.fields)
+
+    def search_all(self, pools: Iterable[tuple]) -> list[list[list[int]]]:
+        """What ``search`` gives for each of ``pools``. Without a quota, most are settled together."""
+        if self.quota_field:
+            return [self.search(*pool) for pool in pools]
+        pools = list(pools)
+        settled = settle(pools, self.shapes, self.cap, self.count, self.gap)
+        return [settled[place] if place in settled else self.search(*pool) for place, pool in enumerate(pools)]
 
     def search(self, slot, salary, score, labels=None, bar: float = -np.inf) -> list[list[int]]:
         quotas = None if labels is None else _quotas(labels, self.quota)
@@ -56,12 +65,15 @@ def as_pool(slot: np.ndarray, salary: np.ndarray, score: np.ndarray, shapes: Seq
 
 def choose(pools: DataFrame, search: Callable[..., list[list[int]]], inputs: Sequence[str]) -> DataFrame:
     """Call ``search`` with each pool's ``inputs``, and turn the indexes of ``candidates`` it returns into lineups."""
+    return _choose_by_batch(pools, lambda batch: [search(*pool) for pool in batch], inputs)
+
 
+def _choose_by_batch(pools: DataFrame, search: Callable[[Iterable[tuple]], list], inputs: Sequence[str]) -> DataFrame:
     def unpacked(value: pa.Scalar):
         return value.values.to_numpy(zero_copy_only=False) if isinstance(value, pa.ListScalar) else value.as_py()
 
     def search_batch(*columns: pa.Array) -> pa.Array:
-        return pa.array([search(*map(unpacked, pool)) for pool in zip(*columns)], pa.list_(pa.list_(pa.int32())))
+        return pa.array(search(tuple(map(unpacked, pool)) for pool in zip(*columns)), pa.list_(pa.list_(pa.int32())))
 
     # The marker only stops Catalyst from copying the search into filters on its result.
     picks = F.arrow_udf(search_batch, "array<array<int>>").asNondeterministic()(*inputs)
