@@ -58,3 +58,12 @@ def test_a_nearly_linear_score_is_still_optimal_with_few_rows_kept(bend, monkeyp
     monkeypatch.setattr(search, "MAX_KEPT_CELLS", 10_000)
     pool = large_pool(lambda draw: draw.integers(2_500, 9_500), lambda paid, _: paid * 0.003 + bend * paid**2)[::4]
     assert totals(solve(pool)) == pytest.approx(rosters.best_totals(pool), abs=1e-9)
+
+
+def test_a_wide_search_holds_under_ten_numbers_per_branch():
+    pool = hard_pool()
+    wide = search._Search(pool, rosters.CAP, search.MAX_BRANCH_CELLS // len(pool.score), pool.no_quotas, 0.0, -np.inf)
+    for bound in pool.bounds:
+        bound.of_shapes(wide.budgets)
+    assert peak_bytes(lambda: wide.run(pool.bounds, effort=3_000_000)) < 10 * 8 * search.MAX_BRANCH_CELLS
+    assert len(wide.found) == wide.count
